@@ -118,6 +118,7 @@ def _window_agg(kind: str, col: Column) -> Column:
         "max": F.max,
         "min": F.min,
         "first": lambda c: F.first(c, ignorenulls=False),
+        "collect": F.collect_list,
     }[kind](col)
 
 
@@ -256,7 +257,8 @@ def range_frame(
 ) -> DataFrame:
     """Aggregates over rows of the key whose ``order[0]`` lies in
     ``[v + lower, v + upper]`` for a row with value ``v`` (both ends
-    included, ``lower <= 0 <= upper``).
+    included, ``lower <= 0 <= upper``). Besides the running kinds, ``collect``
+    gathers the frame's values into an array.
 
     Bucketed inputs copy the few rows near a bucket edge into the
     neighbouring buckets that need them (a halo), so each bucket is scanned
