@@ -49,10 +49,11 @@ def drop_behind(df: DataFrame, time: str, delay: int, order: str = "seq",
     return d.where(keep).drop(MAX_BEFORE)
 
 
-def window_class(end: Column, delay: int, lateness: int, m: Column = F.col(MAX_BEFORE)) -> Column:
+def window_class(end: Column, delay: int, lateness: int, m: Column | None = None) -> Column:
     """Class of a row for its window ending at ``end``: 'on_time' while
     ``M - delay < end``, 'late' (accepted, re-fires the window) while
     ``M - delay < end + lateness``, else 'too_late'."""
+    m = F.col(MAX_BEFORE) if m is None else m
     wm = m - delay
     return (
         F.when(m.isNull() | (wm < end), F.lit("on_time"))

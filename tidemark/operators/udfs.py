@@ -13,9 +13,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf, udtf
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 
-@pandas_udf("int")
+@pandas_udf(IntegerType())
 def code_point_length(s: pd.Series) -> pd.Series:
     """Number of Unicode code points of each string (null stays null)."""
     return s.str.len().astype("Int32")
@@ -26,7 +27,7 @@ def register_length(spark: SparkSession, name: str = "code_point_length") -> Non
     spark.udf.register(name, code_point_length)
 
 
-@udtf(returnType="pos int, word string", useArrow=True)
+@udtf(returnType=StructType([StructField("pos", IntegerType()), StructField("word", StringType())]), useArrow=True)
 class SplitWords:
     """Split a string on '_' into (pos, word) rows, dropping empty pieces;
     ``pos`` counts the kept pieces from 1."""

@@ -324,6 +324,13 @@ FROM m WHERE mx IS NULL OR mx - 2000 < s + 5000 + 2000 GROUP BY id, s
 """
 
 
+LATE_SIDE_OUTPUT_SQL = """
+WITH m AS (SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mx,
+                  ts - ts % 5000 AS s FROM sensor_readings)
+SELECT seq, id, ts, vc FROM m WHERE mx - 2000 >= s + 5000 + 2000
+"""
+
+
 def event_timers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-time timers 5 s after each reading; equal deadlines of a sensor fire once."""
     return ST.timers(readings(spark, data_dir), ["id"], "ts", 5000)

@@ -33,15 +33,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Lineage cuts and stream checkpoints live there, never in a folder local
-    to one machine. The setting belongs to the cluster; this function only
-    reads it.
+    to one machine. The setting belongs to the cluster and is only read
+    here; a local-mode session that names none (a test or a laptop run)
+    gets a fresh temporary folder instead.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set for this session")
-    return root.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set for this session")
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+        root = sc.getCheckpointDir()
+    root = root.rstrip("/")
+    return root[len("file:"):] if root.startswith("file:") else root
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
