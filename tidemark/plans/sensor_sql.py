@@ -122,9 +122,10 @@ def id_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ID_WORDS_SQL = """
-WITH p AS (SELECT seq, unnest(string_split(id, '_')) AS word FROM sensor_readings),
-k AS (SELECT seq, word, row_number() OVER (PARTITION BY seq) AS x FROM p WHERE word <> '')
-SELECT seq, CAST(row_number() OVER (PARTITION BY seq ORDER BY x) AS INTEGER) AS pos, word FROM k
+WITH s AS (SELECT seq, id, row_number() OVER () AS rid FROM sensor_readings),
+p AS (SELECT seq, rid, unnest(string_split(id, '_')) AS word, generate_subscripts(string_split(id, '_'), 1) AS x FROM s),
+k AS (SELECT * FROM p WHERE word <> '')
+SELECT seq, CAST(row_number() OVER (PARTITION BY rid ORDER BY x) AS INTEGER) AS pos, word FROM k
 """
 
 
