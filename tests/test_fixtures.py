@@ -185,3 +185,23 @@ def test_state_first_seen_and_timers(spark, six):
     assert sorted(r.seq for r in d) == [1, 3, 5]
     t = ST.timers(df, ["id"], "ts", 5000).collect()
     assert sorted((r.id, r.fire_at) for r in t) == [("a", 5100), ("a", 5200), ("a", 5300), ("b", 5100)]
+
+
+def test_sorted_groups_whole_across_batches(spark):
+    from tidemark.operators import udfs as U
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        rows = [(i, None if i % 5 == 0 else f"k{i % 3}", i) for i in range(200)]
+        df = spark.createDataFrame(rows, "seq long, k string, v long")
+
+        def summarise(pdf):
+            import pandas as pd
+
+            return pd.DataFrame({"k": [pdf["k"].iloc[0]], "n": [len(pdf)], "ordered": [bool(pdf["seq"].is_monotonic_increasing)]})
+
+        out = U.apply_sorted_groups(df, ["k"], ["seq"], summarise, "k string, n long, ordered boolean").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted((r.k or "", r.n) for r in out) == sorted([("", 40), ("k0", 53), ("k1", 54), ("k2", 53)])
+    assert all(r.ordered for r in out)

@@ -83,6 +83,40 @@ def map_with_lifecycle(df: DataFrame, make: Callable[[], TaskLifecycle], schema:
     return df.mapInPandas(run, schema)
 
 
+def apply_sorted_groups(
+    df: DataFrame, keys: list[str], order: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
+) -> DataFrame:
+    """Call ``fn`` once per group of ``keys`` with all the group's rows sorted
+    by ``order``, many groups per Arrow stream.
+
+    Rows are hash-partitioned by ``keys`` and sorted within partitions, so a
+    group's rows arrive together; the last group of each Arrow batch is held
+    back and joined to the next batch, so ``fn`` always sees whole groups.
+    Compared with ``groupBy().applyInPandas`` this avoids one Python round
+    trip per group.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = pdf.iloc[-1]
+            tail = pd.Series(True, index=pdf.index)
+            for k in keys:
+                v = last[k]
+                tail &= pdf[k].isna() if pd.isna(v) else (pdf[k] == v)
+            done, carry = pdf[~tail], pdf[tail]
+            if not done.empty:
+                yield pd.concat([fn(g.reset_index(drop=True)) for _, g in done.groupby(keys, sort=False, dropna=False)], ignore_index=True)
+        if carry is not None and not carry.empty:
+            yield fn(carry.reset_index(drop=True))
+
+    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(run, schema)
+
+
 def keyed_process(df: DataFrame, keys: list[str], order: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """Arbitrary ordered logic per key: ``fn`` gets all rows of one key sorted
     by ``order``. A whole key is one pandas frame, so this is for keys of

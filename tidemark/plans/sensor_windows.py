@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.records import floor_to
 from tidemark.operators import lateness as L
 from tidemark.operators import state as ST
+from tidemark.operators import udfs as U
 from tidemark.operators import windows as W
 from tidemark.plans.sensor_state import readings, readings_with_level
 
@@ -186,7 +187,7 @@ def arrival_window_apply(spark: SparkSession, data_dir: str) -> DataFrame:
         return pdf.sort_values("seq")[["id", "window_start", "window_end", "seq", "vc"]]
 
     schema = "id string, window_start timestamp, window_end timestamp, seq bigint, vc int"
-    return d.groupBy("id", "window_start").applyInPandas(per_window, schema)
+    return U.apply_sorted_groups(d, ["id", "window_start"], ["seq"], per_window, schema)
 
 
 def global_arrival_window(spark: SparkSession, data_dir: str) -> DataFrame:
