@@ -4,6 +4,7 @@ sf0.01 logs, with the plain and with the bucketed (skew-safe) ordered scans."""
 import pytest
 
 from tests.oracle import diff, spark_rows, sql_rows
+from tidemark.operators import sequencing as S
 from tidemark.operators.sequencing import ROWS_PER_BUCKET_CONF
 from tidemark.plans import ingest, logins, payments, sensor_patterns as sp, sensor_sql, sensor_state as ss
 from tidemark.plans import sensor_windows as sw, traffic
@@ -115,9 +116,20 @@ def test_matches_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ORDERED)
-def test_matches_sql_bucketed(spark, sf001, name):
+def test_matches_sql_hot_keys_split(spark, sf001, name):
     spark.conf.set(ROWS_PER_BUCKET_CONF, "1500")
     try:
         _check(spark, sf001, name)
     finally:
         spark.conf.unset(ROWS_PER_BUCKET_CONF)
+
+
+@pytest.mark.parametrize("name", ORDERED)
+def test_matches_sql_every_key_split(spark, sf001, name, monkeypatch):
+    # more hot keys than may be listed: every row takes the two-level path
+    monkeypatch.setattr(S, "HOT_KEYS_LIMIT", 3)
+    spark.conf.set(ROWS_PER_BUCKET_CONF, "200")
+    try:
+        _check(spark, sf001, name)
+    finally:
+        spark.conf.unset(ROWS_PER_BUCKET_CONF)

@@ -169,23 +169,26 @@ def running_top3(
 
 
 class UserAggregate:
-    """A user aggregate with a fixed-shape accumulator.
-
-    ``accumulate`` folds a batch of values into a fresh state, ``merge``
-    combines a frame of states into one, and ``finish`` turns a state into the
-    result. States are tuples matching ``state_schema``.
+    """A user aggregate with a fixed-shape accumulator, written over pandas
+    groups so each step is vectorised.
+
+    ``accumulate`` folds the values of each key in a batch into one state per
+    key, ``merge`` combines several states per key into one, and ``finish``
+    turns each state into the result. States are columns matching
+    ``state_schema``; merge must be associative, which lets the states be
+    combined in a tree.
     """
 
     state_schema: str = ""
     result_type: str = ""
 
-    def accumulate(self, values: pd.Series) -> tuple:
+    def accumulate(self, values: "pd.core.groupby.SeriesGroupBy") -> pd.DataFrame:
         raise NotImplementedError
 
-    def merge(self, states: pd.DataFrame) -> tuple:
+    def merge(self, states: "pd.core.groupby.DataFrameGroupBy") -> pd.DataFrame:
         raise NotImplementedError
 
-    def finish(self, state: tuple):
+    def finish(self, states: pd.DataFrame) -> pd.Series:
         raise NotImplementedError
 
 
@@ -195,52 +198,48 @@ class MeanAggregate(UserAggregate):
     state_schema = "s long, n long"
     result_type = "double"
 
-    def accumulate(self, values: pd.Series) -> tuple:
-        v = values.dropna()
-        return int(v.astype("int64").sum()), int(len(v))
+    def accumulate(self, values):
+        return pd.DataFrame({"s": values.sum(min_count=0).astype("int64"), "n": values.count().astype("int64")})
 
-    def merge(self, states: pd.DataFrame) -> tuple:
-        return int(states["s"].sum()), int(states["n"].sum())
+    def merge(self, states):
+        return states[["s", "n"]].sum()
 
-    def finish(self, state: tuple):
-        s, n = state
-        return None if n == 0 else s / n
+    def finish(self, states):
+        n = states["n"].astype("float64")
+        return (states["s"].astype("float64") / n).where(n > 0)
 
 
 def apply_user_aggregate(
     df: DataFrame, keys: Seq[str], value: str, agg: UserAggregate, name: str, fanout: int = 64,
 ) -> DataFrame:
-    """Run ``agg`` per key as a three-level tree: partial states per Arrow
-    batch, merged per ``(key, salt)``, then per key. No group ever holds
-    more than one state per batch or per salt, whatever the key sizes."""
+    """Run ``agg`` per key as a three-level tree: one state per key and Arrow
+    batch, merged per ``(key, salt)`` with the salt spreading a key's batches
+    over ``fanout`` groups, then per key. No group ever holds more than one
+    state per batch or per salt, whatever the key sizes."""
+    from tidemark.operators.udfs import apply_sorted_groups
+
     keys = list(keys)
     state_cols = [f.strip().split()[0] for f in agg.state_schema.split(",")]
     key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields if f.name in keys)
-    part_schema = f"{key_schema}, _tm_salt int, {agg.state_schema}"
     nsalt = fanout
 
     def partials(batches):
-        import itertools
-
-        counter = itertools.count()
-        for pdf in batches:
-            salt = next(counter) % nsalt
-            rows = []
-            for kv, g in pdf.groupby(keys, dropna=False, sort=False):
-                kv = kv if isinstance(kv, tuple) else (kv,)
-                rows.append((*kv, salt, *agg.accumulate(g[value])))
-            yield pd.DataFrame(rows, columns=[*keys, "_tm_salt", *state_cols])
+        for i, pdf in enumerate(batches):
+            st = agg.accumulate(pdf.groupby(keys, dropna=False, sort=False)[value]).reset_index()
+            st["_tm_salt"] = i % nsalt
+            yield st[[*keys, "_tm_salt", *state_cols]]
 
-    states = df.select(*keys, value).mapInPandas(partials, part_schema)
+    states = df.select(*keys, value).mapInPandas(partials, f"{key_schema}, _tm_salt int, {agg.state_schema}")
 
-    def merge_states(pdf: pd.DataFrame) -> pd.DataFrame:
-        st = agg.merge(pdf[state_cols])
-        return pd.DataFrame([(*pdf.iloc[0][keys].tolist(), *st)], columns=[*keys, *state_cols])
+    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
+        return agg.merge(pdf.groupby([*keys, "_tm_salt"], dropna=False, sort=False)).reset_index()[[*keys, "_tm_salt", *state_cols]]
 
-    merged = states.groupBy(*keys, "_tm_salt").applyInPandas(merge_states, f"{key_schema}, {agg.state_schema}")
+    merged = apply_sorted_groups(states, [*keys, "_tm_salt"], [], merge,
+                                 f"{key_schema}, _tm_salt int, {agg.state_schema}", whole_groups=True)
 
     def finish(pdf: pd.DataFrame) -> pd.DataFrame:
-        st = agg.merge(pdf[state_cols])
-        return pd.DataFrame([(*pdf.iloc[0][keys].tolist(), agg.finish(st))], columns=[*keys, name])
+        st = agg.merge(pdf.groupby(keys, dropna=False, sort=False)).reset_index()
+        st[name] = agg.finish(st)
+        return st[[*keys, name]]
 
-    return merged.groupBy(*keys).applyInPandas(finish, f"{key_schema}, {name} {agg.result_type}")
+    return apply_sorted_groups(merged, keys, [], finish, f"{key_schema}, {name} {agg.result_type}", whole_groups=True)

@@ -85,17 +85,25 @@ def map_with_lifecycle(df: DataFrame, make: Callable[[], TaskLifecycle], schema:
 
 def apply_sorted_groups(
     df: DataFrame, keys: list[str], order: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
+    whole_groups: bool = False,
 ) -> DataFrame:
-    """Call ``fn`` once per group of ``keys`` with all the group's rows sorted
-    by ``order``, many groups per Arrow stream.
+    """Call ``fn`` on the rows of each group of ``keys``, sorted by ``order``.
 
     Rows are hash-partitioned by ``keys`` and sorted within partitions, so a
     group's rows arrive together; the last group of each Arrow batch is held
-    back and joined to the next batch, so ``fn`` always sees whole groups.
+    back and joined to the next batch, so no group is ever cut. By default
+    ``fn`` gets one group per call; with ``whole_groups`` it gets a frame of
+    one or more complete groups per call, which lets it work vectorised.
     Compared with ``groupBy().applyInPandas`` this avoids one Python round
     trip per group.
     """
 
+    def call(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.reset_index(drop=True)
+        if whole_groups:
+            return fn(pdf)
+        return pd.concat([fn(g.reset_index(drop=True)) for _, g in pdf.groupby(keys, sort=False, dropna=False)], ignore_index=True)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         carry = None
         for pdf in batches:
@@ -110,9 +118,9 @@ def apply_sorted_groups(
                 tail &= pdf[k].isna() if pd.isna(v) else (pdf[k] == v)
             done, carry = pdf[~tail], pdf[tail]
             if not done.empty:
-                yield pd.concat([fn(g.reset_index(drop=True)) for _, g in done.groupby(keys, sort=False, dropna=False)], ignore_index=True)
+                yield call(done)
         if carry is not None and not carry.empty:
-            yield fn(carry.reset_index(drop=True))
+            yield call(carry)
 
     return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(run, schema)
 

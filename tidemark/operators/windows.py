@@ -87,18 +87,22 @@ def count_slide(
     ``(r - size)`` divisible by ``slide``. Returns keys, r, sum_vc.
     """
     o = S.plan(df, keys, order, rows_per_bucket)
-    d = S.number_rows(df, o, "r")
     v = F.col(value).cast("long")
-    if not o.bucketed:
-        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(1 - size, 0)
-        out = d.select(*keys, "r", F.sum(v).over(w).alias("sum_vc"))
-        return out.where(_fires(F.col("r"), size, slide, full_only))
-    targets = F.filter(F.sequence(F.col("r"), F.col("r") + (size - 1)), lambda t: _fires(t, size, slide, full_only))
-    e = d.select(*keys, "r", v.alias("_tm_v"), F.explode(targets).alias("_tm_t"))
-    g = e.groupBy(*keys, "_tm_t").agg(
-        F.sum("_tm_v").alias("sum_vc"), F.max((F.col("r") == F.col("_tm_t")).cast("int")).alias("_tm_self")
-    )
-    return g.where(F.col("_tm_self") == 1).select(*keys, F.col("_tm_t").alias("r"), "sum_vc")
+    cold, hot = S.split(df, o)
+    parts = []
+    if cold is not None:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        d = cold.select(*keys, F.row_number().over(w).cast("long").alias("r"), F.sum(v).over(w.rowsBetween(1 - size, 0)).alias("sum_vc"))
+        parts.append(d.where(_fires(F.col("r"), size, slide, full_only)))
+    if hot is not None:
+        d = S.number_rows(hot, S.hot_view(o), "r")
+        targets = F.filter(F.sequence(F.col("r"), F.col("r") + (size - 1)), lambda t: _fires(t, size, slide, full_only))
+        e = d.select(*keys, "r", v.alias("_tm_v"), F.explode(targets).alias("_tm_t"))
+        g = e.groupBy(*keys, "_tm_t").agg(
+            F.sum("_tm_v").alias("sum_vc"), F.max((F.col("r") == F.col("_tm_t")).cast("int")).alias("_tm_self")
+        )
+        parts.append(g.where(F.col("_tm_self") == 1).select(*keys, F.col("_tm_t").alias("r"), "sum_vc"))
+    return S._union(parts)
 
 
 def rows_frame(
@@ -109,13 +113,17 @@ def rows_frame(
     ``preceding`` rows before it in ``order`` within its key."""
     o = S.plan(df, keys, order, rows_per_bucket)
     v = F.col(value).cast("long")
-    if not o.bucketed:
+    cold, hot = S.split(df, o)
+    parts = []
+    if cold is not None:
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(-preceding, 0)
-        return df.select("*", F.count(v).over(w).alias("cnt"), F.sum(v).over(w).alias("sum_vc"))
-    d = S.number_rows(df, o, "_tm_r")
-    e = d.select(*keys, "_tm_r", v.alias("_tm_v"), F.explode(F.sequence(F.col("_tm_r"), F.col("_tm_r") + preceding)).alias("_tm_t"))
-    g = e.groupBy(*keys, F.col("_tm_t").alias("_tm_r")).agg(F.count("_tm_v").alias("cnt"), F.sum("_tm_v").alias("sum_vc"))
-    return S._join_back(d, g, list(keys) + ["_tm_r"]).drop("_tm_r")
+        parts.append(cold.select("*", F.count(v).over(w).alias("cnt"), F.sum(v).over(w).alias("sum_vc")))
+    if hot is not None:
+        d = S.number_rows(hot, S.hot_view(o), "_tm_r")
+        e = d.select(*keys, "_tm_r", v.alias("_tm_v"), F.explode(F.sequence(F.col("_tm_r"), F.col("_tm_r") + preceding)).alias("_tm_t"))
+        g = e.groupBy(*keys, F.col("_tm_t").alias("_tm_r")).agg(F.count("_tm_v").alias("cnt"), F.sum("_tm_v").alias("sum_vc"))
+        parts.append(S._join_back(d, g, list(keys) + ["_tm_r"]).drop("_tm_r"))
+    return S._union(parts)
 
 
 def range_sum(

@@ -111,12 +111,20 @@ def id_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ID_LENGTHS_SQL = "SELECT seq, id, CAST(length(id) AS INTEGER) AS id_len FROM sensor_readings"
 
-ID_WORDS = "SELECT r.seq, w.pos, w.word FROM {r} r, LATERAL split_words(r.id) w"
+ID_WORDS = """
+WITH pieces AS (SELECT d.id, w.pos, w.word FROM (SELECT DISTINCT id FROM {r}) d, LATERAL split_words(d.id) w)
+SELECT r.seq, p.pos, p.word FROM {r} r JOIN pieces p ON r.id = p.id
+"""
 
 
 def id_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor id split on '_' into (pos, word) rows by a table function
-    joined laterally in SQL."""
+    joined laterally in SQL.
+
+    The function is deterministic, so it is called once per distinct id and
+    its rows are joined back to the readings; the Python work grows with the
+    number of sensors, not of readings.
+    """
     U.register_split_words(spark, "split_words")
     return spark.sql(ID_WORDS, r=readings(spark, data_dir).select("seq", "id"))
 

@@ -183,11 +183,12 @@ def arrival_window_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     all its readings, and emits one row per reading."""
     d = W.tag_window(readings(spark, data_dir), "pt", "20 seconds").select("id", "window_start", "window_end", "seq", "vc")
 
-    def per_window(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pdf.sort_values("seq")[["id", "window_start", "window_end", "seq", "vc"]]
+    def per_window(windows: pd.DataFrame) -> pd.DataFrame:
+        # whole windows, each sorted by seq: emit one row per reading
+        return windows[["id", "window_start", "window_end", "seq", "vc"]]
 
     schema = "id string, window_start timestamp, window_end timestamp, seq bigint, vc int"
-    return U.apply_sorted_groups(d, ["id", "window_start"], ["seq"], per_window, schema)
+    return U.apply_sorted_groups(d, ["id", "window_start"], ["seq"], per_window, schema, whole_groups=True)
 
 
 def global_arrival_window(spark: SparkSession, data_dir: str) -> DataFrame:
