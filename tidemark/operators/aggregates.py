@@ -151,13 +151,16 @@ def running_top3(
     ``least(v_i, (j-1)-th highest before i)``, so three running maxima give
     the list without keeping any list per key.
     """
-    o = S.plan(df, keys, order, rows_per_bucket)
     v = F.col(value)
-    d = S.running(df, o, {"_tm_m1x": ("max", value)}, exclusive=True)
-    d = d.withColumn("_tm_u", F.when(F.col("_tm_m1x").isNull(), None).otherwise(F.least(v, F.col("_tm_m1x"))))
-    d = S.running(d, o, {"_tm_m2x": ("max", "_tm_u")}, exclusive=True)
-    d = d.withColumn("_tm_w", F.when(F.col("_tm_m2x").isNull(), None).otherwise(F.least(v, F.col("_tm_m2x"))))
-    d = S.running(d, o, {"_tm_m3x": ("max", "_tm_w")}, exclusive=True)
+
+    def chain(rows, o):
+        d = S.running(rows, o, {"_tm_m1x": ("max", value)}, exclusive=True)
+        d = d.withColumn("_tm_u", F.when(F.col("_tm_m1x").isNull(), None).otherwise(F.least(v, F.col("_tm_m1x"))))
+        d = S.running(d, o, {"_tm_m2x": ("max", "_tm_u")}, exclusive=True)
+        d = d.withColumn("_tm_w", F.when(F.col("_tm_m2x").isNull(), None).otherwise(F.least(v, F.col("_tm_m2x"))))
+        return S.running(d, o, {"_tm_m3x": ("max", "_tm_w")}, exclusive=True)
+
+    d = S.per_part(df, S.plan(df, keys, order, rows_per_bucket), chain)
     m1 = F.greatest(F.col("_tm_m1x"), v)
     m2 = F.greatest(F.col("_tm_m2x"), F.col("_tm_u"))
     m3 = F.greatest(F.col("_tm_m3x"), F.col("_tm_w"))

@@ -47,10 +47,13 @@ def match_once(
     lt = lt.select(*lt.columns, *[F.lit(None).cast(rt.schema[n].dataType).alias(n) for n in rnames])
     rt = rt.select(key, "_tm_o", "_tm_side", *[F.lit(None).cast(lt.schema[n].dataType).alias(n) for n in lnames], *rnames)
     both = lt.unionByName(rt)
-    o = S.plan(both, (key,), ("_tm_o",), rows_per_bucket)
-    d = S.neighbors(both, o, ["_tm_side"], {"_tm_prev": -1})
-    d = d.withColumn("_tm_new", F.col("_tm_prev_tm_side").isNull() | (F.col("_tm_prev_tm_side") != F.col("_tm_side")))
-    d = S.running(d, o, {"_tm_k": ("count", F.when(F.col("_tm_new"), F.lit(1)))})
+
+    def chain(rows, o):
+        d = S.neighbors(rows, o, ["_tm_side"], {"_tm_prev": -1})
+        d = d.withColumn("_tm_new", F.col("_tm_prev_tm_side").isNull() | (F.col("_tm_prev_tm_side") != F.col("_tm_side")))
+        return S.running(d, o, {"_tm_k": ("count", F.when(F.col("_tm_new"), F.lit(1)))})
+
+    d = S.per_part(both, S.plan(both, (key,), ("_tm_o",), rows_per_bucket), chain)
     payload = F.struct(*[F.col(n) for n in lnames + rnames])
     runs = d.groupBy(key, "_tm_k").agg(
         F.count(F.lit(1)).alias("_tm_len"),

@@ -139,6 +139,17 @@ def hot_view(o: Ordering) -> Ordering:
     return replace(o, all_hot=True)
 
 
+def per_part(df: DataFrame, o: Ordering, fn) -> DataFrame:
+    """Run ``fn(rows, ordering)`` once on the cold rows with the plain
+    ordering and once on the hot rows with the two-level one, and union the
+    results. Chains of steps over one ordering split the input only once."""
+    cold, hot = split(df, o)
+    return _union([
+        fn(cold, replace(o, splits=None, hot=None, all_hot=False)) if cold is not None else None,
+        fn(hot, hot_view(o)) if hot is not None else None,
+    ])
+
+
 def _union(parts: list[DataFrame | None]) -> DataFrame:
     parts = [p for p in parts if p is not None]
     out = parts[0]

@@ -86,12 +86,14 @@ def rising_alerts(
     Returns ``armed_seq``, the keys and ``alert_at``.
     """
     keys = list(keys)
-    o = S.plan(df, keys, (order,), rows_per_bucket)
-    d = S.neighbors(df, o, [value], {"_tm_prev_": -1})
-    prev = F.col("_tm_prev_" + value)
-    rise = prev.isNull() | (F.col(value) > prev)
-    d = d.withColumn("_tm_rise", rise).withColumn("_tm_t", F.unix_micros(F.col(time)))
-    d = S.running(d, o, {"_tm_g": ("count", F.when(~F.col("_tm_rise"), F.lit(1)))})
+
+    def chain(rows, o):
+        d = S.neighbors(rows, o, [value], {"_tm_prev_": -1})
+        prev = F.col("_tm_prev_" + value)
+        d = d.withColumn("_tm_rise", prev.isNull() | (F.col(value) > prev)).withColumn("_tm_t", F.unix_micros(F.col(time)))
+        return S.running(d, o, {"_tm_g": ("count", F.when(~F.col("_tm_rise"), F.lit(1)))})
+
+    d = S.per_part(df, S.plan(df, keys, (order,), rows_per_bucket), chain)
     groups = d.groupBy(*keys, "_tm_g").agg(
         F.array_sort(F.collect_list(F.when(F.col("_tm_rise"), F.struct(F.col(order).alias("s"), F.col("_tm_t").alias("t"))))).alias("_tm_rows"),
         F.min(F.when(~F.col("_tm_rise"), F.col("_tm_t"))).alias("_tm_start"),

@@ -153,11 +153,13 @@ def session_starts(
     """Add ``session_start`` to each row: rows of a key sorted by the numeric
     ``time`` open a new session when they exceed the previous row's time by
     more than ``gap``; rows exactly ``gap`` apart stay together."""
-    o = S.plan(df, keys, (time, tie), rows_per_bucket)
-    d = S.running(df, o, {"_tm_prev": ("max", time)}, exclusive=True)
-    new = F.col("_tm_prev").isNull() | (F.col(time) - F.col("_tm_prev") > gap)
-    d = d.withColumn("_tm_open", F.when(new, F.col(time)))
-    return S.running(d, o, {"session_start": ("max", "_tm_open")}).drop("_tm_prev", "_tm_open")
+    def chain(rows, o):
+        d = S.running(rows, o, {"_tm_prev": ("max", time)}, exclusive=True)
+        new = F.col("_tm_prev").isNull() | (F.col(time) - F.col("_tm_prev") > gap)
+        d = d.withColumn("_tm_open", F.when(new, F.col(time)))
+        return S.running(d, o, {"session_start": ("max", "_tm_open")}).drop("_tm_prev", "_tm_open")
+
+    return S.per_part(df, S.plan(df, keys, (time, tie), rows_per_bucket), chain)
 
 
 def interval_sessions(
@@ -165,8 +167,10 @@ def interval_sessions(
 ) -> DataFrame:
     """Add ``session_start`` for intervals ``[start, end)`` that merge when they
     overlap or touch, transitively, per key."""
-    o = S.plan(df, keys, (start, tie), rows_per_bucket)
-    d = S.running(df, o, {"_tm_reach": ("max", end)}, exclusive=True)
-    new = F.col("_tm_reach").isNull() | (F.col(start) > F.col("_tm_reach"))
-    d = d.withColumn("_tm_open", F.when(new, F.col(start)))
-    return S.running(d, o, {"session_start": ("max", "_tm_open")}).drop("_tm_reach", "_tm_open")
+    def chain(rows, o):
+        d = S.running(rows, o, {"_tm_reach": ("max", end)}, exclusive=True)
+        new = F.col("_tm_reach").isNull() | (F.col(start) > F.col("_tm_reach"))
+        d = d.withColumn("_tm_open", F.when(new, F.col(start)))
+        return S.running(d, o, {"session_start": ("max", "_tm_open")}).drop("_tm_reach", "_tm_open")
+
+    return S.per_part(df, S.plan(df, keys, (start, tie), rows_per_bucket), chain)

@@ -90,32 +90,24 @@ SELECT make_timestamp((ts - ts % 3600) * 1000000) AS window_start, make_timestam
        count(*) AS n FROM behavior_log WHERE behavior = 'pv' GROUP BY ts - ts % 3600
 """
 
-# Relative standard deviation of the HyperLogLog++ sketch, and the estimate
-# below which an hour is recounted exactly.
-SKETCH_RSD = 0.01
-EXACT_BELOW = 200
+# Theta sketch size: 2^14 nominal entries. A sketch is exact while it holds
+# fewer distinct values than that, and its relative error beyond is about
+# 1 / sqrt(2^14), under 1 %.
+SKETCH_LG_ENTRIES = 14
 
 
 def hourly_unique_visitors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct visitors per hour of event time.
 
-    Each hour is estimated by a HyperLogLog++ sketch (fixed size per task and
-    hour, merged on the reduce side). Hours whose estimate is small are
-    recounted exactly over distinct (hour, user) pairs, so small counts are
-    exact while large hours never hold their users in one place.
+    Each hour is a theta sketch of user ids: a bounded-size summary built per
+    task and merged on the reduce side, so no hour ever holds its users in
+    one place. Small hours are counted exactly by the sketch itself.
     """
-    pv = page_view_rows(spark, data_dir).withColumn("_h", F.col("ts") - F.pmod(F.col("ts"), F.lit(3600)))
-    est = pv.groupBy("_h").agg(F.approx_count_distinct("user_id", SKETCH_RSD).alias("_est"))
-    small = est.where(F.col("_est") < EXACT_BELOW).select("_h")
-    exact = (
-        pv.join(F.broadcast(small), "_h", "left_semi").select("_h", "user_id").distinct()
-        .groupBy("_h").agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    out = est.join(exact, "_h", "left")
-    return out.select(
-        F.timestamp_seconds("_h").alias("window_start"), F.timestamp_seconds(F.col("_h") + 3600).alias("window_end"),
-        F.coalesce("_exact", "_est").cast("long").alias("uv_approx"),
-    )
+    pv = page_view_rows(spark, data_dir).withColumn("_t", F.timestamp_seconds("ts"))
+    sketch = F.theta_sketch_agg("user_id", SKETCH_LG_ENTRIES)
+    g = pv.groupBy(F.window("_t", "1 hour").alias("w")).agg(F.theta_sketch_estimate(sketch).alias("uv_approx"))
+    return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    F.col("uv_approx").cast("long").alias("uv_approx"))
 
 
 def marketing_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
