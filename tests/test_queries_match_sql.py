@@ -85,6 +85,14 @@ CASES = {
     "db_records": (ingest.db_records, ingest.DB_RECORDS_SQL),
     "line_topic_copy": (ingest.line_topic_copy, ingest.LINE_TOPIC_COPY_SQL),
     "replayed_readings": (ingest.replayed_readings, ingest.REPLAYED_READINGS_SQL),
+    "level_plus_one": (ss.level_plus_one, ss.LEVEL_PLUS_ONE_SQL),
+    "id_pieces": (ss.id_pieces, ss.ID_PIECES_SQL),
+    "even_levels": (ss.even_levels, ss.EVEN_LEVELS_SQL),
+    "top_two_table_aggregate": (ss.top_two_table_aggregate, ss.TOP_TWO_LEVELS_SQL),
+    "running_sum_by_process": (ss.running_sum_by_process, ss.RUNNING_LEVEL_SUM_SQL),
+    "a_next_b": (sp.a_next_b, sp.A_NEXT_B_SQL),
+    "a_next_b_within": (sp.a_next_b_within, sp.A_NEXT_B_WITHIN_SQL),
+    "a_twice_adjacent": (sp.a_twice_adjacent, sp.A_TWICE_ADJACENT_SQL),
 }
 
 # Jobs built on ordered scans; they are also run with tiny buckets so the
@@ -97,6 +105,7 @@ ORDERED = [
     "late_data_windows", "routed_by_control", "a_twice", "a_one_to_three", "a_twice_or_more", "a_until_high",
     "a_followed_by_b", "a_not_next_b", "greedy_a_then_level_30", "optional_a_then_b", "ab_twice",
     "running_unique_visitors", "payment_outcomes", "login_failure_bursts", "tumbling_event_counts",
+    "a_next_b", "a_next_b_within", "a_twice_adjacent",
 ]
 
 

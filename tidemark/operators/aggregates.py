@@ -212,6 +212,28 @@ class MeanAggregate(UserAggregate):
         return (states["s"].astype("float64") / n).where(n > 0)
 
 
+class TopTwoAggregate(UserAggregate):
+    """The two highest values, repeated values kept, as a table aggregate:
+    one row per value with its rank. The state is the two values."""
+
+    state_schema = "v1 long, v2 long"
+    result_type = "array<bigint>"
+
+    def accumulate(self, values):
+        top = values.apply(lambda s: sorted(s.dropna().astype("int64").tolist(), reverse=True)[:2])
+        return pd.DataFrame({"v1": top.map(lambda t: t[0] if t else None), "v2": top.map(lambda t: t[1] if len(t) > 1 else None)}).astype("Int64")
+
+    def merge(self, states):
+        def best(g):
+            vals = sorted([int(v) for v in pd.concat([g["v1"], g["v2"]]).dropna()], reverse=True)[:2]
+            return pd.Series({"v1": vals[0] if vals else None, "v2": vals[1] if len(vals) > 1 else None})
+
+        return states[["v1", "v2"]].apply(best).astype("Int64")
+
+    def finish(self, states):
+        return states.apply(lambda r: [int(v) for v in (r["v1"], r["v2"]) if pd.notna(v)], axis=1)
+
+
 def apply_user_aggregate(
     df: DataFrame, keys: Seq[str], value: str, agg: UserAggregate, name: str, fanout: int = 64,
 ) -> DataFrame:

@@ -125,12 +125,31 @@ def apply_sorted_groups(
     return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(run, schema)
 
 
-def keyed_process(df: DataFrame, keys: list[str], order: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """Arbitrary ordered logic per key: ``fn`` gets all rows of one key sorted
-    by ``order``. A whole key is one pandas frame, so this is for keys of
-    bounded size; prefer the JVM operators where they apply."""
+def keyed_process(
+    df: DataFrame, keys: list[str], order: list[str],
+    step: Callable[[object, pd.DataFrame], tuple[object, pd.DataFrame]], init: Callable[[], object], schema: str,
+) -> DataFrame:
+    """Arbitrary ordered logic per key with state, like a keyed process function.
+
+    Rows of each key arrive sorted by ``order`` in Arrow batches;
+    ``step(state, rows)`` gets the key's state and its next rows and returns
+    the new state and the rows to emit. A key's state starts from ``init()``.
+    Only one batch and one state are held at a time, so a large key streams
+    through its task instead of being gathered in memory.
+    """
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return fn(pdf.sort_values(order, kind="stable").reset_index(drop=True))
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, state = None, None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            outs = []
+            for key, g in pdf.groupby(keys, sort=False, dropna=False):
+                key = key if isinstance(key, tuple) else (key,)
+                if key != current:
+                    current, state = key, init()
+                state, out = step(state, g.reset_index(drop=True))
+                outs.append(out)
+            yield pd.concat(outs, ignore_index=True)
 
-    return df.groupBy(*keys).applyInPandas(run, schema)
+    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(run, schema)

@@ -181,3 +181,27 @@ A_FOLLOWED_BY_ANY_B_SQL = _ORDERED + """
 SELECT x.id, [x.seq, y.seq] AS seqs FROM o x JOIN o y ON x.id = y.id AND y.p > x.p AND y.ts - x.ts < 5000
 WHERE x.a AND NOT y.a
 """
+
+
+def a_next_b(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An A reading directly followed by a B reading."""
+    return PT.next_row(_rows(spark, data_dir), KEYS, ORDER, kind_a(), kind_b())
+
+
+def a_next_b_within(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An A reading directly followed by a B reading less than 2 s later."""
+    return PT.next_row(_rows(spark, data_dir), KEYS, ORDER, kind_a(), kind_b(), within=2000)
+
+
+def a_twice_adjacent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two A readings with no other reading between them."""
+    return PT.next_row(_rows(spark, data_dir), KEYS, ORDER, kind_a(), kind_a())
+
+
+A_NEXT_B_SQL = _ORDERED + "SELECT x.id, [x.seq, y.seq] AS seqs FROM o x JOIN o y ON x.id = y.id AND y.p = x.p + 1 WHERE x.a AND NOT y.a"
+
+A_NEXT_B_WITHIN_SQL = _ORDERED + """
+SELECT x.id, [x.seq, y.seq] AS seqs FROM o x JOIN o y ON x.id = y.id AND y.p = x.p + 1 WHERE x.a AND NOT y.a AND y.ts - x.ts < 2000
+"""
+
+A_TWICE_ADJACENT_SQL = _ORDERED + "SELECT x.id, [x.seq, y.seq] AS seqs FROM o x JOIN o y ON x.id = y.id AND y.p = x.p + 1 WHERE x.a AND y.a"

@@ -240,3 +240,52 @@ def partitioned_at_random(spark: SparkSession, data_dir: str) -> DataFrame:
 def partitioned_evenly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings dealt round robin over 16 parts."""
     return P.round_robin(readings(spark, data_dir), 16).select("seq", "id", "part")
+
+
+def level_plus_one(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row in, one row out: each reading's level plus one."""
+    r = T.map_rows(readings(spark, data_dir), vc_plus_one=F.col("vc").cast("long") + 1)
+    return r.select("seq", "id", "vc_plus_one")
+
+
+LEVEL_PLUS_ONE_SQL = "SELECT seq, id, CAST(vc AS BIGINT) + 1 AS vc_plus_one FROM sensor_readings"
+
+
+def id_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row in, one row per non-empty piece of the id split on '_'."""
+    return T.flat_map_split(readings(spark, data_dir), "id", "_", "piece").select("seq", "piece")
+
+
+ID_PIECES_SQL = """
+SELECT seq, piece FROM (SELECT seq, unnest(string_split(id, '_')) AS piece FROM sensor_readings) WHERE piece <> ''
+"""
+
+
+def even_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings whose level is even."""
+    return T.filter_project(readings(spark, data_dir), F.pmod(F.col("vc"), F.lit(2)) == 0, ["seq", "id", "vc"])
+
+
+EVEN_LEVELS_SQL = "SELECT seq, id, vc FROM sensor_readings WHERE vc % 2 = 0"
+
+
+def top_two_table_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top two levels per sensor through a user table aggregate with a
+    mergeable two-value state, one row per value with its rank."""
+    a = A.apply_user_aggregate(readings(spark, data_dir), ["id"], "vc", A.TopTwoAggregate(), "top")
+    e = a.select("id", F.posexplode("top").alias("pos", "v"))
+    return e.select("id", (F.col("pos") + 1).cast("int").alias("rank"), F.col("v").cast("int").alias("vc"))
+
+
+def running_sum_by_process(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative level per sensor through a keyed process function that keeps
+    the running sum as its state."""
+    from tidemark.operators.udfs import keyed_process
+
+    def step(total, rows):
+        sums = rows["vc"].astype("int64").cumsum() + total
+        out = rows[["seq", "id", "vc"]].assign(running_sum=sums)
+        return int(sums.iloc[-1]), out
+
+    return keyed_process(readings_with_level(spark, data_dir), ["id"], ["seq"], step, lambda: 0,
+                         "seq bigint, id string, vc int, running_sum bigint")
