@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import sequencing as S
 
-# Control tables up to this many rows are broadcast to every task; larger
-# ones are merged with the data by a global ordered scan instead.
-BROADCAST_ROWS_LIMIT = 1000
+# Control tables up to this many rows are broadcast to every task as sorted
+# change times; larger ones are merged with the data by a global ordered scan.
+BROADCAST_ROWS_LIMIT = 100_000
+# Times are compared as doubles in the binary search, exact below 2^53.
+_EXACT_DOUBLE = 2 ** 53
 
 
 def match_once(
@@ -86,21 +88,27 @@ def control_asof(
     control row with the largest ``set_at <= time``, ties going to the larger
     ``tie``; null before the first setting.
 
-    A control table of checked small size gets validity ranges and is
-    broadcast to every task; a larger one is merged with the data and carried
-    forward by a global ordered scan.
+    A control table of checked size is reduced to its change times, which
+    every task searches (the JVM ``Bucketizer``, a binary search per row), and
+    a broadcast table from change number to value. A larger one is merged
+    with the data and carried forward by a global ordered scan.
     """
     n = control.count()
     if n <= broadcast_rows_limit:
-        w = Window.orderBy(set_at, tie)
-        ranges = control.select(
-            F.col(set_at).alias("_tm_from"),
-            F.lead(set_at).over(w).alias("_tm_to"),
-            F.col(value).alias(name),
-        )
-        inside = (F.col(time) >= F.col("_tm_from")) & (F.col("_tm_to").isNull() | (F.col(time) < F.col("_tm_to")))
-        out = data.join(F.broadcast(ranges), inside, "left")
-        return out.drop("_tm_from", "_tm_to")
+        # The winning row per change time (ties to the larger tie-breaker),
+        # then a binary search of each data time among the change times.
+        win = control.where(F.col(set_at).isNotNull()).groupBy(set_at).agg(F.max_by(F.col(value), F.col(tie)).alias(name))
+        settings = sorted((r[0], r[1]) for r in win.collect())
+        times = [t for t, _ in settings]
+        if times and all(abs(t) < _EXACT_DOUBLE for t in times):
+            from tidemark.operators.sequencing import _bucketize
+
+            ranges = data.sparkSession.createDataFrame(
+                [(i, v) for i, (_, v) in enumerate(settings, 1)],
+                f"_tm_i int, {name} {control.schema[value].dataType.simpleString()}",
+            )
+            d = _bucketize(data, F.col(time), tuple(float(t) for t in times), "_tm_i")
+            return d.join(F.broadcast(ranges), "_tm_i", "left").drop("_tm_i")
     ctl = control.select(
         F.col(set_at).alias("_tm_t"), F.lit(0).alias("_tm_kind"), F.col(tie).alias("_tm_tie"),
         F.struct(F.col(set_at).alias("a"), F.col(tie).alias("b"), F.col(value).alias("v")).alias("_tm_set"),

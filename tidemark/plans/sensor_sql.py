@@ -17,8 +17,8 @@ from tidemark.operators import udfs as U
 from tidemark.plans.sensor_state import readings
 
 EVENT_TABLE_SQL = """
-SELECT seq, id, ts, vc,
-       timestamp_seconds(ts DIV 1000) AS t,
+SELECT seq, id, ts, vc, t_s,
+       timestamp_seconds(t_s) AS t,
        timestamp_seconds(max_t_before - 5) AS wm
 FROM {raw}
 """
@@ -57,17 +57,28 @@ def sql_hop_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(SQL_HOP, events=event_table(spark, data_dir))
 
 
+SQL_SESSION_KEPT = "SELECT * FROM {events} WHERE wm IS NULL OR t + INTERVAL 2 SECONDS > wm"
+
 SQL_SESSION = """
-SELECT id, s.start AS window_start, s.end AS window_end, sum(vc) AS sum_vc, count(*) AS n
-FROM (SELECT *, session_window(t, '2 seconds') AS s FROM {events}
-      WHERE wm IS NULL OR t + INTERVAL 2 SECONDS > wm) e
-GROUP BY id, s
+SELECT id, timestamp_seconds(session_start) AS window_start, timestamp_seconds(max(t_s) + 2) AS window_end,
+       sum(vc) AS sum_vc, count(*) AS n
+FROM {sessions}
+GROUP BY id, session_start
 """
 
 
 def sql_session_sums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Level sum and count per sensor in sessions closed by a 2 s gap."""
-    return spark.sql(SQL_SESSION, events=event_table(spark, data_dir))
+    """Level sum and count per sensor in sessions closed by a 2 s gap.
+
+    Late rows are dropped and sessions grouped in SQL; each row's session
+    start comes from the skew-safe gap scan, so a dominant sensor is not
+    merged in one task.
+    """
+    from tidemark.operators.windows import session_starts
+
+    kept = spark.sql(SQL_SESSION_KEPT, events=event_table(spark, data_dir))
+    sessions = session_starts(kept, ["id"], "t_s", "seq", 2)
+    return spark.sql(SQL_SESSION, sessions=sessions)
 
 
 _EVENTS_WITH_WM = """
