@@ -23,10 +23,6 @@ from tidemark.plans.sensor_state import readings, readings_with_level
 M = L.MAX_BEFORE
 
 
-def _ms_window(start) -> list:
-    return [F.timestamp_millis(start).alias("window_start")]
-
-
 def tumbling_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per sensor in 5 s event-time windows; a row whose window end is
     at or behind the highest earlier time is dropped (no disorder tolerated)."""
