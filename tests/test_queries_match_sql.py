@@ -142,3 +142,11 @@ def test_matches_sql_every_key_split(spark, sf001, name, monkeypatch):
         _check(spark, sf001, name)
     finally:
         spark.conf.unset(ROWS_PER_BUCKET_CONF)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_sql_on_odd_tables(spark, data_root, name):
+    # small copies of the logs with nulls, repeated rows and repeated keys
+    import os
+
+    _check(spark, os.path.join(data_root, "odd"), name)
