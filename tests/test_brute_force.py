@@ -123,7 +123,7 @@ def test_heartbeat_ticks_until_last_arrival(spark, sf001):
     rows = _rows(spark, sf001, "sensor_readings")
     horizon = max(r["pt"] for r in rows)
     got = {r.seq: r for r in sensor_windows.heartbeat(spark, sf001).collect()}
-    for r in rows[:500]:
+    for r in rows:
         g = got[r["seq"]]
         ticks = int((horizon - r["pt"]).total_seconds() * 1_000_000) // 200_000
         assert g.ticks == ticks

@@ -164,6 +164,7 @@ def test_greedy_rejects_short_loop_when_next_is_loop_row(spark):
 
 
 def test_login_bursts_exact_span(spark, rpb):
+    # made-up login attempts; the address is invented for the test
     rows = [(1, 7, "1.2.3.4", "fail", 7), (2, 7, None, "fail", 8), (3, 7, None, "fail", 9), (4, 7, None, "success", 9),
             (5, 7, None, "FAIL", 9), (6, 8, None, "fail", 1), (7, 8, None, "fail", 1)]
     df = spark.createDataFrame(rows, "seq long, user_id long, ip string, event_type string, event_time long")

@@ -173,25 +173,26 @@ def running_top3(
 
 class UserAggregate:
     """A user aggregate with a fixed-shape accumulator, written over pandas
-    groups so each step is vectorised.
+    frames so each step is vectorised.
 
-    ``accumulate`` folds the values of each key in a batch into one state per
-    key, ``merge`` combines several states per key into one, and ``finish``
-    turns each state into the result. States are columns matching
-    ``state_schema``; merge must be associative, which lets the states be
+    ``accumulate(rows, keys, value)`` folds the values of each key in a batch
+    into one state per key, ``merge(states, keys)`` combines several states
+    per key into one, and ``finish(states)`` turns each state into the result.
+    Both return frames indexed by the keys with the columns of
+    ``state_schema``. Merge must be associative, which lets the states be
     combined in a tree.
     """
 
     state_schema: str = ""
     result_type: str = ""
 
-    def accumulate(self, values: "pd.core.groupby.SeriesGroupBy") -> pd.DataFrame:
+    def accumulate(self, rows: pd.DataFrame, keys: list[str], value: str) -> pd.DataFrame:
         raise NotImplementedError
 
-    def merge(self, states: "pd.core.groupby.DataFrameGroupBy") -> pd.DataFrame:
+    def merge(self, states: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
         raise NotImplementedError
 
-    def finish(self, states: pd.DataFrame) -> pd.Series:
+    def finish(self, states: pd.DataFrame):
         raise NotImplementedError
 
 
@@ -201,11 +202,12 @@ class MeanAggregate(UserAggregate):
     state_schema = "s long, n long"
     result_type = "double"
 
-    def accumulate(self, values):
-        return pd.DataFrame({"s": values.sum(min_count=0).astype("int64"), "n": values.count().astype("int64")})
+    def accumulate(self, rows, keys, value):
+        g = rows.groupby(keys, dropna=False, sort=False)[value]
+        return pd.DataFrame({"s": g.sum(min_count=0).astype("int64"), "n": g.count().astype("int64")})
 
-    def merge(self, states):
-        return states[["s", "n"]].sum()
+    def merge(self, states, keys):
+        return states.groupby(keys, dropna=False, sort=False)[["s", "n"]].sum()
 
     def finish(self, states):
         n = states["n"].astype("float64")
@@ -219,19 +221,24 @@ class TopTwoAggregate(UserAggregate):
     state_schema = "v1 long, v2 long"
     result_type = "array<bigint>"
 
-    def accumulate(self, values):
-        top = values.apply(lambda s: sorted(s.dropna().astype("int64").tolist(), reverse=True)[:2])
-        return pd.DataFrame({"v1": top.map(lambda t: t[0] if t else None), "v2": top.map(lambda t: t[1] if len(t) > 1 else None)}).astype("Int64")
+    @staticmethod
+    def _top_two(rows: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+        groups = rows[keys].drop_duplicates().set_index(keys)
+        ranked = rows.dropna(subset=["v"]).sort_values([*keys, "v"], ascending=[True] * len(keys) + [False], kind="stable")
+        pos = ranked.groupby(keys, dropna=False, sort=False).cumcount().to_numpy()
+        v1 = ranked[pos == 0].set_index(keys)["v"].rename("v1")
+        v2 = ranked[pos == 1].set_index(keys)["v"].rename("v2")
+        return groups.join(v1).join(v2).astype("Int64")
 
-    def merge(self, states):
-        def best(g):
-            vals = sorted([int(v) for v in pd.concat([g["v1"], g["v2"]]).dropna()], reverse=True)[:2]
-            return pd.Series({"v1": vals[0] if vals else None, "v2": vals[1] if len(vals) > 1 else None})
+    def accumulate(self, rows, keys, value):
+        return self._top_two(rows[[*keys, value]].rename(columns={value: "v"}), keys)
 
-        return states[["v1", "v2"]].apply(best).astype("Int64")
+    def merge(self, states, keys):
+        long = pd.concat([states[[*keys, "v1"]].rename(columns={"v1": "v"}), states[[*keys, "v2"]].rename(columns={"v2": "v"})])
+        return self._top_two(long, keys)
 
     def finish(self, states):
-        return states.apply(lambda r: [int(v) for v in (r["v1"], r["v2"]) if pd.notna(v)], axis=1)
+        return [[int(a) for a in (x, y) if pd.notna(a)] for x, y in zip(states["v1"], states["v2"])]
 
 
 def apply_user_aggregate(
@@ -250,20 +257,20 @@ def apply_user_aggregate(
 
     def partials(batches):
         for i, pdf in enumerate(batches):
-            st = agg.accumulate(pdf.groupby(keys, dropna=False, sort=False)[value]).reset_index()
+            st = agg.accumulate(pdf, keys, value).reset_index()
             st["_tm_salt"] = i % nsalt
             yield st[[*keys, "_tm_salt", *state_cols]]
 
     states = df.select(*keys, value).mapInPandas(partials, f"{key_schema}, _tm_salt int, {agg.state_schema}")
 
     def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        return agg.merge(pdf.groupby([*keys, "_tm_salt"], dropna=False, sort=False)).reset_index()[[*keys, "_tm_salt", *state_cols]]
+        return agg.merge(pdf, [*keys, "_tm_salt"]).reset_index()[[*keys, "_tm_salt", *state_cols]]
 
     merged = apply_sorted_groups(states, [*keys, "_tm_salt"], [], merge,
                                  f"{key_schema}, _tm_salt int, {agg.state_schema}", whole_groups=True)
 
     def finish(pdf: pd.DataFrame) -> pd.DataFrame:
-        st = agg.merge(pdf.groupby(keys, dropna=False, sort=False)).reset_index()
+        st = agg.merge(pdf, keys).reset_index()
         st[name] = agg.finish(st)
         return st[[*keys, name]]
 

@@ -262,7 +262,7 @@ SELECT seq, piece FROM (SELECT seq, unnest(string_split(id, '_')) AS piece FROM
 
 
 def even_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings whose level is even."""
+    """Readings whose level is even: a row filter by a predicate on the value."""
     return T.filter_project(readings(spark, data_dir), F.pmod(F.col("vc"), F.lit(2)) == 0, ["seq", "id", "vc"])
 
 

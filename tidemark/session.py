@@ -6,11 +6,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job assumes: UTC wall clock for timestamp display, adaptive
-# execution (coalescing, skew-join splitting) and the RocksDB state store,
-# which transformWithState requires.
+# Settings every job assumes: UTC wall clock for timestamp display, no web
+# UI, adaptive execution (coalescing, skew-join splitting) and the RocksDB
+# state store, which transformWithState requires.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
