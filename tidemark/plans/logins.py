@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import lateness as L
 from tidemark.operators import sequencing as S
+from tidemark.session import materialize
 from tidemark.tables import load
 
 DISORDER_S = 20
@@ -48,7 +49,7 @@ def failure_bursts(logins: DataFrame, within: int = WITHIN_S) -> DataFrame:
 def login_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of two or more adjacent failed logins by one user within 2 s."""
     logins = L.drop_behind(load(spark, data_dir, "login_log"), "event_time", DISORDER_S)
-    return failure_bursts(logins)
+    return failure_bursts(materialize(logins))
 
 
 LOGIN_FAILURE_BURSTS_SQL = """

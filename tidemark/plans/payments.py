@@ -15,6 +15,7 @@ from tidemark.operators import joins as J
 from tidemark.operators import lateness as L
 from tidemark.operators import sequencing as S
 from tidemark.operators import transforms as T
+from tidemark.session import materialize
 from tidemark.tables import load
 
 DISORDER_S = 20
@@ -46,7 +47,7 @@ def payment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order creation as 'paid' when the order's next event is a payment
     less than 15 minutes later, or 'timeout' when there is no next event or
     it comes 15 minutes or more later; any other next event gives nothing."""
-    ev = L.drop_behind(load(spark, data_dir, "order_events"), "event_time", DISORDER_S)
+    ev = materialize(L.drop_behind(load(spark, data_dir, "order_events"), "event_time", DISORDER_S))
     o = S.plan(ev, ["order_id"], ["event_time", "seq"])
     d = S.neighbors(ev, o, ["seq", "event_type", "event_time"], {"next_": 1})
     d = d.where(F.col("event_type") == "create")

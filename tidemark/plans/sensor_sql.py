@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import lateness as L
 from tidemark.operators import udfs as U
 from tidemark.plans.sensor_state import readings
+from tidemark.session import materialize
 
 EVENT_TABLE_SQL = """
 SELECT seq, id, ts, vc, t_s,
@@ -76,7 +77,7 @@ def sql_session_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from tidemark.operators.windows import session_starts
 
-    kept = spark.sql(SQL_SESSION_KEPT, events=event_table(spark, data_dir))
+    kept = materialize(spark.sql(SQL_SESSION_KEPT, events=event_table(spark, data_dir)))
     sessions = session_starts(kept, ["id"], "t_s", "seq", 2)
     return spark.sql(SQL_SESSION, sessions=sessions)
 

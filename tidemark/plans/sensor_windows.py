@@ -19,6 +19,7 @@ from tidemark.operators import state as ST
 from tidemark.operators import udfs as U
 from tidemark.operators import windows as W
 from tidemark.plans.sensor_state import readings, readings_with_level
+from tidemark.session import materialize
 
 M = L.MAX_BEFORE
 
@@ -65,7 +66,7 @@ def session_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per sensor in event-time sessions closed by a 5 s gap, rows
     further than 2 s behind the session they would extend dropped as late."""
     d = L.with_max_before(readings(spark, data_dir), "ts")
-    d = d.where(F.col(M).isNull() | (F.col("ts") + 5000 > F.col(M) - 2000)).drop(M)
+    d = materialize(d.where(F.col(M).isNull() | (F.col("ts") + 5000 > F.col(M) - 2000)).drop(M))
     s = W.session_starts(d, ["id"], "ts", "seq", 5000)
     g = s.groupBy("id", "session_start").agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("_last"))
     return g.select("id", F.timestamp_millis("session_start").alias("window_start"),

@@ -54,3 +54,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder path under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the checkpoint folder and return a frame that
+    reads it back, cutting the lineage. Used before steps that scan their
+    input more than once (a plan-time count, then the job itself), so costly
+    upstream stages are not recomputed, and a lost executor re-reads files
+    instead of replaying the stages."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
