@@ -85,6 +85,13 @@ CASES = {
     "db_records": (ingest.db_records, ingest.DB_RECORDS_SQL),
     "line_topic_copy": (ingest.line_topic_copy, ingest.LINE_TOPIC_COPY_SQL),
     "replayed_readings": (ingest.replayed_readings, ingest.REPLAYED_READINGS_SQL),
+    "latest_records": (ingest.latest_records, ingest.LATEST_RECORDS_SQL),
+    "document_records": (ingest.document_records, ingest.DOCUMENT_RECORDS_SQL),
+    "json_messages": (ingest.json_messages, ingest.JSON_MESSAGES_SQL),
+    "hourly_unique_visitors_approx": (traffic.hourly_unique_visitors_approx, traffic.HOURLY_UNIQUE_VISITORS_SQL),
+    "running_top_three": (ss.running_top_three, ss.RUNNING_TOP_THREE_SQL),
+    "heartbeat": (sw.heartbeat, sw.HEARTBEAT_SQL),
+    "arrival_window_apply": (sw.arrival_window_apply, sw.ARRIVAL_WINDOW_APPLY_SQL),
     "level_plus_one": (ss.level_plus_one, ss.LEVEL_PLUS_ONE_SQL),
     "id_pieces": (ss.id_pieces, ss.ID_PIECES_SQL),
     "even_levels": (ss.even_levels, ss.EVEN_LEVELS_SQL),
@@ -105,7 +112,7 @@ ORDERED = [
     "late_data_windows", "routed_by_control", "a_twice", "a_one_to_three", "a_twice_or_more", "a_until_high",
     "a_followed_by_b", "a_not_next_b", "greedy_a_then_level_30", "optional_a_then_b", "ab_twice",
     "running_unique_visitors", "payment_outcomes", "login_failure_bursts", "tumbling_event_counts",
-    "a_next_b", "a_next_b_within", "a_twice_adjacent",
+    "a_next_b", "a_next_b_within", "a_twice_adjacent", "running_top_three",
 ]
 
 

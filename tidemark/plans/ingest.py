@@ -122,7 +122,8 @@ def latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LATEST_RECORDS_SQL = """
-SELECT id, max(seq) AS seq, arg_max(ts, seq) AS ts, arg_max(vc, seq) AS vc FROM sensor_readings GROUP BY id
+WITH l AS (SELECT id, max(seq) AS seq, arg_max(ts, seq) AS ts, arg_max(vc, seq) AS vc FROM sensor_readings GROUP BY id)
+SELECT id, seq, ts, vc, CAST(json_object('id', id, 'ts', ts, 'vc', vc) AS VARCHAR) AS payload FROM l
 """
 
 
@@ -140,7 +141,8 @@ def document_records(spark: SparkSession, data_dir: str, id_col: str = "id") ->
 
 
 DOCUMENT_RECORDS_SQL = """
-SELECT id AS doc_id, max(seq) AS seq, arg_max(ts, seq) AS ts, arg_max(vc, seq) AS vc FROM sensor_readings GROUP BY id
+WITH l AS (SELECT id, max(seq) AS seq, arg_max(ts, seq) AS ts, arg_max(vc, seq) AS vc FROM sensor_readings GROUP BY id)
+SELECT id AS doc_id, seq, ts, vc, CAST(json_object('id', id, 'ts', ts, 'vc', vc) AS VARCHAR) AS source FROM l
 """
 
 
@@ -157,6 +159,9 @@ def json_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.select("seq", json_of("id", "ts", "vc").alias("value"))
 
 
+JSON_MESSAGES_SQL = "SELECT seq, CAST(json_object('id', id, 'ts', ts, 'vc', vc) AS VARCHAR) AS value FROM sensor_readings"
+
+
 def parse_sensor_messages(messages: DataFrame) -> DataFrame:
     """Typed readings from JSON message values, one row per message."""
     from tidemark.sources.kafka import json_records

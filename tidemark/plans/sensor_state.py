@@ -152,6 +152,13 @@ def running_top_three(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.select("seq", "id", "top3")
 
 
+RUNNING_TOP_THREE_SQL = """
+SELECT seq, id, list_slice(list_reverse_sort(list(vc) OVER (PARTITION BY id ORDER BY seq
+       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)), 1, 3) AS top3
+FROM sensor_readings WHERE vc IS NOT NULL
+"""
+
+
 def jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings whose level differs from the sensor's previous one by more than 10."""
     r = ST.jump_alerts(readings_with_level(spark, data_dir), ["id"], ["seq"], "vc", 10)

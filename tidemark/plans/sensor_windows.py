@@ -356,6 +356,19 @@ def heartbeat(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.select("seq", "id", "first_tick", "last_tick", "ticks")
 
 
+HEARTBEAT_SQL = """
+WITH h AS (SELECT max(epoch_us(pt)) AS e FROM sensor_readings),
+k AS (SELECT seq, id, epoch_us(pt) AS s, CAST(floor((h.e - epoch_us(pt)) / 200000) AS BIGINT) AS ticks FROM sensor_readings, h)
+SELECT seq, id, CASE WHEN ticks > 0 THEN make_timestamp(s + 200000) END AS first_tick,
+       CASE WHEN ticks > 0 THEN make_timestamp(s + ticks * 200000) END AS last_tick, ticks FROM k
+"""
+
+ARRIVAL_WINDOW_APPLY_SQL = """
+SELECT id, make_timestamp(epoch_us(pt) - epoch_us(pt) % 20000000) AS window_start,
+       make_timestamp(epoch_us(pt) - epoch_us(pt) % 20000000 + 20000000) AS window_end, seq, vc FROM sensor_readings
+"""
+
+
 def rising_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts when a sensor's level keeps rising for 10 s of arrival time."""
     return ST.rising_alerts(readings_with_level(spark, data_dir), ["id"], "seq", "vc", "pt", 10_000_000)

@@ -110,6 +110,12 @@ def hourly_unique_visitors_approx(spark: SparkSession, data_dir: str) -> DataFra
                     F.col("uv_approx").cast("long").alias("uv_approx"))
 
 
+HOURLY_UNIQUE_VISITORS_SQL = """
+SELECT make_timestamp((ts - ts % 3600) * 1000000) AS window_start, make_timestamp((ts - ts % 3600 + 3600) * 1000000) AS window_end,
+       count(DISTINCT user_id) AS uv_approx FROM behavior_log WHERE behavior = 'pv' GROUP BY ts - ts % 3600
+"""
+
+
 def marketing_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marketing events per (channel, behaviour); null channel is its own group."""
     return load(spark, data_dir, "marketing_events").groupBy("channel", "behavior").agg(F.count(F.lit(1)).alias("n"))
