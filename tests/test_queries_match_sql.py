@@ -76,6 +76,7 @@ CASES = {
     "marketing_by_behavior": (traffic.marketing_by_behavior, traffic.MARKETING_BY_BEHAVIOR_SQL),
     "ad_clicks": (traffic.ad_clicks, traffic.AD_CLICKS_SQL),
     "payment_outcomes": (payments.payment_outcomes, payments.PAYMENT_OUTCOMES_SQL),
+    "reconciled_orders": (payments.reconciled_orders, payments.RECONCILED_ORDERS_SQL),
     "payment_timeline": (payments.payment_timeline, payments.PAYMENT_TIMELINE_SQL),
     "login_failure_bursts": (logins.login_failure_bursts, logins.LOGIN_FAILURE_BURSTS_SQL),
     "sensor_lines_ingest": (ingest.sensor_lines_ingest, ingest.SENSOR_LINES_INGEST_SQL),
@@ -112,7 +113,7 @@ ORDERED = [
     "late_data_windows", "routed_by_control", "a_twice", "a_one_to_three", "a_twice_or_more", "a_until_high",
     "a_followed_by_b", "a_not_next_b", "greedy_a_then_level_30", "optional_a_then_b", "ab_twice",
     "running_unique_visitors", "payment_outcomes", "login_failure_bursts", "tumbling_event_counts",
-    "a_next_b", "a_next_b_within", "a_twice_adjacent", "running_top_three",
+    "a_next_b", "a_next_b_within", "a_twice_adjacent", "running_top_three", "reconciled_orders",
 ]
 
 

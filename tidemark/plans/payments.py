@@ -43,6 +43,30 @@ def reconciled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select("order_id", "tx_id", "order_time", "receipt_time")
 
 
+RECONCILED_ORDERS_SQL = """
+WITH u AS (
+  SELECT tx_id, seq, 0 AS side, order_id, event_time AS order_time, CAST(NULL AS BIGINT) AS receipt_time
+  FROM order_events WHERE tx_id IS NOT NULL AND trim(tx_id) <> ''
+  UNION ALL
+  SELECT tx_id, seq, 1, CAST(NULL AS BIGINT), CAST(NULL AS BIGINT), event_time FROM receipts WHERE trim(tx_id) <> ''),
+g AS (SELECT *, CASE WHEN lag(side) OVER w IS NULL OR lag(side) OVER w <> side THEN 1 ELSE 0 END AS new
+      FROM u WINDOW w AS (PARTITION BY tx_id ORDER BY seq)),
+k AS (SELECT *, sum(new) OVER (PARTITION BY tx_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM g),
+runs AS (SELECT tx_id, run, count(*) AS len, min(side) AS side,
+                arg_min(order_id, seq) AS f_order_id, arg_min(order_time, seq) AS f_order_time,
+                arg_min(receipt_time, seq) AS f_receipt_time, arg_max(order_id, seq) AS l_order_id,
+                arg_max(order_time, seq) AS l_order_time, arg_max(receipt_time, seq) AS l_receipt_time
+         FROM k GROUP BY tx_id, run),
+p AS (SELECT *, max(CASE WHEN len >= 2 THEN run END) OVER (PARTITION BY tx_id ORDER BY run
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS j FROM runs),
+m AS (SELECT * FROM p WHERE (j IS NULL AND run % 2 = 0) OR (j IS NOT NULL AND (run - j) % 2 = 1))
+SELECT CASE WHEN m.side = 1 THEN q.l_order_id ELSE m.f_order_id END AS order_id, m.tx_id,
+       CASE WHEN m.side = 1 THEN q.l_order_time ELSE m.f_order_time END AS order_time,
+       CASE WHEN m.side = 1 THEN m.f_receipt_time ELSE q.l_receipt_time END AS receipt_time
+FROM m JOIN runs q ON q.tx_id = m.tx_id AND q.run = m.run - 1
+"""
+
+
 def payment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order creation as 'paid' when the order's next event is a payment
     less than 15 minutes later, or 'timeout' when there is no next event or
