@@ -106,13 +106,16 @@ def running_distinct(
 
     Each value's first occurrence is found by a grouped ``min`` (partial
     aggregation, so no value can skew it). The first occurrences are merged
-    with the rows and counted by a global running sum, with no join.
+    with the rows and counted by a global running sum, with no join; the
+    merged input is checkpointed once, since planning the scan reads it too.
     """
     firsts = df.groupBy(value).agg(F.min(order).alias(order)).select(
         order, F.lit(0).alias("_tm_kind"), F.lit(1).alias("_tm_inc")
     )
     rows = df.select(order, F.lit(1).alias("_tm_kind"), F.lit(0).alias("_tm_inc"))
-    both = firsts.unionByName(rows)
+    from tidemark.session import materialize
+
+    both = materialize(firsts.unionByName(rows))
     o = S.plan(both, (), (order, "_tm_kind"), rows_per_bucket)
     r = S.running(both, o, {name: ("sum", F.col("_tm_inc").cast("long"))})
     return r.where(F.col("_tm_kind") == 1).select(order, name)
