@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators import sequencing as S
+from tidemark.session import materialize
 
 # Control tables up to this many rows are broadcast to every task as sorted
 # change times; larger ones are merged with the data by a global ordered scan.
@@ -57,12 +58,12 @@ def match_once(
 
     d = S.per_part(both, S.plan(both, (key,), ("_tm_o",), rows_per_bucket), chain)
     payload = F.struct(*[F.col(n) for n in lnames + rnames])
-    runs = d.groupBy(key, "_tm_k").agg(
+    runs = materialize(d.groupBy(key, "_tm_k").agg(
         F.count(F.lit(1)).alias("_tm_len"),
         F.first("_tm_side").alias("_tm_side"),
         F.min_by(payload, "_tm_o").alias("_tm_first"),
         F.max_by(payload, "_tm_o").alias("_tm_last"),
-    )
+    ))
     ro = S.plan(runs, (key,), ("_tm_k",), rows_per_bucket)
     runs = S.running(runs, ro, {"_tm_j": ("max", F.when(F.col("_tm_len") >= 2, F.col("_tm_k")))}, exclusive=True)
     matches_here = F.when(F.col("_tm_j").isNull(), F.pmod(F.col("_tm_k"), F.lit(2)) == 0).otherwise(

@@ -11,7 +11,9 @@ subsequence of rows meeting a condition, matched by equi-joins on
 ``(key, position)``, so nothing depends on one task holding a whole key.
 Open-ended loops and "any later row" steps take a ``within`` bound, which
 keeps their output proportional to the data's density rather than to the
-square of a key's size.
+square of a key's size. Where a second ordering is planned on rows derived
+from a first scan, those rows are checkpointed once so planning does not
+recompute the scan.
 """
 
 from __future__ import annotations
@@ -22,13 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import sequencing as S
-
-_ID = "_tm_id"
-
-
-def _prep(df: DataFrame, id_col: str) -> DataFrame:
-    return df.withColumn(_ID, F.col(id_col))
-
+from tidemark.session import materialize
 
 def single(df: DataFrame, keys: Seq[str], cond: Column, id_col: str = "seq") -> DataFrame:
     """One step: every row meeting ``cond`` is a match of one row."""
@@ -88,7 +84,12 @@ def until(
 ) -> DataFrame:
     """One or more rows meeting ``cond`` ended by a ``stop`` row, which is left
     out: every run of successive ``cond`` rows with no stop row at or between
-    its first and last row."""
+    its first and last row.
+
+    Segments between stop rows are numbered by a skew-safe running count;
+    the runs of a segment are then gathered by a window over
+    ``(key, segment)``, whose size the stop rows bound and whose output is
+    quadratic in that size by definition."""
     o = S.plan(df, keys, order, rows_per_bucket)
     d = df.withColumn("_tm_stop", stop).withColumn("_tm_loop", cond & ~F.col("_tm_stop"))
     d = S.running(d, o, {"_tm_seg": ("count", F.when(F.col("_tm_stop"), F.lit(1)))})
@@ -169,7 +170,7 @@ def greedy_loop_then(
     o = S.plan(df, keys, order, rows_per_bucket)
     d = df.withColumn("_tm_loop", loop).withColumn("_tm_then", then)
     d = S.neighbors(d, o, [id_col, "_tm_loop", "_tm_then"], {"_tm_c": 1})
-    a = d.where("_tm_loop")
+    a = materialize(d.where("_tm_loop"))
     ao = S.plan(a, keys, order, rows_per_bucket)
     a = S.neighbors(a, ao, [id_col], {f"_tm_p{i}_": -i for i in range(1, hi)})
     c_id = F.col("_tm_c" + id_col)
@@ -190,7 +191,7 @@ def optional_loop_then(
     keys = list(keys)
     o = S.plan(df, keys, order, rows_per_bucket)
     d = df.withColumn("_tm_loop", loop).withColumn("_tm_then", then)
-    d = S.neighbors(d, o, [id_col, "_tm_loop"], {"_tm_b": -1})
+    d = materialize(S.neighbors(d, o, [id_col, "_tm_loop"], {"_tm_b": -1}))
     a = d.where("_tm_loop")
     ao = S.plan(a, keys, order, rows_per_bucket)
     a = S.neighbors(a, ao, [id_col], {f"_tm_p{i}_": -i for i in range(1, hi)})
@@ -218,7 +219,7 @@ def pair_repeated(
     p = next_row(df, keys, order, first, then, id_col=id_col, rows_per_bucket=rows_per_bucket)
     p = p.select(*keys, F.col("seqs")[0].alias("_tm_s"), F.col("seqs")[1].alias("_tm_e"))
     first_rows = df.select(*keys, *order, F.col(id_col).cast("long").alias("_tm_s"))
-    p = S._join_back(p, first_rows, list(keys) + ["_tm_s"], "inner")
+    p = materialize(S._join_back(p, first_rows, list(keys) + ["_tm_s"], "inner"))
     po = S.plan(p, keys, order, rows_per_bucket)
     p = S.neighbors(p, po, ["_tm_s", "_tm_e"], {f"_tm_q{i}": i for i in range(1, times_)})
     parts = [F.col("_tm_s"), F.col("_tm_e")]

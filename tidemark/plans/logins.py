@@ -32,7 +32,7 @@ def failure_bursts(logins: DataFrame, within: int = WITHIN_S) -> DataFrame:
     o = S.plan(logins, keys, ["event_time", "seq"])
     d = logins.withColumn("_fail", F.col("event_type") == "fail")
     d = S.running(d, o, {"_isl": ("count", F.when(~F.col("_fail"), F.lit(1)))})
-    f = d.where("_fail").drop("_fail")
+    f = materialize(d.where("_fail").drop("_fail"))
     fo = S.plan(f, ["user_id", "_isl"], ["event_time", "seq"])
     f = S.number_rows(f, fo, "_pos")
     f = S.range_frame(f, fo, 0, within - 1, {"_reach": ("max", "_pos")})
