@@ -44,6 +44,7 @@ CASES = {
     "watermark_audit": (sw.watermark_audit, sw.WATERMARK_AUDIT_SQL),
     "late_data_windows": (sw.late_data_windows, sw.LATE_DATA_WINDOWS_SQL),
     "late_data_side_output": (sw.late_data_side_output, sw.LATE_SIDE_OUTPUT_SQL),
+    "late_data_firings": (sw.late_data_firings, sw.LATE_DATA_FIRINGS_SQL),
     "event_timers": (sw.event_timers, sw.EVENT_TIMERS_SQL),
     "arrival_timers": (sw.arrival_timers, sw.ARRIVAL_TIMERS_SQL),
     "sql_tumble_sums": (sensor_sql.sql_tumble_sums, sensor_sql.SQL_TUMBLE_SUMS_SQL),

@@ -323,6 +323,44 @@ FROM m WHERE mx IS NULL OR mx - 2000 < s + 5000 + 2000 GROUP BY id, s
 """
 
 
+def late_data_firings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The firings of the 5 s windows of :func:`late_data_windows`: one when
+    the watermark passes the window end, with the on-time count (``firing``
+    0), and one for each accepted late row, with the count so far and the
+    row's ``late_seq``. A window with only late rows first fires at its first
+    late row."""
+    from tidemark.operators import sequencing as S
+
+    d = L.with_max_before(readings(spark, data_dir), "ts").withColumn("_s", floor_to("ts", 5000))
+    d = materialize(d.withColumn("_class", L.window_class(F.col("_s") + 5000, 2000, 2000)).where(F.col("_class") != "too_late"))
+    on_time = d.groupBy("id", "_s").agg(F.count(F.when(F.col("_class") == "on_time", 1)).alias("_n0"))
+    late = d.where(F.col("_class") == "late")
+    o = S.plan(late, ["id", "_s"], ["seq"])
+    late = S.number_rows(late, o, "_k")
+    refired = late.join(on_time, ["id", "_s"]).select(
+        "id", "_s", F.col("_k").cast("int").alias("firing"), (F.col("_n0") + F.col("_k")).alias("n"), F.col("seq").alias("late_seq"))
+    first = on_time.where(F.col("_n0") > 0).select(
+        "id", "_s", F.lit(0).alias("firing"), F.col("_n0").alias("n"), F.lit(None).cast("bigint").alias("late_seq"))
+    out = first.unionByName(refired)
+    return out.select("id", F.timestamp_millis("_s").alias("window_start"), F.timestamp_millis(F.col("_s") + 5000).alias("window_end"),
+                      "firing", "n", "late_seq")
+
+
+LATE_DATA_FIRINGS_SQL = """
+WITH m AS (SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mx,
+                  ts - ts % 5000 AS s FROM sensor_readings),
+c AS (SELECT *, CASE WHEN mx IS NULL OR mx - 2000 < s + 5000 THEN 'on_time'
+                     WHEN mx - 2000 < s + 7000 THEN 'late' ELSE 'too_late' END AS cls FROM m),
+o AS (SELECT id, s, count(*) FILTER (WHERE cls = 'on_time') AS n0 FROM c WHERE cls <> 'too_late' GROUP BY id, s),
+l AS (SELECT id, s, seq, row_number() OVER (PARTITION BY id, s ORDER BY seq) AS k FROM c WHERE cls = 'late')
+SELECT id, make_timestamp(s * 1000) AS window_start, make_timestamp((s + 5000) * 1000) AS window_end,
+       0 AS firing, n0 AS n, CAST(NULL AS BIGINT) AS late_seq FROM o WHERE n0 > 0
+UNION ALL
+SELECT l.id, make_timestamp(l.s * 1000), make_timestamp((l.s + 5000) * 1000), CAST(l.k AS INTEGER), o.n0 + l.k, l.seq
+FROM l JOIN o USING (id, s)
+"""
+
+
 LATE_SIDE_OUTPUT_SQL = """
 WITH m AS (SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mx,
                   ts - ts % 5000 AS s FROM sensor_readings)
