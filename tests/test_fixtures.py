@@ -206,3 +206,11 @@ def test_sorted_groups_whole_across_batches(spark):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert sorted((r.k or "", r.n) for r in out) == sorted([("", 40), ("k0", 53), ("k1", 54), ("k2", 53)])
     assert all(r.ordered for r in out)
+
+
+def test_window_firings_refire_for_accepted_late_rows(spark):
+    # one key, event seconds 1, 7, 2, 9, 3 in arrival order; 5 s windows, 2 s delay, 2 s lateness
+    rows = [(i + 1, "k", t * 1000, 1) for i, t in enumerate([1, 7, 2, 9, 3])]
+    df = spark.createDataFrame(rows, READING)
+    got = sorted((r._start, r.firing, r.n, r.late_seq) for r in L.window_firings(df, ["id"], "ts", 5000, 2000, 2000).collect())
+    assert got == [(0, 0, 1, None), (0, 1, 2, 3), (5000, 0, 2, None)]

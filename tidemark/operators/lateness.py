@@ -60,3 +60,29 @@ def window_class(end: Column, delay: int, lateness: int, m: Column | None = None
         .when(wm < end + lateness, F.lit("late"))
         .otherwise(F.lit("too_late"))
     )
+
+
+def window_firings(df: DataFrame, keys: list[str], time: str, size: int, delay: int, lateness: int,
+                   order: str = "seq") -> DataFrame:
+    """The firings of tumbling windows of ``size`` on ``time`` with bounded
+    disorder ``delay`` and allowed ``lateness``: per key and window, one
+    firing when the watermark passes the end, with the on-time count
+    (``firing`` 0, when there are on-time rows), then one per accepted late
+    row in arrival order with the count so far and the row's ``late_<order>``.
+    Too-late rows never fire. Returns keys, ``_start`` (window start in the
+    units of ``time``), firing, n and ``late_<order>``."""
+    from tidemark.operators import sequencing as S
+    from tidemark.session import materialize
+
+    d = with_max_before(df, time, order).withColumn("_start", F.col(time) - F.pmod(F.col(time), F.lit(size)))
+    d = d.withColumn("_class", window_class(F.col("_start") + size, delay, lateness)).where(F.col("_class") != "too_late")
+    d = materialize(d)
+    on_time = d.groupBy(*keys, "_start").agg(F.count(F.when(F.col("_class") == "on_time", 1)).alias("_n0"))
+    late = d.where(F.col("_class") == "late")
+    late = S.number_rows(late, S.plan(late, [*keys, "_start"], [order]), "_k")
+    refired = late.join(on_time, [*keys, "_start"]).select(
+        *keys, "_start", F.col("_k").cast("int").alias("firing"), (F.col("_n0") + F.col("_k")).alias("n"),
+        F.col(order).alias("late_" + order))
+    first = on_time.where(F.col("_n0") > 0).select(
+        *keys, "_start", F.lit(0).alias("firing"), F.col("_n0").alias("n"), F.lit(None).cast("bigint").alias("late_" + order))
+    return first.unionByName(refired)

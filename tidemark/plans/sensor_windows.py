@@ -329,21 +329,9 @@ def late_data_firings(spark: SparkSession, data_dir: str) -> DataFrame:
     0), and one for each accepted late row, with the count so far and the
     row's ``late_seq``. A window with only late rows first fires at its first
     late row."""
-    from tidemark.operators import sequencing as S
-
-    d = L.with_max_before(readings(spark, data_dir), "ts").withColumn("_s", floor_to("ts", 5000))
-    d = materialize(d.withColumn("_class", L.window_class(F.col("_s") + 5000, 2000, 2000)).where(F.col("_class") != "too_late"))
-    on_time = d.groupBy("id", "_s").agg(F.count(F.when(F.col("_class") == "on_time", 1)).alias("_n0"))
-    late = d.where(F.col("_class") == "late")
-    o = S.plan(late, ["id", "_s"], ["seq"])
-    late = S.number_rows(late, o, "_k")
-    refired = late.join(on_time, ["id", "_s"]).select(
-        "id", "_s", F.col("_k").cast("int").alias("firing"), (F.col("_n0") + F.col("_k")).alias("n"), F.col("seq").alias("late_seq"))
-    first = on_time.where(F.col("_n0") > 0).select(
-        "id", "_s", F.lit(0).alias("firing"), F.col("_n0").alias("n"), F.lit(None).cast("bigint").alias("late_seq"))
-    out = first.unionByName(refired)
-    return out.select("id", F.timestamp_millis("_s").alias("window_start"), F.timestamp_millis(F.col("_s") + 5000).alias("window_end"),
-                      "firing", "n", "late_seq")
+    f = L.window_firings(readings(spark, data_dir), ["id"], "ts", 5000, 2000, 2000)
+    return f.select("id", F.timestamp_millis("_start").alias("window_start"), F.timestamp_millis(F.col("_start") + 5000).alias("window_end"),
+                    "firing", "n", F.col("late_seq"))
 
 
 LATE_DATA_FIRINGS_SQL = """
