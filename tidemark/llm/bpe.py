@@ -53,7 +53,9 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     one, two, three = (data[np.maximum(at - k, 0)] for k in (1, 2, 3))
     wide = (two == 0xC2) & ((one == 0x85) | (one == 0xA0))
     wide |= (three >= 0xE1) & (three <= 0xE3) & ((two == 0x80) | (two == 0x81) | (two == 0x9A))
-    return np.union1d(at[~wide], offsets[:-1][offsets[:-1] < len(data)])
+    begins = np.zeros(len(data) + 1, bool)
+    begins[at[~wide]] = begins[offsets[:-1]] = True
+    return np.flatnonzero(begins[:-1])
 
 
 def _pack(*parts: np.ndarray) -> bytes:
