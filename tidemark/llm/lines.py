@@ -18,9 +18,10 @@ white space at their ends; lines without a word never count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.columns import pack, unpack
 from tidemark.session import materialize
 from tidemark.tables import table_path
 
@@ -61,10 +62,6 @@ def _windows(lines: DataFrame, min_words: int) -> DataFrame:
     return found.where(reached).select("id", "text_hash", "line", F.col("last.line").alias("last"), F.col("mark.hash").alias("mark"), F.col("mark.line").alias("mark_line"), "content")
 
 
-def _same(a: str, b: str) -> Column:
-    return F.col(a).eqNullSafe(F.col(b))
-
-
 def repeated_runs(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """Windows that repeat an earlier one: ``id``, ``text_hash``, and the first
     and last line (from 0). Order is by id, then text hash, then line."""
@@ -80,25 +77,24 @@ def repeated_runs(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def drop_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """Delete repeated runs from the texts.
 
-    Returns all columns of ``df`` with the shorter texts; a text that is a copy
-    of an earlier one becomes empty, and a null stays null. ``removed_lines``
-    (replaced if there is such a column) counts the deleted lines. Rows that
+    Returns all columns of ``df`` with the shorter texts, and ``removed_lines``
+    (replaced if there is such a column) with the number of deleted lines. A
+    copy of an earlier text becomes empty, and a null stays null. Rows that
     repeat both id and text are one document and come out alike; null ids come
     first in the order.
     """
     runs = repeated_runs(df, id_col, text_col, min_words)
-    gone = runs.groupBy("id", "text_hash").agg(F.collect_set(F.struct("line", "last")).alias("_runs"))
-    docs = df.drop("removed_lines").withColumn("_hash", F.xxhash64(text_col))
-    joined = docs.join(gone.withColumnsRenamed({"id": "_id", "text_hash": "_text_hash"}), _same(id_col, "_id") & (F.col("_hash") == F.col("_text_hash")), "left")
-    numbers = F.array_distinct(F.flatten(F.transform("_runs", lambda r: F.sequence(r["line"], r["last"]))))
-    lines = F.split(text_col, "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
-    kept = F.transform(left, lambda i: F.get(lines, i))
-    return (
-        joined.withColumn("_gone", numbers)
-        .withColumn("removed_lines", F.coalesce(F.size("_gone"), F.lit(0)))
-        .withColumn(text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))
-        .select(*df.drop("removed_lines").columns, "removed_lines")
+    gone = runs.groupBy("id", "text_hash").agg(F.collect_set(F.struct("line", "last")).alias("runs"))
+    docs = pack(df, row_id=F.col(id_col), row_hash=F.xxhash64(text_col))
+    joined = docs.join(gone, F.col("row_id").eqNullSafe(F.col("id")) & (F.col("row_hash") == F.col("text_hash")), "left")
+    numbers = F.array_distinct(F.flatten(F.transform("runs", lambda r: F.sequence(r["line"], r["last"]))))
+    text = F.col("row").getField(text_col)
+    lines = F.split(text, "\n")
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
+    kept = F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
+    return unpack(
+        joined.select("row", numbers.alias("gone")), df.columns,
+        **{text_col: F.when(F.col("gone").isNull(), text).otherwise(kept), "removed_lines": F.coalesce(F.size("gone"), F.lit(0))},
     )
 
 

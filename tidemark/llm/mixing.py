@@ -19,10 +19,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
+from tidemark.llm.columns import pack, unpack
 from tidemark.session import materialize
 from tidemark.tables import table_path
 
@@ -94,48 +94,52 @@ def _copies(cells: pd.DataFrame) -> pd.DataFrame:
     return cells[["source_no", "size", "cell", "n"]].assign(copies=np.array(out, np.int64))
 
 
-def mix(sized: DataFrame, weights: list[float]) -> DataFrame:
+def mix(df: DataFrame, weights: list[float], size: Column, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
     """Decide how often each document is taken.
 
-    ``sized`` has ``doc_id``, ``source`` and ``size`` (words); sources in order
-    of their code points, null last, get ``weights``, repeating. Adds
-    ``source_size``, ``target`` and ``copies``. A document without words is
-    taken once. Rows that repeat an id count as documents of their own. One row
-    for each source reaches the driver, as each has a weight of its own.
+    Sources in order of their code points, null last, get ``weights``,
+    repeating; ``size`` counts a document's words. Returns all columns of
+    ``df`` with ``size``, ``source_size``, ``target`` and ``copies``, which
+    replace columns of these names. A document without words is taken once.
+    Rows that repeat an id in a source and size come out alike. One row for
+    each source reaches the driver, as each has a weight of its own.
     """
-    spark = sized.sparkSession
-    sized = materialize(sized)
-    totals = sized.groupBy("source").agg(F.sum("size").alias("total"), F.count(F.lit(1)).alias("rows")).collect()
+    spark = df.sparkSession
+    order = F.xxhash64(F.col(id_col).cast("string"))
+    narrow = materialize(df.select(F.col(source_col).alias("source"), size.alias("size"), order.alias("order")))
+    totals = narrow.groupBy("source").agg(F.sum("size").alias("total"), F.count(F.lit(1)).alias("rows")).collect()
     sources = sorted(([r["source"], r["total"], r["rows"]] for r in totals), key=lambda r: (r[0] is None, (r[0] or "").encode()))
     sources = pd.DataFrame(sources, columns=["source", "total", "rows"]).assign(source_no=range(len(sources)))
     sources["target"] = targets(sources["total"].tolist(), [weights[i % len(weights)] for i in range(len(sources))])
     cells = max(1, -(-int(sources["rows"].sum()) // CELL_ROWS))
-    kind = "source_no int, source string, source_size long, target double, tilt double"
 
     def numbered(tilts):
         rows = zip(sources["source_no"].tolist(), sources["source"].tolist(), sources["total"].tolist(), sources["target"].tolist(), tilts)
-        return spark.createDataFrame([(a, None if pd.isna(b) else b, int(c), d, float(e)) for a, b, c, d, e in rows], kind)
+        kind = "source_no int, name string, source_size long, target double, tilt double"
+        return F.broadcast(spark.createDataFrame([(a, None if pd.isna(b) else b, int(c), d, float(e)) for a, b, c, d, e in rows], kind))
 
-    numbers = F.broadcast(numbered([0.0] * len(sources)).select("source_no", F.col("source").alias("_s")))
-    docs = sized.join(numbers, F.col("source").eqNullSafe(F.col("_s"))).drop("_s").withColumn("cell", F.pmod(F.xxhash64("doc_id"), F.lit(cells)).cast("int"))
+    numbers = numbered([0.0] * len(sources)).drop("tilt")
+    in_cell = lambda rows: rows.join(numbers, F.col("source").eqNullSafe(F.col("name"))).withColumn("cell", F.pmod("order", F.lit(cells)).cast("int"))
+    docs = in_cell(narrow)
     groups = materialize(docs.groupBy("source_no", "size", "cell").agg(F.count(F.lit(1)).alias("n")))
-    classes = groups.groupBy("source_no", "size").agg(F.sum("n").alias("n")).where("size > 0")
-    tilted = F.broadcast(numbered(_multipliers(materialize(classes), sources)).drop("source"))
-    rated = groups.join(tilted, "source_no").withColumn("rate", F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(float(MOST_COPIES))))
-    copies = (
-        rated.select("source_no", "size", "cell", "n", "rate").groupBy("source_no")
-        .applyInPandas(_copies, "source_no int, size long, cell int, n long, copies long")
-    )
-    place = F.row_number().over(Window.partitionBy("source_no", "size", "cell").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    more = (F.col("place") <= F.col("copies") % F.col("n")).cast("long")
-    return (
-        docs.withColumn("place", place).join(copies, ["source_no", "size", "cell"]).join(tilted.drop("tilt"), "source_no")
-        .withColumn("copies", F.floor(F.col("copies") / F.col("n")).cast("long") + more)
-        .select(*sized.columns, "source_size", "target", "copies")
+    classes = materialize(groups.where("size > 0").groupBy("source_no", "size").agg(F.sum("n").alias("n")))
+    rate = F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(float(MOST_COPIES))).alias("rate")
+    rated = groups.join(numbered(_multipliers(classes, sources)), "source_no").select("source_no", "size", "cell", "n", rate)
+    copies = rated.groupBy("source_no").applyInPandas(_copies, "source_no int, size long, cell int, n long, copies long")
+    # the documents with the smallest hashes of a cell get one copy more
+    place = F.row_number().over(Window.partitionBy("source_no", "size", "cell").orderBy("order"))
+    extra = F.max(F.when(F.col("place") <= F.col("copies") % F.col("n"), F.col("order")))
+    chosen = (
+        docs.select("source_no", "size", "cell", "order", place.alias("place")).join(copies, ["source_no", "size", "cell"])
+        .groupBy("source_no", "size", "cell").agg(F.floor(F.first(F.col("copies") / F.col("n"))).cast("long").alias("each"), extra.alias("last"))
     )
+    rows = in_cell(pack(df, source=F.col(source_col), size=size, order=order)).join(chosen, ["source_no", "size", "cell"])
+    taken = F.col("each") + F.coalesce((F.col("order") <= F.col("last")).cast("long"), F.lit(0))
+    added = {"size": F.col("size"), "source_size": F.col("source_size"), "target": F.col("target"), "copies": taken}
+    return unpack(rows, [c for c in df.columns if c not in added], **added)
 
 
-def word_count(text_col: str = "text"):
+def word_count(text_col: str = "text") -> Column:
     """Words in a text, 0 for null."""
     return F.coalesce(F.regexp_count(text_col, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
@@ -143,5 +147,6 @@ def word_count(text_col: str = "text"):
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words taken from every document when the sources weigh 5, 2, 1 in turn."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
-    found = mix(docs.select("doc_id", "source", word_count().alias("size")), [5, 2, 1])
+    sized = materialize(docs.select("doc_id", "source", word_count().alias("size")))
+    found = mix(sized, [5, 2, 1], F.col("size"))
     return found.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
