@@ -24,7 +24,7 @@ from tidemark.tables import table_path
 #: Rows that the cost and selectivity of the rules are estimated on.
 SAMPLE_ROWS = 600
 #: Bytes of text handled at once.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 WINDOW = 8
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

@@ -33,7 +33,7 @@ SHARED = 2
 DISCOUNT = 0.75
 #: Log-likelihood ratios below CLEAR say nothing; beyond MOST they say no more.
 CLEAR, MOST = 2.0, 25.0
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 _SMALL = np.arange(256, dtype=np.uint8)
 _SMALL[65:91] += 32
