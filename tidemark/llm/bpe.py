@@ -38,7 +38,7 @@ from tidemark.llm import arrays
 from tidemark.tables import table_path
 
 #: Bytes of text in a block; a longer text is a block of its own.
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 10 << 20
 #: Distinct words whose ids one task remembers before it starts afresh.
 REMEMBERED_WORDS = 1_500_000
 
@@ -180,8 +180,8 @@ def encode(df: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col:
                 raise ValueError("the documents changed between two reads; checkpoint them before encoding")
             first = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
             row = 0
-            while row < len(counts):  # about a million words at a time
-                stop = max(row + 1, int(np.searchsorted(first, first[row] + 1_000_000, "right")) - 1)
+            while row < len(counts):  # about 300,000 words at a time
+                stop = max(row + 1, int(np.searchsorted(first, first[row] + 300_000, "right")) - 1)
                 taken = table.take(pa.array(positions[first[row] : first[stop]]))
                 ends = taken.offsets.to_numpy()[first[row : stop + 1] - first[row]]
                 ids = pa.ListArray.from_arrays(pa.array(ends - ends[0], pa.int32()), taken.flatten())
@@ -239,8 +239,8 @@ def decode(df: DataFrame, tokenizer_json: str, ids_col: str = "ids", out_col: st
             sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
             ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
             flat, row = ids.flatten(), 0
-            while row < len(ids):  # about four million ids at a time
-                stop = max(row + 1, int(np.searchsorted(ends, ends[row] + 4_000_000, "right")) - 1)
+            while row < len(ids):  # about a million ids at a time
+                stop = max(row + 1, int(np.searchsorted(ends, ends[row] + 1_000_000, "right")) - 1)
                 found = vocabulary.take(flat.slice(ends[row], ends[stop] - ends[row]))
                 data, marks = arrays.bytes_of(found)
                 texts = arrays.strings(data, marks[ends[row : stop + 1] - ends[row]])
