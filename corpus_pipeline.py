@@ -25,8 +25,10 @@ WEIGHTS = [5, 2, 1]
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     model = quality.fit(docs, spark.read.parquet(table_path(data_dir, "labels")))
-    scored = quality.score(pack(docs, text=F.col("text")), model)
-    return unpack(scored.where(F.col("score") >= quality.KEEP_FROM), docs.columns)
+    name = "quality"
+    while name in docs.columns:
+        name += "_"
+    return quality.score(docs, model, out_col=name).where(F.col(name) >= quality.KEEP_FROM).drop(name)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

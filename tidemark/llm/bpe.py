@@ -18,8 +18,9 @@ Both reads must see the same rows in the same order, as a Parquet table or
 checkpoint gives them; a block is known by a hash of its content, and a
 difference raises an error instead of losing text.
 
-Decoding looks every id up in the vocabulary (bounded, shipped to the tasks)
-and joins the pieces.
+Decoding joins every id with its piece in the vocabulary (bounded, shipped to
+the tasks). After encoding, each distinct word is decoded once from its ids and
+put back by position too; ``decode`` takes any table of ids.
 """
 
 from __future__ import annotations
@@ -110,19 +111,36 @@ def _listed(texts: pa.Array, buckets: int):
     return name, coded.dictionary.take(pa.array(order)), bounds, positions, np.diff(np.searchsorted(starts, offsets))
 
 
-def encode(df: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Encode each text with the tokenizer whose JSON definition is given.
+def _joined(ids: np.ndarray, ends: np.ndarray, vocabulary: pa.Array) -> pa.Array:
+    """The pieces of all ids between neighbouring ``ends``, joined."""
+    data, marks = arrays.bytes_of(vocabulary.take(pa.array(ids)))
+    return arrays.strings(data, marks[ends])
 
-    Returns ``id_col`` and ``ids`` (array of int), one row per input row. A
-    null or empty text has no ids. Repeated rows and repeated or null ids
+
+def _readable(texts: pa.Array) -> pa.Array:
+    """Byte strings as text; bytes that form no character are replaced."""
+    try:
+        return texts.cast(pa.large_string()).cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+
+
+def round_trip(df: DataFrame, tokenizer_json: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Encode each text with the tokenizer whose JSON definition is given, and
+    decode the ids again.
+
+    Returns ``id_col``, ``ids`` (array of int) and ``decoded``, one row per
+    input row. A null or empty text has no ids and decodes to an empty text. Repeated rows and repeated or null ids
     come out as they came in; other columns are not read. Strings of special
     tokens in a text become those tokens. The tokenizer must split on white
     space as byte-level ones do and add no prefix space.
     """
     spark = df.sparkSession
+    tokenizer_json = tokenizer_json or default_tokenizer()
     docs = df.select(F.col(id_col).alias("key"), F.col(text_col).alias("text"))
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    vocabulary = spark.sparkContext.broadcast(tokenizer_json)
+    definition = spark.sparkContext.broadcast(tokenizer_json)
+    piece_table = spark.sparkContext.broadcast(pieces(tokenizer_json))
 
     def list_words(batches):
         for _, texts in _blocks(batches):
@@ -138,7 +156,7 @@ def encode(df: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer, known = Tokenizer.from_str(vocabulary.value), {}
+        tokenizer, known = Tokenizer.from_str(definition.value), {}
         tokenizer.no_padding()
         tokenizer.no_truncation()
         for batch in batches:
@@ -171,7 +189,9 @@ def encode(df: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col:
         parts = [_unpack(parts[b]) for b in sorted(parts)]
         sizes = np.concatenate([np.zeros(1, np.int64), *(p[0] for p in parts)])
         values = np.concatenate([np.zeros(0, np.uint32), *(p[1] for p in parts)]).astype(np.int32)
-        table = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(values))
+        ends = np.cumsum(sizes)
+        table = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
+        decoded = _joined(values, ends, pa.array(piece_table.value, pa.large_binary()))
         out = []
         for blob, placed in zip(left["keys"].to_pylist(), left["places"].to_pylist()):
             keys = pa.ipc.open_stream(blob).read_all()["key"].combine_chunks()
@@ -182,12 +202,14 @@ def encode(df: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col:
             row = 0
             while row < len(counts):  # about 300,000 words at a time
                 stop = max(row + 1, int(np.searchsorted(first, first[row] + 300_000, "right")) - 1)
-                taken = table.take(pa.array(positions[first[row] : first[stop]]))
-                ends = taken.offsets.to_numpy()[first[row : stop + 1] - first[row]]
-                ids = pa.ListArray.from_arrays(pa.array(ends - ends[0], pa.int32()), taken.flatten())
-                out.append(pa.RecordBatch.from_arrays([keys.slice(row, stop - row), ids], ["key", "ids"]))
+                places, bounds = pa.array(positions[first[row] : first[stop]]), first[row : stop + 1] - first[row]
+                taken = table.take(places)
+                ids = pa.ListArray.from_arrays(pa.array(taken.offsets.to_numpy()[bounds], pa.int32()), taken.flatten())
+                data, marks = arrays.bytes_of(decoded.take(places))
+                texts = _readable(arrays.strings(data, marks[bounds]))
+                out.append(pa.RecordBatch.from_arrays([keys.slice(row, stop - row), ids, texts], ["key", "ids", "decoded"]))
                 row = stop
-        return pa.Table.from_batches(out) if out else pa.table({"key": pa.array([], key_type), "ids": pa.array([], pa.list_(pa.int32()))})
+        return pa.Table.from_batches(out) if out else pa.table({"key": pa.array([], key_type), "ids": pa.array([], pa.list_(pa.int32())), "decoded": pa.array([], pa.string())})
 
     from pyspark.sql.pandas.types import to_arrow_type
 
@@ -200,8 +222,8 @@ def encode(df: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col:
     answers = asked.mapInArrow(encode_words, "block string, bucket int, word_ids binary")
     placed = docs.mapInArrow(place_words, "block string, keys binary, places binary")
     key_kind = docs.schema["key"].dataType.simpleString()
-    out = placed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(put_back, f"key {key_kind}, ids array<int>")
-    return out.select(F.col("key").alias(id_col), "ids")
+    out = placed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(put_back, f"key {key_kind}, ids array<int>, decoded string")
+    return out.select(F.col("key").alias(id_col), "ids", "decoded")
 
 
 def pieces(tokenizer_json: str) -> list[bytes]:
@@ -241,13 +263,8 @@ def decode(df: DataFrame, tokenizer_json: str, ids_col: str = "ids", out_col: st
             flat, row = ids.flatten(), 0
             while row < len(ids):  # about a million ids at a time
                 stop = max(row + 1, int(np.searchsorted(ends, ends[row] + 1_000_000, "right")) - 1)
-                found = vocabulary.take(flat.slice(ends[row], ends[stop] - ends[row]))
-                data, marks = arrays.bytes_of(found)
-                texts = arrays.strings(data, marks[ends[row : stop + 1] - ends[row]])
-                try:
-                    texts = texts.cast(pa.string())
-                except pa.ArrowInvalid:
-                    texts = pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+                part = flat.slice(ends[row], ends[stop] - ends[row]).to_numpy(zero_copy_only=False)
+                texts = _readable(_joined(part, ends[row : stop + 1] - ends[row], vocabulary))
                 yield pa.RecordBatch.from_arrays([*batch.slice(row, stop - row).columns, texts], [*batch.schema.names, out_col])
                 row = stop
 
@@ -263,12 +280,6 @@ def default_tokenizer() -> str:
         return f.read()
 
 
-def round_trip(df: DataFrame, tokenizer_json: str | None = None) -> DataFrame:
-    """Token ids of each document and the text that they decode to."""
-    tokenizer_json = tokenizer_json or default_tokenizer()
-    return decode(encode(df, tokenizer_json), tokenizer_json)
-
-
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count, and SHA-256 of the ids and of the decoded text, for every
     document: what a training job needs to trust a tokenized corpus."""
