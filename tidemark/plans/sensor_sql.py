@@ -9,9 +9,13 @@ is late, as it would be for a bounded stream with that watermark.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.tables import table_path
+
 from tidemark.operators import lateness as L
 from tidemark.operators import udfs as U
 from tidemark.plans.sensor_state import readings
@@ -151,23 +155,29 @@ SELECT seq, CAST(row_number() OVER (PARTITION BY rid ORDER BY x) AS INTEGER) AS
 
 def catalog_scan(spark: SparkSession, data_dir: str, database: str = "sensor_logs",
                  catalog: str = "spark_catalog") -> DataFrame:
-    """Register the readings as a table in a named database of the session
-    catalog, make that catalog and database current, and scan the table by
-    its plain name. The table is external: it points at the Parquet files
-    and copies nothing."""
-    from tidemark.tables import table_path
-
-    spark.catalog.setCurrentCatalog(catalog)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    """Register the readings as a table in a named catalog and database, make
+    both current, and scan the table by its plain name.
+
+    Each data folder has a database of its own, ``database`` followed by a hash
+    of the folder. The table is external: it points at the Parquet files and
+    copies nothing. A table that is there already is used as it is, and one
+    that points elsewhere raises an error. The session's own catalog and
+    database are current again afterwards."""
     path = table_path(data_dir, "sensor_readings")
-    spark.sql(f"DROP TABLE IF EXISTS {database}.sensor_readings")
-    spark.sql(f"CREATE TABLE {database}.sensor_readings USING parquet LOCATION '{path}'")
-    previous = spark.catalog.currentDatabase()
-    spark.catalog.setCurrentDatabase(database)
+    database = f"{database}_{hashlib.sha256(path.encode()).hexdigest()[:12]}"
+    previous = spark.catalog.currentCatalog(), spark.catalog.currentDatabase()
+    spark.catalog.setCurrentCatalog(catalog)
     try:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        spark.catalog.setCurrentDatabase(database)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS sensor_readings USING parquet LOCATION '{path}'")
+        described = spark.sql("DESCRIBE TABLE EXTENDED sensor_readings").where("col_name = 'Location'").first()
+        if not described["data_type"].endswith(path.split(":")[-1].lstrip("/")):
+            raise ValueError(f"{database}.sensor_readings is a table at {described['data_type']}, not {path}")
         df = spark.table("sensor_readings")
     finally:
-        spark.catalog.setCurrentDatabase(previous)
+        spark.catalog.setCurrentCatalog(previous[0])
+        spark.catalog.setCurrentDatabase(previous[1])
     return df.select("seq", "id", "ts", "vc", F.col("pt").cast("timestamp").alias("pt"))
 
 

@@ -21,12 +21,12 @@ def line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | N
 
 
 def parquet_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A log read as a stream from the Parquet files named ``<table>*.parquet``
-    in ``folder``, with its declared schema."""
-    reader = spark.readStream.schema(schema_of(table)).option("pathGlobFilter", f"{table}*.parquet")
+    """A log read as a stream, with its declared schema, from whatever is named
+    ``<table>*.parquet`` in ``folder``: Parquet files or folders of them."""
+    reader = spark.readStream.schema(schema_of(table))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def csv_table(spark: SparkSession, path: str, schema: str, name: str | None = None, sep: str = ",",
