@@ -6,7 +6,7 @@ import pytest
 from tests.oracle import diff, spark_rows, sql_rows
 from tidemark.operators import sequencing as S
 from tidemark.operators.sequencing import ROWS_PER_BUCKET_CONF
-from tidemark.plans import ingest, logins, payments, sensor_patterns as sp, sensor_sql, sensor_state as ss
+from tidemark.plans import ingest, logins, payments, reports, sensor_patterns as sp, sensor_sql, sensor_state as ss, shop
 from tidemark.plans import sensor_windows as sw, traffic
 
 CASES = {
@@ -101,6 +101,14 @@ CASES = {
     "running_sum_by_process": (ss.running_sum_by_process, ss.RUNNING_LEVEL_SUM_SQL),
     "a_next_b": (sp.a_next_b, sp.A_NEXT_B_SQL),
     "a_next_b_within": (sp.a_next_b_within, sp.A_NEXT_B_WITHIN_SQL),
+    "a_next_b_or_timeout": (sp.a_next_b_or_timeout, sp.A_NEXT_B_OR_TIMEOUT_SQL),
+    "clean_events": (shop.clean_events, shop.CLEAN_EVENTS_SQL),
+    "hot_items": (shop.hot_items, shop.HOT_ITEMS_SQL),
+    "shopping_visits": (shop.shopping_visits, shop.SHOPPING_VISITS_SQL),
+    "valid_ad_clicks": (reports.valid_ad_clicks, reports.VALID_AD_CLICKS_SQL),
+    "install_attribution": (reports.install_attribution, reports.INSTALL_ATTRIBUTION_SQL),
+    "order_settlement": (reports.order_settlement, reports.ORDER_SETTLEMENT_SQL),
+    "hourly_sensor_report": (reports.hourly_sensor_report, reports.HOURLY_SENSOR_REPORT_SQL),
     "a_twice_adjacent": (sp.a_twice_adjacent, sp.A_TWICE_ADJACENT_SQL),
 }
 
@@ -114,6 +122,7 @@ ORDERED = [
     "late_data_windows", "routed_by_control", "a_twice", "a_one_to_three", "a_twice_or_more", "a_until_high",
     "a_followed_by_b", "a_not_next_b", "greedy_a_then_level_30", "optional_a_then_b", "ab_twice",
     "running_unique_visitors", "payment_outcomes", "login_failure_bursts", "tumbling_event_counts",
+    "a_next_b_or_timeout", "shopping_visits", "valid_ad_clicks", "install_attribution", "hourly_sensor_report",
     "a_next_b", "a_next_b_within", "a_twice_adjacent", "running_top_three", "reconciled_orders",
 ]
 

@@ -137,6 +137,27 @@ def pairs_within(
     return m.select(*keys, F.array("_tm_s1", "_tm_s2").cast("array<bigint>").alias("seqs"))
 
 
+def next_within(
+    df: DataFrame, keys: Seq[str], order: Seq[str], first: Column, then: Column, within: int, cols: Seq[str] = (),
+    id_col: str = "seq", rows_per_bucket: int | None = None,
+) -> DataFrame:
+    """``first`` directly followed by a ``then`` row in time, with timeouts.
+
+    Adds to each ``first`` row its ``status``: 'match' if the key's next row
+    meets ``then`` less than ``within`` later; 'timeout' if there is no next
+    row or it comes later than that, whatever it is. Rows followed in time by
+    another kind are left out. ``next_`` and ``cols``, the id and the time are
+    the next row's values.
+    """
+    t = order[0]
+    wanted = list(dict.fromkeys([id_col, t, *cols, "_tm_then"]))
+    rows = df.withColumn("_tm_then", then)
+    d = S.neighbors(rows, S.plan(df, keys, order, rows_per_bucket), wanted, {"next_": 1}).where(first)
+    in_time = F.col("next_" + t) - F.col(t) < within
+    status = F.when(F.col("next__tm_then") & in_time, "match").when(F.col("next_" + id_col).isNull() | ~in_time, "timeout")
+    return d.withColumn("status", status).where(F.col("status").isNotNull()).drop("_tm_then", "next__tm_then")
+
+
 def next_row(
     df: DataFrame, keys: Seq[str], order: Seq[str], first: Column, then: Column | None, negate: bool = False,
     within: int | None = None, id_col: str = "seq", rows_per_bucket: int | None = None,

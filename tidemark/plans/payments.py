@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.text import has_text
 from tidemark.operators import joins as J
 from tidemark.operators import lateness as L
-from tidemark.operators import sequencing as S
+from tidemark.operators import patterns as PT
 from tidemark.operators import transforms as T
 from tidemark.session import materialize
 from tidemark.tables import load
@@ -22,10 +23,6 @@ DISORDER_S = 20
 PAY_WITHIN_S = 900
 
 
-def _has_tx(col: str = "tx_id"):
-    return F.col(col).isNotNull() & (F.trim(F.col(col)) != "")
-
-
 def reconciled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match order events carrying a transaction to receipts of the same
     transaction, each row consumed at most once, in arrival order.
@@ -33,8 +30,8 @@ def reconciled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     Order rows with a blank transaction are dropped; so are blank receipts,
     which no order row could match (this only removes a possible hot key).
     """
-    orders = load(spark, data_dir, "order_events").where(_has_tx())
-    receipts = load(spark, data_dir, "receipts").where(_has_tx())
+    orders = load(spark, data_dir, "order_events").where(has_text("tx_id"))
+    receipts = load(spark, data_dir, "receipts").where(has_text("tx_id"))
     m = J.match_once(
         orders, receipts, "tx_id", "seq",
         {"order_id": "order_id", "order_time": "event_time"},
@@ -72,14 +69,9 @@ def payment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     less than 15 minutes later, or 'timeout' when there is no next event or
     it comes 15 minutes or more later; any other next event gives nothing."""
     ev = materialize(L.drop_behind(load(spark, data_dir, "order_events"), "event_time", DISORDER_S))
-    o = S.plan(ev, ["order_id"], ["event_time", "seq"])
-    d = S.neighbors(ev, o, ["seq", "event_type", "event_time"], {"next_": 1})
-    d = d.where(F.col("event_type") == "create")
-    gap = F.col("next_event_time") - F.col("event_time")
-    paid = (F.col("next_event_type") == "pay") & (gap < PAY_WITHIN_S)
-    expired = F.col("next_seq").isNull() | (gap >= PAY_WITHIN_S)
-    status = F.when(paid, F.lit("paid")).when(expired, F.lit("timeout"))
-    d = d.withColumn("status", status).where(F.col("status").isNotNull())
+    is_ = lambda kind: F.col("event_type") == kind
+    d = PT.next_within(ev, ["order_id"], ["event_time", "seq"], is_("create"), is_("pay"), PAY_WITHIN_S)
+    d = d.replace({"match": "paid"}, subset=["status"])
     return d.select(
         "order_id", F.col("seq").alias("create_seq"), "status", F.col("event_time").alias("create_time"),
         F.when(F.col("status") == "paid", F.col("next_event_time")).alias("pay_time"),

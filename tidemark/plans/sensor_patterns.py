@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import patterns as PT
 from tidemark.plans.sensor_state import readings_with_level
+from tidemark.session import new_run_folder
+from tidemark.sinks.files import stored
 
 KEYS = ["id"]
 ORDER = ["ts", "seq"]
@@ -193,6 +195,25 @@ def a_next_b_within(spark: SparkSession, data_dir: str) -> DataFrame:
     return PT.next_row(_rows(spark, data_dir), KEYS, ORDER, kind_a(), kind_b(), within=2000)
 
 
+def a_next_b_or_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An A reading directly followed by a B reading less than 2 s later, and
+    the A readings that ran out of time. Matches and timeouts are written
+    apart, each under its status."""
+    d = PT.next_within(_rows(spark, data_dir), KEYS, ORDER, kind_a(), kind_b(), 2000)
+    ids = F.when(F.col("status") == "match", F.array("seq", "next_seq")).otherwise(F.array("seq"))
+    d = d.select("id", ids.alias("seqs"), "status", (F.col("ts") + 2000).alias("deadline"))
+    return stored(d, new_run_folder(spark, "next-or-timeout"), "status")
+
+
+A_NEXT_B_OR_TIMEOUT_SQL = """
+WITH n AS (SELECT *, lead(seq) OVER w AS nseq, lead(ts) OVER w AS nts FROM sensor_readings
+           WHERE vc IS NOT NULL WINDOW w AS (PARTITION BY id ORDER BY ts, seq))
+SELECT id, CASE WHEN nts - ts < 2000 THEN [seq, nseq] ELSE [seq] END AS seqs,
+       CASE WHEN nts - ts < 2000 THEN 'match' ELSE 'timeout' END AS status, ts + 2000 AS deadline
+FROM n WHERE (ts // 1000) % 2 = 0 AND (nts IS NULL OR nts - ts >= 2000 OR (nts // 1000) % 2 <> 0)
+"""
+
+
 def a_twice_adjacent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two A readings with no other reading between them."""
     return PT.next_row(_rows(spark, data_dir), KEYS, ORDER, kind_a(), kind_a())

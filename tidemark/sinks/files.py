@@ -5,6 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def stored(df: DataFrame, folder: str, *parts: str) -> DataFrame:
+    """Write ``df`` as a Parquet table to a new folder, divided by the columns
+    ``parts``, and return the table."""
+    df.write.partitionBy(*parts).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder).select(*df.columns)
+
+
 def write_labelled(df: DataFrame, path: str, tag: str = "output", fmt: str = "parquet", mode: str = "overwrite") -> None:
     """Write all outputs of a job in one pass, each under its label
     (``<path>/<tag>=<label>/``)."""
