@@ -8,10 +8,11 @@ keeps a dominant key spread over many tasks.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from typing import Sequence as Seq
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import sequencing as S
@@ -106,17 +107,14 @@ def running_distinct(
 
     Each value's first occurrence is found by a grouped ``min`` (partial
     aggregation, so no value can skew it). The first occurrences are merged
-    with the rows and counted by a global running sum, with no join; the
-    merged input is checkpointed once, since planning the scan reads it too.
+    with the rows and counted by a global running sum, with no join.
     """
     firsts = df.groupBy(value).agg(F.min(order).alias(order)).select(
         order, F.lit(0).alias("_tm_kind"), F.lit(1).alias("_tm_inc")
     )
     rows = df.select(order, F.lit(1).alias("_tm_kind"), F.lit(0).alias("_tm_inc"))
-    from tidemark.session import materialize
-
-    both = materialize(firsts.unionByName(rows))
-    o = S.plan(both, (), (order, "_tm_kind"), rows_per_bucket)
+    both = firsts.unionByName(rows)
+    o = replace(S.plan(df, (), (order,), rows_per_bucket), order=(order, "_tm_kind"))
     r = S.running(both, o, {name: ("sum", F.col("_tm_inc").cast("long"))})
     return r.where(F.col("_tm_kind") == 1).select(order, name)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from typing import Sequence as Seq
 
 from pyspark.sql import Column, DataFrame
@@ -56,15 +57,20 @@ def match_once(
         d = d.withColumn("_tm_new", F.col("_tm_prev_tm_side").isNull() | (F.col("_tm_prev_tm_side") != F.col("_tm_side")))
         return S.running(d, o, {"_tm_k": ("count", F.when(F.col("_tm_new"), F.lit(1)))})
 
-    d = S.per_part(both, S.plan(both, (key,), ("_tm_o",), rows_per_bucket), chain)
+    o = S.plan(both, (key,), ("_tm_o",), rows_per_bucket)
+    d = S.per_part(both, o, chain)
     payload = F.struct(*[F.col(n) for n in lnames + rnames])
-    runs = materialize(d.groupBy(key, "_tm_k").agg(
+    runs = d.groupBy(key, "_tm_k").agg(
         F.count(F.lit(1)).alias("_tm_len"),
         F.first("_tm_side").alias("_tm_side"),
         F.min_by(payload, "_tm_o").alias("_tm_first"),
         F.max_by(payload, "_tm_o").alias("_tm_last"),
-    ))
-    ro = S.plan(runs, (key,), ("_tm_k",), rows_per_bucket)
+    )
+    if o.bucketed:  # a key with many rows may have many runs, which are numbered anew
+        runs = materialize(runs)
+        ro = S.plan(runs, (key,), ("_tm_k",), rows_per_bucket)
+    else:
+        ro = replace(o, order=("_tm_k",))
     runs = S.running(runs, ro, {"_tm_j": ("max", F.when(F.col("_tm_len") >= 2, F.col("_tm_k")))}, exclusive=True)
     matches_here = F.when(F.col("_tm_j").isNull(), F.pmod(F.col("_tm_k"), F.lit(2)) == 0).otherwise(
         F.pmod(F.col("_tm_k") - F.col("_tm_j"), F.lit(2)) == 1

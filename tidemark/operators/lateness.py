@@ -71,15 +71,13 @@ def window_firings(df: DataFrame, keys: list[str], time: str, size: int, delay:
     row in arrival order with the count so far and the row's ``late_<order>``.
     Too-late rows never fire. Returns keys, ``_start`` (window start in the
     units of ``time``), firing, n and ``late_<order>``."""
-    from tidemark.operators import sequencing as S
-    from tidemark.session import materialize
-
-    d = with_max_before(df, time, order).withColumn("_start", F.col(time) - F.pmod(F.col(time), F.lit(size)))
+    df = df.withColumn("_start", F.col(time) - F.pmod(F.col(time), F.lit(size)))
+    ordering = S.plan(df, [*keys, "_start"], [order])
+    d = with_max_before(df, time, order)
     d = d.withColumn("_class", window_class(F.col("_start") + size, delay, lateness)).where(F.col("_class") != "too_late")
-    d = materialize(d)
     on_time = d.groupBy(*keys, "_start").agg(F.count(F.when(F.col("_class") == "on_time", 1)).alias("_n0"))
     late = d.where(F.col("_class") == "late")
-    late = S.number_rows(late, S.plan(late, [*keys, "_start"], [order]), "_k")
+    late = S.number_rows(late, ordering, "_k")
     refired = late.join(on_time, [*keys, "_start"]).select(
         *keys, "_start", F.col("_k").cast("int").alias("firing"), (F.col("_n0") + F.col("_k")).alias("n"),
         F.col(order).alias("late_" + order))

@@ -11,9 +11,8 @@ subsequence of rows meeting a condition, matched by equi-joins on
 ``(key, position)``, so nothing depends on one task holding a whole key.
 Open-ended loops and "any later row" steps take a ``within`` bound, which
 keeps their output proportional to the data's density rather than to the
-square of a key's size. Where a second ordering is planned on rows derived
-from a first scan, those rows are checkpointed once so planning does not
-recompute the scan.
+square of a key's size. A second scan over some of the rows reuses the
+ordering planned for all of them.
 """
 
 from __future__ import annotations
@@ -24,7 +23,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import sequencing as S
-from tidemark.session import materialize
 
 def single(df: DataFrame, keys: Seq[str], cond: Column, id_col: str = "seq") -> DataFrame:
     """One step: every row meeting ``cond`` is a match of one row."""
@@ -139,20 +137,22 @@ def pairs_within(
 
 def next_within(
     df: DataFrame, keys: Seq[str], order: Seq[str], first: Column, then: Column, within: int, cols: Seq[str] = (),
-    id_col: str = "seq", rows_per_bucket: int | None = None,
+    id_col: str = "seq", rows_per_bucket: int | None = None, ordering: S.Ordering | None = None,
 ) -> DataFrame:
     """``first`` directly followed by a ``then`` row in time, with timeouts.
 
     Adds to each ``first`` row its ``status``: 'match' if the key's next row
     meets ``then`` less than ``within`` later; 'timeout' if there is no next
     row or it comes later than that, whatever it is. Rows followed in time by
-    another kind are left out. ``next_`` and ``cols``, the id and the time are
-    the next row's values.
+    another kind are left out. The next row's id, time and ``cols`` follow as
+    ``next_<name>``. ``ordering`` may be one planned for a table that holds
+    all of these rows.
     """
     t = order[0]
+    ordering = ordering or S.plan(df, keys, order, rows_per_bucket)
     wanted = list(dict.fromkeys([id_col, t, *cols, "_tm_then"]))
     rows = df.withColumn("_tm_then", then)
-    d = S.neighbors(rows, S.plan(df, keys, order, rows_per_bucket), wanted, {"next_": 1}).where(first)
+    d = S.neighbors(rows, ordering, wanted, {"next_": 1}).where(first)
     in_time = F.col("next_" + t) - F.col(t) < within
     status = F.when(F.col("next__tm_then") & in_time, "match").when(F.col("next_" + id_col).isNull() | ~in_time, "timeout")
     return d.withColumn("status", status).where(F.col("status").isNotNull()).drop("_tm_then", "next__tm_then")
@@ -191,9 +191,7 @@ def greedy_loop_then(
     o = S.plan(df, keys, order, rows_per_bucket)
     d = df.withColumn("_tm_loop", loop).withColumn("_tm_then", then)
     d = S.neighbors(d, o, [id_col, "_tm_loop", "_tm_then"], {"_tm_c": 1})
-    a = materialize(d.where("_tm_loop"))
-    ao = S.plan(a, keys, order, rows_per_bucket)
-    a = S.neighbors(a, ao, [id_col], {f"_tm_p{i}_": -i for i in range(1, hi)})
+    a = S.neighbors(d.where("_tm_loop"), o, [id_col], {f"_tm_p{i}_": -i for i in range(1, hi)})
     c_id = F.col("_tm_c" + id_col)
     a = a.where(c_id.isNotNull() & F.col("_tm_c_tm_then"))
     chain = F.array(*[F.col(f"_tm_p{i}_{id_col}") for i in range(hi - 1, 0, -1)], F.col(id_col)).cast("array<bigint>")
@@ -212,10 +210,8 @@ def optional_loop_then(
     keys = list(keys)
     o = S.plan(df, keys, order, rows_per_bucket)
     d = df.withColumn("_tm_loop", loop).withColumn("_tm_then", then)
-    d = materialize(S.neighbors(d, o, [id_col, "_tm_loop"], {"_tm_b": -1}))
-    a = d.where("_tm_loop")
-    ao = S.plan(a, keys, order, rows_per_bucket)
-    a = S.neighbors(a, ao, [id_col], {f"_tm_p{i}_": -i for i in range(1, hi)})
+    d = S.neighbors(d, o, [id_col, "_tm_loop"], {"_tm_b": -1})
+    a = S.neighbors(d.where("_tm_loop"), o, [id_col], {f"_tm_p{i}_": -i for i in range(1, hi)})
     chains = a.select(*keys, F.col(id_col).alias("_tm_b" + id_col),
                       F.array(*[F.col(f"_tm_p{i}_{id_col}") for i in range(hi - 1, 0, -1)], F.col(id_col)).cast("array<bigint>").alias("_tm_chain"))
     b = d.where("_tm_then")
@@ -240,9 +236,8 @@ def pair_repeated(
     p = next_row(df, keys, order, first, then, id_col=id_col, rows_per_bucket=rows_per_bucket)
     p = p.select(*keys, F.col("seqs")[0].alias("_tm_s"), F.col("seqs")[1].alias("_tm_e"))
     first_rows = df.select(*keys, *order, F.col(id_col).cast("long").alias("_tm_s"))
-    p = materialize(S._join_back(p, first_rows, list(keys) + ["_tm_s"], "inner"))
-    po = S.plan(p, keys, order, rows_per_bucket)
-    p = S.neighbors(p, po, ["_tm_s", "_tm_e"], {f"_tm_q{i}": i for i in range(1, times_)})
+    p = S._join_back(p, first_rows, list(keys) + ["_tm_s"], "inner")
+    p = S.neighbors(p, S.plan(df, keys, order, rows_per_bucket), ["_tm_s", "_tm_e"], {f"_tm_q{i}": i for i in range(1, times_)})
     parts = [F.col("_tm_s"), F.col("_tm_e")]
     for i in range(1, times_):
         parts += [F.col(f"_tm_q{i}_tm_s"), F.col(f"_tm_q{i}_tm_e")]

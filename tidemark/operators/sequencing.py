@@ -131,7 +131,14 @@ def split(df: DataFrame, o: Ordering) -> tuple[DataFrame | None, DataFrame | Non
         return df, None
     if o.all_hot:
         return None, df
-    return _semi(df, o.hot, o.keys, "left_anti"), _semi(df, o.hot, o.keys, "left_semi")
+    keys = o.hot.columns
+    return _semi(df, o.hot, keys, "left_anti"), _semi(df, o.hot, keys, "left_semi")
+
+
+def finer(o: Ordering, *more: str) -> Ordering:
+    """The same ordering within more keys. What was hot stays split, and no
+    group of the finer keys can be larger, so nothing has to be counted."""
+    return replace(o, keys=(*o.keys, *more), broadcast_prior=False)
 
 
 def hot_view(o: Ordering) -> Ordering:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from typing import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,7 +103,9 @@ def apply_sorted_groups(
         pdf = pdf.reset_index(drop=True)
         if whole_groups:
             return fn(pdf)
-        return pd.concat([fn(g.reset_index(drop=True)) for _, g in pdf.groupby(keys, sort=False, dropna=False)], ignore_index=True)
+        group = pdf.groupby(keys, sort=False, dropna=False).ngroup().to_numpy()
+        ends = [*(np.flatnonzero(np.diff(group)) + 1), len(pdf)]
+        return pd.concat([fn(pdf.iloc[start:end]) for start, end in zip([0, *ends], ends)], ignore_index=True)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         carry = None

@@ -149,17 +149,19 @@ def cumulative_with_peers(
 
 def session_starts(
     df: DataFrame, keys: Seq[str], time: str, tie: str, gap: int, rows_per_bucket: int | None = None,
+    ordering: S.Ordering | None = None,
 ) -> DataFrame:
     """Add ``session_start`` to each row: rows of a key sorted by the numeric
     ``time`` open a new session when they exceed the previous row's time by
-    more than ``gap``; rows exactly ``gap`` apart stay together."""
+    more than ``gap``; rows exactly ``gap`` apart stay together. ``ordering``
+    may be one planned for a table that holds all of these rows."""
     def chain(rows, o):
         d = S.running(rows, o, {"_tm_prev": ("max", time)}, exclusive=True)
         new = F.col("_tm_prev").isNull() | (F.col(time) - F.col("_tm_prev") > gap)
         d = d.withColumn("_tm_open", F.when(new, F.col(time)))
         return S.running(d, o, {"session_start": ("max", "_tm_open")}).drop("_tm_prev", "_tm_open")
 
-    return S.per_part(df, S.plan(df, keys, (time, tie), rows_per_bucket), chain)
+    return S.per_part(df, ordering or S.plan(df, keys, (time, tie), rows_per_bucket), chain)
 
 
 def interval_sessions(

@@ -16,10 +16,12 @@ from tidemark.functions.records import json_of
 from tidemark.functions.text import parse_id_ts_vc
 from tidemark.operators import transforms as T
 from tidemark.operators import udfs as U
+from tidemark.session import new_run_folder
 from tidemark.sinks import stores
+from tidemark.sinks.files import stored, write_headerless_csv
 from tidemark.sources import custom
 from tidemark.sources import files as SF
-from tidemark.tables import load, schema_of, table_path
+from tidemark.tables import SCHEMAS, load, schema_of, table_path
 
 READING_SCHEMA = "id string, ts bigint, vc int"
 
@@ -32,6 +34,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def sensor_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw sensor feed loaded into a table of typed readings; lines that do
+    not parse go to a quarantine table beside it."""
+    folder = new_run_folder(spark, "sensor-lines")
+    stored(sensor_lines_quarantine(spark, data_dir), f"{folder}/quarantine")
+    return stored(valid_lines(spark, data_dir), f"{folder}/readings")
+
+
+def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed readings from the valid lines of the raw sensor feed."""
     p = parse_lines(load(spark, data_dir, "sensor_lines"))
     return p.where(F.col("reason").isNull()).select("seq", "id", "ts", "vc")
@@ -70,7 +80,7 @@ def merged_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed feed and the parsed text feed as one stream of readings
     (text ``ts`` seconds scaled to milliseconds), duplicates kept."""
     typed = load(spark, data_dir, "sensor_readings").select("id", "ts", "vc")
-    text = sensor_lines_ingest(spark, data_dir).select("id", F.try_multiply("ts", F.lit(1000).cast("long")).alias("ts"), "vc")
+    text = valid_lines(spark, data_dir).select("id", F.try_multiply("ts", F.lit(1000).cast("long")).alias("ts"), "vc")
     return T.union_all(typed, text)
 
 
@@ -86,8 +96,8 @@ FROM sensor_lines WHERE regexp_full_match(line, '[^,]+,-?[0-9]+,-?[0-9]+')
 def sensor_1_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings of sensor exactly 'sensor_1' from the readings declared as a
     SQL table with their schema; these are the rows the CSV export inserts."""
-    SF.declare_parquet_table(spark, "sensor_readings_src", table_path(data_dir, "sensor_readings"))
-    return spark.sql("SELECT id, CAST(ts AS BIGINT) AS ts, CAST(vc AS INT) AS vc FROM sensor_readings_src WHERE id = 'sensor_1'")
+    SF.declare_parquet_table(spark, "sensor_readings_src", table_path(data_dir, "sensor_readings"), SCHEMAS["sensor_readings"])
+    return spark.sql("SELECT id, ts, vc FROM sensor_readings_src WHERE id = 'sensor_1'")
 
 
 SENSOR_1_RECORDS_SQL = "SELECT id, ts, vc FROM sensor_readings WHERE id = 'sensor_1'"
@@ -95,11 +105,16 @@ SENSOR_1_RECORDS_SQL = "SELECT id, ts, vc FROM sensor_readings WHERE id = 'senso
 
 def export_sensor_1_csv(spark: SparkSession, data_dir: str, target: str) -> None:
     """Insert sensor_1's readings into a headerless CSV table at ``target``."""
-    from tidemark.sinks.files import write_headerless_csv
-
     write_headerless_csv(sensor_1_records(spark, data_dir), target)
 
 
+def exported_sensor_1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of a new CSV export of sensor_1's readings."""
+    target = new_run_folder(spark, "sensor-csv")
+    export_sensor_1_csv(spark, data_dir, target)
+    return SF.csv_table(spark, target, READING_SCHEMA)
+
+
 def db_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading as the (id, ts, vc) row appended to the relational table."""
     return load(spark, data_dir, "sensor_readings").select("id", "ts", "vc")
@@ -229,3 +244,10 @@ def sink_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_through_user_sink(spark: SparkSession, data_dir: str, folder: str) -> None:
     """Write every reading through :class:`tidemark.sinks.stores.FolderWriter`."""
     stores.write_with(sink_records(spark, data_dir), lambda: stores.FolderWriter(folder))
+
+
+def written_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the user sink holds after every reading was written to a new folder."""
+    folder = new_run_folder(spark, "user-sink")
+    write_through_user_sink(spark, data_dir, folder)
+    return spark.read.schema(READING_SCHEMA).json(folder)

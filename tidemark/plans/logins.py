@@ -14,27 +14,26 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import lateness as L
 from tidemark.operators import sequencing as S
-from tidemark.session import materialize
 from tidemark.tables import load
 
+KEYS, ORDER = ["user_id"], ["event_time", "seq"]
 DISORDER_S = 20
 WITHIN_S = 2
 
 
-def failure_bursts(logins: DataFrame, within: int = WITHIN_S) -> DataFrame:
+def failure_bursts(logins: DataFrame, within: int = WITHIN_S, ordering: S.Ordering | None = None) -> DataFrame:
     """Bursts in login rows already cleared of late arrivals.
 
     Failures between two other rows of a user form an island; within an
     island, each failure pairs with every later failure less than ``within``
     seconds after it, found by a range frame (time is whole seconds).
+    ``ordering`` may be one planned for a table that holds all of these rows.
     """
-    keys = ["user_id"]
-    o = S.plan(logins, keys, ["event_time", "seq"])
+    o = ordering or S.plan(logins, KEYS, ORDER)
     d = logins.withColumn("_fail", F.col("event_type") == "fail")
     d = S.running(d, o, {"_isl": ("count", F.when(~F.col("_fail"), F.lit(1)))})
-    f = materialize(d.where("_fail").drop("_fail"))
-    fo = S.plan(f, ["user_id", "_isl"], ["event_time", "seq"])
-    f = S.number_rows(f, fo, "_pos")
+    fo = S.finer(o, "_isl")
+    f = S.number_rows(d.where("_fail").drop("_fail"), fo, "_pos")
     f = S.range_frame(f, fo, 0, within - 1, {"_reach": ("max", "_pos")})
     starts = f.where(F.col("_reach") > F.col("_pos")).select(
         "user_id", "_isl", "_pos", F.col("seq").alias("first_seq"), F.col("event_time").alias("first_time"),
@@ -48,8 +47,8 @@ def failure_bursts(logins: DataFrame, within: int = WITHIN_S) -> DataFrame:
 
 def login_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of two or more adjacent failed logins by one user within 2 s."""
-    logins = L.drop_behind(load(spark, data_dir, "login_log"), "event_time", DISORDER_S)
-    return failure_bursts(materialize(logins))
+    log = load(spark, data_dir, "login_log")
+    return failure_bursts(L.drop_behind(log, "event_time", DISORDER_S), ordering=S.plan(log, KEYS, ORDER))
 
 
 LOGIN_FAILURE_BURSTS_SQL = """

@@ -15,8 +15,8 @@ from tidemark.functions.text import has_text
 from tidemark.operators import joins as J
 from tidemark.operators import lateness as L
 from tidemark.operators import patterns as PT
+from tidemark.operators import sequencing as S
 from tidemark.operators import transforms as T
-from tidemark.session import materialize
 from tidemark.tables import load
 
 DISORDER_S = 20
@@ -68,9 +68,10 @@ def payment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order creation as 'paid' when the order's next event is a payment
     less than 15 minutes later, or 'timeout' when there is no next event or
     it comes 15 minutes or more later; any other next event gives nothing."""
-    ev = materialize(L.drop_behind(load(spark, data_dir, "order_events"), "event_time", DISORDER_S))
+    log, keys, order = load(spark, data_dir, "order_events"), ["order_id"], ["event_time", "seq"]
+    ev = L.drop_behind(log, "event_time", DISORDER_S)
     is_ = lambda kind: F.col("event_type") == kind
-    d = PT.next_within(ev, ["order_id"], ["event_time", "seq"], is_("create"), is_("pay"), PAY_WITHIN_S)
+    d = PT.next_within(ev, keys, order, is_("create"), is_("pay"), PAY_WITHIN_S, ordering=S.plan(log, keys, order))
     d = d.replace({"match": "paid"}, subset=["status"])
     return d.select(
         "order_id", F.col("seq").alias("create_seq"), "status", F.col("event_time").alias("create_time"),

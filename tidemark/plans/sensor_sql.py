@@ -14,12 +14,12 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.tables import table_path
-
 from tidemark.operators import lateness as L
+from tidemark.operators import sequencing as S
 from tidemark.operators import udfs as U
 from tidemark.plans.sensor_state import readings
-from tidemark.session import materialize
+from tidemark.sources import files as SF
+from tidemark.tables import SCHEMAS, table_path
 
 EVENT_TABLE_SQL = """
 SELECT seq, id, ts, vc, t_s,
@@ -29,10 +29,16 @@ FROM {raw}
 """
 
 
+def declared_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings declared in SQL with their schema, and their event time in
+    whole seconds computed there."""
+    SF.declare_parquet_table(spark, "readings_src", table_path(data_dir, "sensor_readings"), SCHEMAS["sensor_readings"])
+    return spark.sql("SELECT *, ts DIV 1000 AS t_s FROM readings_src")
+
+
 def event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings declared as an event table with ``t`` and watermark bound ``wm``."""
-    raw = readings(spark, data_dir).withColumn("t_s", F.expr("ts DIV 1000"))
-    raw = L.with_max_before(raw, "t_s", name="max_t_before")
+    raw = L.with_max_before(declared_readings(spark, data_dir), "t_s", name="max_t_before")
     return spark.sql(EVENT_TABLE_SQL, raw=raw)
 
 
@@ -81,8 +87,9 @@ def sql_session_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from tidemark.operators.windows import session_starts
 
-    kept = materialize(spark.sql(SQL_SESSION_KEPT, events=event_table(spark, data_dir)))
-    sessions = session_starts(kept, ["id"], "t_s", "seq", 2)
+    kept = spark.sql(SQL_SESSION_KEPT, events=event_table(spark, data_dir))
+    ordering = S.plan(declared_readings(spark, data_dir), ["id"], ["t_s", "seq"])
+    sessions = session_starts(kept, ["id"], "t_s", "seq", 2, ordering=ordering)
     return spark.sql(SQL_SESSION, sessions=sessions)
 
 

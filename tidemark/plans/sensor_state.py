@@ -17,6 +17,8 @@ from tidemark.operators import joins as J
 from tidemark.operators import partitioning as P
 from tidemark.operators import state as ST
 from tidemark.operators import transforms as T
+from tidemark.session import new_run_folder
+from tidemark.sinks.files import stored
 from tidemark.tables import load
 
 
@@ -200,9 +202,10 @@ SELECT seq, id, ts, vc FROM (
 
 
 def level_alert_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading under 'main'; readings above level 5 also under 'alert'."""
+    """Every reading under 'main'; readings above level 5 also under 'alert'.
+    One pass writes both outputs, each to the folder of its label."""
     r = T.with_side_output(readings(spark, data_dir), F.col("vc") > 5)
-    return r.select("seq", "output", "id", "ts", "vc")
+    return stored(r.select("seq", "output", "id", "ts", "vc"), new_run_folder(spark, "alerts"), "output")
 
 
 LEVEL_ALERT_OUTPUTS_SQL = """

@@ -9,17 +9,21 @@ bounded stream would when it ends.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.records import floor_to
 from tidemark.operators import lateness as L
+from tidemark.operators import sequencing as S
 from tidemark.operators import state as ST
 from tidemark.operators import udfs as U
 from tidemark.operators import windows as W
 from tidemark.plans.sensor_state import readings, readings_with_level
-from tidemark.session import materialize
+from tidemark.session import new_run_folder
+from tidemark.sinks.files import stored
 
 M = L.MAX_BEFORE
 
@@ -65,9 +69,10 @@ FROM w WHERE mx IS NULL OR mx - 2000 < s + 6000 GROUP BY id, s
 def session_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per sensor in event-time sessions closed by a 5 s gap, rows
     further than 2 s behind the session they would extend dropped as late."""
-    d = L.with_max_before(readings(spark, data_dir), "ts")
-    d = materialize(d.where(F.col(M).isNull() | (F.col("ts") + 5000 > F.col(M) - 2000)).drop(M))
-    s = W.session_starts(d, ["id"], "ts", "seq", 5000)
+    r = readings(spark, data_dir)
+    d = L.with_max_before(r, "ts")
+    d = d.where(F.col(M).isNull() | (F.col("ts") + 5000 > F.col(M) - 2000)).drop(M)
+    s = W.session_starts(d, ["id"], "ts", "seq", 5000, ordering=S.plan(r, ["id"], ["ts", "seq"]))
     g = s.groupBy("id", "session_start").agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("_last"))
     return g.select("id", F.timestamp_millis("session_start").alias("window_start"),
                     F.timestamp_millis(F.col("_last") + 5000).alias("window_end"), "n")
@@ -175,17 +180,24 @@ SELECT id, make_timestamp(s) AS window_start, make_timestamp(s + 20000000) AS wi
 """
 
 
+def apply_to_windows(rows: DataFrame, size: str, fn: Callable[[str, pd.Timestamp, pd.Timestamp, pd.DataFrame], pd.DataFrame],
+                     schema: str) -> DataFrame:
+    """Call ``fn(sensor, start, end, readings)`` once for each sensor's window
+    of arrival time, the readings in arrival order, and return what it emits."""
+    d = W.tag_window(rows, "pt", size).select("id", "window_start", "window_end", "seq", "ts", "vc")
+
+    def per_window(window: pd.DataFrame) -> pd.DataFrame:
+        return fn(window["id"].iat[0], window["window_start"].iat[0], window["window_end"].iat[0], window)
+
+    return U.apply_sorted_groups(d, ["id", "window_start"], ["seq"], per_window, schema)
+
+
 def arrival_window_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """A function sees each sensor's 20 s arrival window with its bounds and
     all its readings, and emits one row per reading."""
-    d = W.tag_window(readings(spark, data_dir), "pt", "20 seconds").select("id", "window_start", "window_end", "seq", "vc")
-
-    def per_window(windows: pd.DataFrame) -> pd.DataFrame:
-        # whole windows, each sorted by seq: emit one row per reading
-        return windows[["id", "window_start", "window_end", "seq", "vc"]]
-
+    fields = ["id", "window_start", "window_end", "seq", "vc"]
     schema = "id string, window_start timestamp, window_end timestamp, seq bigint, vc int"
-    return U.apply_sorted_groups(d, ["id", "window_start"], ["seq"], per_window, schema, whole_groups=True)
+    return apply_to_windows(readings(spark, data_dir), "20 seconds", lambda sensor, start, end, rows: rows[fields], schema)
 
 
 def global_arrival_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,5 +408,9 @@ SELECT id, make_timestamp(epoch_us(pt) - epoch_us(pt) % 20000000) AS window_star
 
 
 def rising_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts when a sensor's level keeps rising for 10 s of arrival time."""
-    return ST.rising_alerts(readings_with_level(spark, data_dir), ["id"], "seq", "vc", "pt", 10_000_000)
+    """Alerts when a sensor's level keeps rising for 10 s of arrival time. All
+    readings go to the main output and the alerts to another beside it."""
+    folder = new_run_folder(spark, "rising-alerts")
+    stored(readings(spark, data_dir), f"{folder}/main")
+    alerts = ST.rising_alerts(readings_with_level(spark, data_dir), ["id"], "seq", "vc", "pt", 10_000_000)
+    return stored(alerts, f"{folder}/alerts")

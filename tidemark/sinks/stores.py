@@ -113,31 +113,30 @@ def write_with(df: DataFrame, make_writer: Callable[[], RowWriter]) -> None:
 
 class FolderWriter:
     """A user writer that stores each task's rows as one JSON-lines file in a
-    shared folder. It writes to an attempt-specific name and renames it to
-    the partition's name on success, so a retried task replaces, never
-    duplicates, its output."""
+    shared folder, new for each run, on any storage that Arrow reaches. It
+    writes to an attempt-specific name and renames it to the partition's name
+    on success, so a retried task replaces, never duplicates, its output."""
 
     def __init__(self, folder: str):
         self.folder = folder
 
     def open(self, partition_id: int, attempt: int) -> None:
-        import os
+        from pyarrow.fs import FileSystem
 
-        os.makedirs(self.folder, exist_ok=True)
-        self.final = os.path.join(self.folder, f"part-{partition_id:05d}.jsonl")
-        self.tmp = os.path.join(self.folder, f".part-{partition_id:05d}.attempt-{attempt}")
-        self.fh = open(self.tmp, "w", encoding="utf-8")
+        self.fs, folder = FileSystem.from_uri(self.folder)
+        self.fs.create_dir(folder)
+        self.final = f"{folder}/part-{partition_id:05d}.jsonl"
+        self.tmp = f"{folder}/.part-{partition_id:05d}.attempt-{attempt}"
+        self.out = self.fs.open_output_stream(self.tmp)
 
     def write(self, row) -> None:
         import json
 
-        self.fh.write(json.dumps(row.asDict(), ensure_ascii=False) + "\n")
+        self.out.write((json.dumps(row.asDict(), ensure_ascii=False) + "\n").encode())
 
     def close(self, failed: bool) -> None:
-        import os
-
-        self.fh.close()
+        self.out.close()
         if failed:
-            os.remove(self.tmp)
+            self.fs.delete_file(self.tmp)
         else:
-            os.replace(self.tmp, self.final)
+            self.fs.move(self.tmp, self.final)

@@ -56,7 +56,7 @@ def declare_csv_table(spark: SparkSession, name: str, path: str, schema: str, se
     return spark.table(name)
 
 
-def declare_parquet_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Declare a Parquet file table in SQL and return it."""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} USING parquet OPTIONS (path '{path}')")
+def declare_parquet_table(spark: SparkSession, name: str, path: str, schema: str) -> DataFrame:
+    """Declare a Parquet table with its schema in SQL and return it."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} ({schema}) USING parquet OPTIONS (path '{path}')")
     return spark.table(name)
