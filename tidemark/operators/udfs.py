@@ -125,7 +125,9 @@ def apply_sorted_groups(
         if carry is not None and not carry.empty:
             yield call(carry)
 
-    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(run, schema)
+    # a fixed number of tasks: the function costs more than its few bytes tell
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, *keys).sortWithinPartitions(*keys, *order).mapInPandas(run, schema)
 
 
 def keyed_process(

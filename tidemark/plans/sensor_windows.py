@@ -184,7 +184,7 @@ def apply_to_windows(rows: DataFrame, size: str, fn: Callable[[str, pd.Timestamp
                      schema: str) -> DataFrame:
     """Call ``fn(sensor, start, end, readings)`` once for each sensor's window
     of arrival time, the readings in arrival order, and return what it emits."""
-    d = W.tag_window(rows, "pt", size).select("id", "window_start", "window_end", "seq", "ts", "vc")
+    d = W.tag_window(rows, "pt", size).drop("pt")
 
     def per_window(window: pd.DataFrame) -> pd.DataFrame:
         return fn(window["id"].iat[0], window["window_start"].iat[0], window["window_end"].iat[0], window)
@@ -195,9 +195,9 @@ def apply_to_windows(rows: DataFrame, size: str, fn: Callable[[str, pd.Timestamp
 def arrival_window_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """A function sees each sensor's 20 s arrival window with its bounds and
     all its readings, and emits one row per reading."""
-    fields = ["id", "window_start", "window_end", "seq", "vc"]
     schema = "id string, window_start timestamp, window_end timestamp, seq bigint, vc int"
-    return apply_to_windows(readings(spark, data_dir), "20 seconds", lambda sensor, start, end, rows: rows[fields], schema)
+    return apply_to_windows(readings(spark, data_dir).select("id", "pt", "seq", "vc"), "20 seconds", lambda sensor, start, end, rows: rows, schema).select(
+        "id", "window_start", "window_end", "seq", "vc")
 
 
 def global_arrival_window(spark: SparkSession, data_dir: str) -> DataFrame:
