@@ -194,6 +194,18 @@ def test_mix_meets_its_targets(documents):
         assert abs(r.taken - r.target) <= 0.01 * r.target + 5 and r.most <= 3 and r.target <= 3 * r.size
 
 
+def test_mix_in_many_cells_meets_its_targets(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "CELL_ROWS", 100)
+    rows = spark.range(3000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "a").otherwise("b").alias("source"),
+        F.when(F.col("id") < 1500, 7).otherwise(F.col("id") % 40).cast("long").alias("words"),
+    )
+    found = mixing.mix(rows, [5, 2], F.col("words")).groupBy("source").agg(
+        F.count("*").alias("n"), F.max("target").alias("target"), F.sum(F.col("copies") * F.col("size")).alias("taken"))
+    for r in found.collect():
+        assert r.n in (1000, 2000) and abs(r.taken - r.target) <= 2
+
+
 def test_targets_share_what_small_sources_cannot_take():
     assert mixing.targets([10, 100, 100], [5, 2, 1]) == pytest.approx([30, 120, 60])
     assert mixing.targets([], []) == []

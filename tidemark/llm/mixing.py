@@ -81,17 +81,19 @@ def _multipliers(classes: DataFrame, sources: pd.DataFrame) -> np.ndarray:
     return now / unit
 
 
-def _copies(cells: pd.DataFrame) -> pd.DataFrame:
-    """Whole copies for the cells of one source, largest documents first. A
-    source of T words has at most sqrt(2 T) different sizes."""
-    cells = cells.sort_values(["size", "cell"], ascending=[False, True])
+def _copies(classes: pd.DataFrame) -> pd.DataFrame:
+    """Whole copies for the sizes of one source, largest documents first: how
+    often each document is taken, and how many are taken once more. A source of
+    T words has at most sqrt(2 T) different sizes."""
+    classes = classes.sort_values("size", ascending=False)
     carry, out = 0.0, []
-    for size, n, rate in zip(cells["size"].tolist(), cells["n"].tolist(), cells["rate"].tolist()):
+    for size, n, rate in zip(classes["size"].tolist(), classes["n"].tolist(), classes["rate"].tolist()):
         wish = n * size * rate + carry
         copies = min(max(int(np.floor(wish / size + 0.5)), 0), MOST_COPIES * n) if size else n
         carry = wish - copies * size
-        out.append(copies)
-    return cells[["source_no", "size", "cell", "n"]].assign(copies=np.array(out, np.int64))
+        out.append(divmod(copies, n))
+    each, extra = np.array(out, np.int64).reshape(-1, 2).T
+    return classes[["source_no", "size", "n"]].assign(each=each, extra=extra)
 
 
 def mix(df: DataFrame, weights: list[float], size: Column, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
@@ -122,16 +124,20 @@ def mix(df: DataFrame, weights: list[float], size: Column, id_col: str = "doc_id
     in_cell = lambda rows: rows.join(numbers, F.col("source").eqNullSafe(F.col("name"))).withColumn("cell", F.pmod("order", F.lit(cells)).cast("int"))
     docs = in_cell(narrow)
     groups = materialize(docs.groupBy("source_no", "size", "cell").agg(F.count(F.lit(1)).alias("n")))
-    classes = materialize(groups.where("size > 0").groupBy("source_no", "size").agg(F.sum("n").alias("n")))
+    classes = materialize(groups.groupBy("source_no", "size").agg(F.sum("n").alias("n")))
     rate = F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(float(MOST_COPIES))).alias("rate")
-    rated = groups.join(numbered(_multipliers(classes, sources)), "source_no").select("source_no", "size", "cell", "n", rate)
-    copies = rated.groupBy("source_no").applyInPandas(_copies, "source_no int, size long, cell int, n long, copies long")
+    rated = classes.join(numbered(_multipliers(classes.where("size > 0"), sources)), "source_no").select("source_no", "size", "n", rate)
+    copies = rated.groupBy("source_no").applyInPandas(_copies, "source_no int, size long, n long, each long, extra long")
+    # cells share the extra copies in proportion to their documents
+    upto = F.sum(groups["n"]).over(Window.partitionBy("source_no", "size").orderBy("cell"))
+    share = lambda rows: F.floor(F.col("extra") * (rows / copies["n"])).cast("long")
+    shared = groups.join(copies, ["source_no", "size"]).select("source_no", "size", "cell", "each", (share(upto) - share(upto - groups["n"])).alias("extra"))
     # the documents with the smallest hashes of a cell get one copy more
     place = F.row_number().over(Window.partitionBy("source_no", "size", "cell").orderBy("order"))
-    extra = F.max(F.when(F.col("place") <= F.col("copies") % F.col("n"), F.col("order")))
+    last = F.max(F.when(F.col("place") <= F.col("extra"), F.col("order"))).alias("last")
     chosen = (
-        docs.select("source_no", "size", "cell", "order", place.alias("place")).join(copies, ["source_no", "size", "cell"])
-        .groupBy("source_no", "size", "cell").agg(F.floor(F.first(F.col("copies") / F.col("n"))).cast("long").alias("each"), extra.alias("last"))
+        docs.select("source_no", "size", "cell", "order", place.alias("place")).join(shared, ["source_no", "size", "cell"])
+        .groupBy("source_no", "size", "cell").agg(F.first("each").alias("each"), last)
     )
     rows = in_cell(pack(df, source=F.col(source_col), size=size, order=order)).join(chosen, ["source_no", "size", "cell"])
     taken = F.col("each") + F.coalesce((F.col("order") <= F.col("last")).cast("long"), F.lit(0))
