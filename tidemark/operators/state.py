@@ -27,17 +27,16 @@ def first_seen(df: DataFrame, keys: Seq[str], order: str, carry: Seq[str]) -> Da
     them back is an equi-join whose hot keys adaptive execution splits.
     Adds ``first_<order>`` and ``first_<col>`` for each carried column.
     """
-    rec = F.struct(F.col(order).alias(order), *[F.col(c).alias(c) for c in carry])
-    firsts = df.groupBy(*keys).agg(F.min_by(rec, F.col(order)).alias("_tm_first"))
-    firsts = firsts.select(*keys, *[F.col("_tm_first." + c).alias("first_" + c) for c in (order, *carry)])
+    firsts = first_of_each(df, keys, order, carry)
+    firsts = firsts.select(*keys, *[F.col(c).alias("first_" + c) for c in (order, *carry)])
     return S._join_back(df, firsts, list(keys), "inner")
 
 
 def first_of_each(df: DataFrame, keys: Seq[str], order: str, carry: Seq[str]) -> DataFrame:
-    """Only the first row (smallest ``order``) of each ``keys`` group."""
-    rec = F.struct(F.col(order).alias(order), *[F.col(c).alias(c) for c in carry])
-    g = df.groupBy(*keys).agg(F.min_by(rec, F.col(order)).alias("_tm_first"))
-    return g.select(*keys, *[F.col("_tm_first." + c).alias(c) for c in (order, *carry)])
+    """Only the first row (smallest ``order``, which is unique) of each ``keys``
+    group. Each column has its own aggregate: numbers are then combined in a
+    hash table, where a struct of them would need a sort."""
+    return df.groupBy(*keys).agg(F.min(order).alias(order), *[F.min_by(c, order).alias(c) for c in carry])
 
 
 def timers(df: DataFrame, keys: Seq[str], time: str, delay, name: str = "fire_at") -> DataFrame:

@@ -24,11 +24,10 @@ class BulkClient(Protocol):
 
 
 def latest_per_key(df: DataFrame, key: str, order: str, cols: list[str]) -> DataFrame:
-    """The row with the largest ``order`` per ``key`` (last write wins), as a
-    grouped ``max_by`` with partial aggregation."""
-    rec = F.struct(*[F.col(c).alias(c) for c in [order, *cols] if c != key])
-    g = df.groupBy(key).agg(F.max_by(rec, F.col(order)).alias("_tm_last"))
-    return g.select(key, "_tm_last.*")
+    """The row with the largest ``order`` (unique) per ``key``: last write wins.
+    Each column has its own ``max_by``, so numbers are combined in a hash table
+    before the shuffle, without a sort."""
+    return df.groupBy(key).agg(F.max(order).alias(order), *[F.max_by(c, order).alias(c) for c in cols if c != key])
 
 
 def _each_partition(df: DataFrame, handle: Callable[[Iterable], None]) -> None:
