@@ -163,10 +163,14 @@ def without_repeats(rows, least):
                 b += 1
             if total < least:
                 break
-            run = tuple(line for _, line in worded[a : a + b])
-            if run in seen:
-                gone.update(n for n, _ in worded[a : a + b])
-            seen.add(run)
+            while True:  # longer runs, until the next line begins one without this line
+                run = tuple(line for _, line in worded[a : a + b])
+                if run in seen:
+                    gone.update(n for n, _ in worded[a : a + b])
+                seen.add(run)
+                if a + b == len(worded) or (total := total + len(worded[a + b][1])) - len(worded[a][1]) >= least:
+                    break
+                b += 1
         out[i] = "\n".join(line for n, line in enumerate(split) if n not in gone) if gone else text
     return out
 
@@ -176,6 +180,31 @@ def test_repeated_lines_are_deleted(documents):
     assert found == without_repeats(pairs(documents), lines.MIN_WORDS)
 
 
+def test_copies_and_passages_with_short_last_lines_vanish(spark):
+    long, short, own = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 60), ("b", 30), ("c", 40)))
+    texts = [f"{long}\n\n{short}\nend", f"{own}\n{long}\n\n{short}\n{own}", f"{long}\n\n{short}\nend", f"{short}\nend"]
+    found = lines.drop_repeated_lines(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert [r.text for r in sorted(found)] == [texts[0], f"{own}\n{own}", "", texts[3]]
+
+
+def test_every_line_of_every_repeated_run_goes(spark):
+    random, least = np.random.RandomState(3), 6
+    kinds = ["a", "b c", "d e f", "g h i j", "k l m n o p q"]
+    rows = [(i, "\n".join(kinds[k] for k in random.randint(0, 5, random.randint(1, 9)))) for i in range(150)]
+    seen, expected = set(), {}
+    for i, text in rows:
+        split, gone = text.split("\n"), set()
+        for a in range(len(split)):
+            for b in range(a + 1, len(split) + 1):
+                run = "\n".join(split[a:b])
+                if len(run.split()) >= least:
+                    gone.update(range(a, b) if run in seen else ())
+                    seen.add(run)
+        expected[i] = "\n".join(line for n, line in enumerate(split) if n not in gone)
+    found = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), min_words=least).collect()
+    assert {r.doc_id: r.text for r in found} == expected
+
+
 def test_line_dedup_of_odd_rows(odd):
     found = lines.drop_repeated_lines(odd, min_words=2)
     assert found.columns == [*odd.columns, "removed_lines"]

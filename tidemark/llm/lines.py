@@ -10,7 +10,10 @@ equal fingerprints, and neighbouring windows mostly share theirs, so the few
 distinct fingerprints tell where repeats can be at all. Only windows whose
 fingerprint occurs at two positions are joined by the hash of all their lines
 with the first position of such a window. A longer match shows as one repeated
-window after the other, which extends it line by line both ways.
+window after the other. Its last lines may be too short to complete a window of
+their own, so each window is also compared with the lines after it added one by
+one, up to where the next window takes over. Together these cover every line of
+every repeated run.
 
 Everything is a DataFrame expression. Lines are compared whole, apart from
 white space at their ends; lines without a word never count.
@@ -49,26 +52,41 @@ def _line_rows(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def _windows(lines: DataFrame, min_words: int) -> DataFrame:
     """The window that begins at each line: last line, fingerprint with its
-    position, and a hash of all lines."""
+    position, a hash of all lines, and the ``tail``: the lines after it that
+    end before the next line's window does (null if there are none)."""
     span = Window.partitionBy("id", "text_hash").orderBy("offset").rangeBetween(0, min_words - 1)
+    after = Window.partitionBy("id", "text_hash").orderBy(F.col("offset") + F.col("words")).rangeBetween(1, min_words - 1)
     found = lines.select(
         "id", "text_hash", "line",
         F.max(F.struct("line", (F.col("offset") + F.col("words")).alias("reach"))).over(span).alias("last"),
         F.min(F.struct("hash", "line")).over(span).alias("mark"),
         F.xxhash64(F.collect_list("hash").over(span)).alias("content"),
+        F.collect_list(F.struct("line", "hash")).over(after).alias("after"),
         "offset",
     )
     reached = F.col("last.reach") - F.col("offset") >= min_words
-    return found.where(reached).select("id", "text_hash", "line", F.col("last.line").alias("last"), F.col("mark.hash").alias("mark"), F.col("mark.line").alias("mark_line"), "content")
+    tail = F.filter("after", lambda x: x["line"] > F.col("last.line"))
+    return found.where(reached).withColumn("tail", F.when(F.size(tail) > 0, tail)).select(
+        "id", "text_hash", "line", F.col("last.line").alias("last"), F.col("mark.hash").alias("mark"), F.col("mark.line").alias("mark_line"), "content", "tail",
+    )
+
+
+def _with_longer_runs(windows: DataFrame) -> DataFrame:
+    """Each window, and the window with one, two and more lines of its tail."""
+    tail = F.coalesce("tail", F.array().cast(windows.schema["tail"].dataType))
+    longer = F.transform(tail, lambda x, i: F.struct(
+        x["line"].alias("last"), F.xxhash64("content", F.slice(tail["hash"], 1, i + 1)).alias("content")))
+    runs = F.concat(F.array(F.struct("last", "content")), longer)
+    return windows.select("id", "text_hash", "line", "mark", F.explode(runs).alias("run")).select("id", "text_hash", "line", "mark", "run.last", "run.content")
 
 
 def repeated_runs(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """Windows that repeat an earlier one: ``id``, ``text_hash``, and the first
+    """Runs that repeat an earlier one: ``id``, ``text_hash``, and the first
     and last line (from 0). Order is by id, then text hash, then line."""
     windows = materialize(_windows(_line_rows(df, id_col, text_col), min_words))
     marks = windows.select("id", "text_hash", "mark", "mark_line").distinct()
     shared = marks.groupBy("mark").count().where("count > 1").select("mark")
-    likely = windows.join(shared, "mark", "left_semi")
+    likely = _with_longer_runs(windows.join(shared, "mark", "left_semi"))
     place = F.struct("id", "text_hash", "line")
     first = likely.groupBy("mark", "content").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
     return likely.join(first, ["mark", "content"]).where(place > F.col("first")).select("id", "text_hash", "line", "last")
