@@ -263,6 +263,15 @@ def test_main_text_of_a_page():
     assert page.text() == "T & a\n\none two three\n\nnext para z\n\ni\n\nj"
 
 
+@pytest.mark.parametrize("name", ["has-sidebar", "right-sidebar", "elementor-widget-theme-post-content", "widget", "sidebar"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_wrappers_with_names_of_boxes_keep_their_article(name, tag):
+    menu = "<div class=menu>" + "<a href=/>a long menu entry</a> " * 20 + "</div>"
+    comments = "<div id=comments>" + "<article>what a nice story</article>" * 20 + "</div>"
+    page = html.Page(f"<body>{menu}<div class='{name}'><{tag}><p>The story of the day<div class=share>Send it</div></{tag}></div>{comments}")
+    assert page.text() == "The story of the day"
+
+
 def test_recurring_subtrees_go_and_copied_articles_stay(spark):
     box = "<div><p>Read our magazine every day</p></div>"
     rows = [(i, f"https://a.example/{i}", f"<body>{box}<div><p>story {i}</p></div></body>") for i in range(12)]

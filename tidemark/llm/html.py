@@ -8,8 +8,10 @@ count as one, so that copies of an article don't look like a template, and
 headings and paragraphs are never deleted for recurring.
 
 What changes from page to page but is no article text either (adverts, forms,
-reader comments) is known by element names, roles and classes. If a page marks
-its article or main part, only that part counts.
+reader comments) is known by element names, roles and classes. Sites also give
+such names to what surrounds an article, so an element isn't skipped if it
+holds the article or most of the page's text. If a page marks its article or
+main part, only that part counts.
 """
 
 from __future__ import annotations
@@ -37,43 +39,60 @@ _INLINE = frozenset(
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("script style textarea title iframe noscript xmp".split())
-_NO_TEXT = frozenset("head nav footer aside form button select menu dialog template svg object audio video canvas".split())
+_NO_TEXT = frozenset("head button select menu template svg object audio video canvas".split())
+_BESIDE = frozenset("nav footer aside dialog".split())
 _TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th tr pre caption figcaption summary".split())
 _ROOTS = frozenset("html body main article".split())
 _ENDS_BEFORE = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th"}
 _ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar form".split())
+_COMMENTS = re.compile(r"comments?(?:-(?:area|list|section|wrapper))?|disqus(?:_thread)?|respond", re.I)
 _CLASSES = re.compile(
-    r"(?:^|[-_])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|sidebar|menu|nav|navbar|navigation|breadcrumbs?|"
-    r"comments?|disqus|respond|share|sharing|social|related|newsletter|subscribe|popup|modal|masthead|footer|widget)(?:$|[-_])",
+    r"ads?|advert\w*|sponsor\w*|promo\w*|ad[-_](?:banner|box|container|slot|unit|wrapper)|banner|cookies?|consent|cookie[-_](?:banner|bar|consent|notice)|"
+    r"notice|sidebar|menu|nav|navbar|navigation|breadcrumbs?|share|sharing|(?:share|social)[-_](?:bar|buttons|icons|links)|social|related|"
+    r"related[-_](?:articles|links|posts)|newsletter|newsletter[-_](?:box|form|signup)|subscribe|popup|modal|masthead|footer|widget",
     re.I,
 )
+#: What an element's own tag says of its text: none for an article at all,
+#: none unless the article is in it, or none unless most of the text is.
+NEVER, BESIDE, NAMED = 1, 2, 3
+
+
+def _unwanted(tag: str, attributes: str, in_main: bool) -> int:
+    """NEVER, BESIDE or NAMED, or 0 for an element like any other."""
+    if tag in _NO_TEXT:
+        return NEVER
+    if tag in _BESIDE or tag == "header" and not in_main:
+        return BESIDE
+    if tag in _ROOTS:
+        return 0
+    found = NAMED if tag == "form" else 0
+    for kind, *value in _NAMED.findall(attributes) if attributes else ():
+        names = "".join(value).split()
+        if any(n.lower() in _ROLES for n in names) if kind.lower() == "role" else any(_COMMENTS.fullmatch(n) for n in names):
+            return BESIDE
+        if kind.lower() != "role" and any(_CLASSES.fullmatch(n) for n in names):
+            found = NAMED
+    return found
 
 
-def _unwanted(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element's own tag says that it holds no article text."""
-    if tag in _NO_TEXT or tag == "header" and not in_article:
-        return True
-    if tag in _ROOTS or not attributes:
-        return False
-    for kind, *value in _NAMED.findall(attributes):
-        names = "".join(value).split()
-        if any(n.lower() in _ROLES for n in names) if kind.lower() == "role" else any(_CLASSES.search(n) for n in names):
-            return True
-    return False
+_PAGE = "", -1, 0, 0, False
 
 
 class Page:
     """One pass over a page: its text blocks and its subtrees.
 
-    ``blocks`` has the text, the enclosing subtrees and the rank of the part
-    around it (2 in an article, 1 in the main part). ``subtrees`` has start,
-    end and parent for each element that holds others.
+    ``blocks`` has the pieces of text, the enclosing subtree and the rank of
+    the part around it (2 in an article, 1 in the main part). A piece has its
+    text, its part and whether it is in a link. ``parts`` has parent and kind
+    of elements that may have to be skipped, and of articles and main parts
+    (kind 0); the first is the page. ``subtrees`` has start, end and parent for
+    each element that holds others.
     """
 
     def __init__(self, html: str):
-        self.html, self.blocks, self.subtrees = html, [], []
-        self._stack: list[tuple[str, int, bool, int]] = []  # tag, subtree or -1, unwanted, rank
-        self._text: list[str] = []
+        self.html, self.blocks, self.subtrees, self.parts = html, [], [], [(0, 0)]
+        self._stack: list[tuple[str, int, int, int, bool]] = []  # tag, subtree or -1, part or -1 (never text), rank, in a link
+        self._text: list[tuple[str, int, bool]] = []
         at = 0
         while found := _TOKEN.search(html, at):
             self._add(html[at : found.start()])
@@ -91,58 +110,63 @@ class Page:
             self._open(tag, found[3] or found[6] or "", found.start())
         self._add(html[at:])
         self._flush()
-        for _, subtree, _, _ in self._stack:
+        for _, subtree, *_ in self._stack:
             if subtree >= 0:
                 self.subtrees[subtree][1] = len(html)
 
     def _add(self, text: str) -> None:
-        if text and not (self._stack and self._stack[-1][2]):
-            self._text.append(text)
+        _, _, part, _, linked = self._stack[-1] if self._stack else _PAGE
+        if text and part >= 0:
+            self._text.append((text, part, linked))
 
     def _flush(self) -> None:
-        text = " ".join(unescape("".join(self._text)).split()) if self._text else ""
+        if any(not text.isspace() for text, _, _ in self._text):
+            inside = next((s for _, s, *_ in reversed(self._stack) if s >= 0), -1)
+            self.blocks.append((self._text, inside, self._stack[-1][3] if self._stack else 0))
         self._text = []
-        if text:
-            inside = next((s for _, s, _, _ in reversed(self._stack) if s >= 0), -1)
-            self.blocks.append((text, inside, self._stack[-1][3] if self._stack else 0))
+
+    def _part(self, tag: str, attributes: str, around: int, rank: int) -> int:
+        """The part that an element's text belongs to, a new one if need be."""
+        kind = _unwanted(tag, attributes, rank > 0) if around >= 0 else NEVER
+        if kind == NEVER:
+            return -1
+        if not kind and tag not in ("article", "main"):
+            return around
+        self.parts.append((around, kind))
+        return len(self.parts) - 1
 
     def _pop(self, depth: int, end: int) -> None:
         self._flush()
-        for _, subtree, _, _ in self._stack[depth:]:
+        for _, subtree, *_ in self._stack[depth:]:
             if subtree >= 0:
                 self.subtrees[subtree][1] = end
         del self._stack[depth:]
 
     def _open(self, tag: str, attributes: str, start: int) -> None:
-        _, _, skipped, rank = self._stack[-1] if self._stack else ("", -1, False, 0)
         if tag in _EMPTY:
             if tag not in _INLINE:
                 self._add(" ") if tag == "br" else self._flush()
             return
-        unwanted = skipped or _unwanted(tag, attributes, rank == 2)
+        _, _, around, rank, linked = self._stack[-1] if self._stack else _PAGE
         if tag in _INLINE:
-            if unwanted:  # remembered only where its text has to be skipped
-                if not skipped:
-                    self._flush_inline()
-                self._stack.append((tag, -1, True, rank))
+            part = self._part(tag, attributes, around, rank)
+            if part != around or tag == "a":  # others make no difference to their text
+                self._stack.append((tag, -1, part, rank, linked or tag == "a"))
             return
         for depth in range(len(self._stack) - 1, -1, -1):  # elements that end where this one begins
             name = self._stack[depth][0]
             if name == "p" or name in _ENDS_BEFORE.get(tag, "").split():
                 self._pop(depth, start)
-                _, _, skipped, rank = self._stack[-1] if self._stack else ("", -1, False, 0)
-                unwanted = skipped or _unwanted(tag, attributes, rank == 2)
             elif name not in _INLINE:
                 break
         self._flush()
+        _, _, around, rank, linked = self._stack[-1] if self._stack else _PAGE
         subtree = -1
-        if tag not in _TEXT_BLOCKS and tag not in _ROOTS and not skipped:
+        if tag not in _TEXT_BLOCKS and tag not in _ROOTS and around >= 0:
             subtree = len(self.subtrees)
-            self.subtrees.append([start, start, next((s for _, s, _, _ in reversed(self._stack) if s >= 0), -1)])
-        self._stack.append((tag, subtree, unwanted, 2 if tag == "article" else max(rank, int(tag == "main"))))
-
-    def _flush_inline(self) -> None:
-        self._text.append("")
+            self.subtrees.append([start, start, next((s for _, s, *_ in reversed(self._stack) if s >= 0), -1)])
+        part = self._part(tag, attributes, around, rank)
+        self._stack.append((tag, subtree, part, 2 if tag == "article" else max(rank, int(tag == "main")), linked))
 
     def _close(self, tag: str, start: int, end: int) -> None:
         for depth in range(len(self._stack) - 1, -1, -1):
@@ -163,13 +187,47 @@ class Page:
         digest = xxhash.xxh3_64_intdigest
         return [digest(" ".join(self.html[a:b].split())) - 2**63 for a, b, _ in self.subtrees]
 
+    def _skipped(self, blocks: list) -> list[bool]:
+        """For each part whether its text is left out. Sizes are those of text
+        outside of links, as menus can be longer than an article."""
+        own = [0] * len(self.parts)
+        for pieces, *_ in blocks:
+            for text, part, linked in pieces:
+                own[part] += 0 if linked else len(text.strip())
+
+        def sizes(skipped):
+            size = [0 if gone else n for n, gone in zip(own, skipped)]
+            for part in range(len(size) - 1, 0, -1):
+                size[self.parts[part][0]] += size[part]
+            return size
+
+        def spread(skipped):
+            for part in range(1, len(skipped)):
+                skipped[part] |= skipped[self.parts[part][0]]
+            return skipped
+
+        size, holds = sizes([False] * len(own)), [False] * len(own)
+        for part in range(len(own) - 1, 0, -1):
+            parent, kind = self.parts[part]
+            holds[parent] |= holds[part] or not kind and 2 * size[part] > size[0]
+        skipped = spread([kind == BESIDE and not held for (_, kind), held in zip(self.parts, holds)])
+        size = sizes(skipped)
+        named = [kind == NAMED and not held and 2 * n <= size[0] for (_, kind), held, n in zip(self.parts, holds, size)]
+        return spread([a or b for a, b in zip(skipped, named)])
+
     def text(self, template: frozenset[int] | set[int] = frozenset()) -> str:
         """The article's blocks outside of subtrees whose hash is given."""
         gone: list[bool] = []
         if template:
             for (_, _, parent), found in zip(self.subtrees, self.hashes()):
                 gone.append(found in template or parent >= 0 and gone[parent])
-        blocks = [(t, rank) for t, inside, rank in self.blocks if not (gone and inside >= 0 and gone[inside])]
+        left = [block for block in self.blocks if not (gone and block[1] >= 0 and gone[block[1]])]
+        skipped = self._skipped(left)
+        blocks = []
+        for pieces, _, rank in left:
+            text = " ".join(unescape("".join(t for t, part, _ in pieces if not skipped[part])).split())
+            if text:
+                blocks.append((text, rank))
         best = max((rank for _, rank in blocks), default=0)
         return "\n\n".join(t for t, rank in blocks if rank == best)
 
