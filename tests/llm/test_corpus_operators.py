@@ -272,6 +272,14 @@ def test_wrappers_with_names_of_boxes_keep_their_article(name, tag):
     assert page.text() == "The story of the day"
 
 
+def test_marked_articles_count_where_they_hold_the_text():
+    story, teaser = "<p>" + "The story goes on and on. " * 9, "<article><p>Another story</article>"
+    told = " ".join(["The story goes on and on."] * 9)
+    assert html.Page(f"<div>{story}</div>{teaser * 3}").text() == "\n\n".join([told, *["Another story"] * 3])
+    assert html.Page(f"<p>Buy</p><main><header><h1>Title</h1></header><p>Lead</p><article>{story}</article><p>More</p></main>").text() == f"Title\n\nLead\n\n{told}"
+    assert html.Page(f"<p>Buy</p><h2>Title</h2><article>{story}</article><p>More</p>").text() == f"Title\n\n{told}"
+
+
 def test_recurring_subtrees_go_and_copied_articles_stay(spark):
     box = "<div><p>Read our magazine every day</p></div>"
     rows = [(i, f"https://a.example/{i}", f"<body>{box}<div><p>story {i}</p></div></body>") for i in range(12)]

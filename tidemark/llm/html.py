@@ -10,8 +10,9 @@ headings and paragraphs are never deleted for recurring.
 What changes from page to page but is no article text either (adverts, forms,
 reader comments) is known by element names, roles and classes. Sites also give
 such names to what surrounds an article, so an element isn't skipped if it
-holds the article or most of the page's text. If a page marks its article or
-main part, only that part counts.
+holds the article or most of the page's text. If a page marks an article or
+main part that holds most of the text left, only such parts count, with the
+headings and lead before them. Marks on less, such as teasers, decide nothing.
 """
 
 from __future__ import annotations
@@ -42,6 +43,7 @@ _RAW = frozenset("script style textarea title iframe noscript xmp".split())
 _NO_TEXT = frozenset("head button select menu template svg object audio video canvas".split())
 _BESIDE = frozenset("nav footer aside dialog".split())
 _TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th tr pre caption figcaption summary".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ROOTS = frozenset("html body main article".split())
 _ENDS_BEFORE = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th"}
 _ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar form".split())
@@ -81,16 +83,16 @@ _PAGE = "", -1, 0, 0, False
 class Page:
     """One pass over a page: its text blocks and its subtrees.
 
-    ``blocks`` has the pieces of text, the enclosing subtree and the rank of
-    the part around it (2 in an article, 1 in the main part). A piece has its
-    text, its part and whether it is in a link. ``parts`` has parent and kind
-    of elements that may have to be skipped, and of articles and main parts
-    (kind 0); the first is the page. ``subtrees`` has start, end and parent for
+    ``blocks`` has the pieces of text, the enclosing subtree, the rank of the
+    part around it (2 in an article, 1 in the main part) and whether it is a
+    heading. A piece has its text, its part and whether it is in a link.
+    ``parts`` has parent, kind and rank of elements that may have to be
+    skipped, and of articles and main parts (kind 0); the first is the page. ``subtrees`` has start, end and parent for
     each element that holds others.
     """
 
     def __init__(self, html: str):
-        self.html, self.blocks, self.subtrees, self.parts = html, [], [], [(0, 0)]
+        self.html, self.blocks, self.subtrees, self.parts = html, [], [], [(0, 0, 0)]
         self._stack: list[tuple[str, int, int, int, bool]] = []  # tag, subtree or -1, part or -1 (never text), rank, in a link
         self._text: list[tuple[str, int, bool]] = []
         at = 0
@@ -122,7 +124,8 @@ class Page:
     def _flush(self) -> None:
         if any(not text.isspace() for text, _, _ in self._text):
             inside = next((s for _, s, *_ in reversed(self._stack) if s >= 0), -1)
-            self.blocks.append((self._text, inside, self._stack[-1][3] if self._stack else 0))
+            heading = any(tag in _HEADINGS for tag, *_ in self._stack)
+            self.blocks.append((self._text, inside, self._stack[-1][3] if self._stack else 0, heading))
         self._text = []
 
     def _part(self, tag: str, attributes: str, around: int, rank: int) -> int:
@@ -130,9 +133,10 @@ class Page:
         kind = _unwanted(tag, attributes, rank > 0) if around >= 0 else NEVER
         if kind == NEVER:
             return -1
-        if not kind and tag not in ("article", "main"):
+        own_rank = {"article": 2, "main": 1}.get(tag, 0)
+        if not kind and not own_rank:
             return around
-        self.parts.append((around, kind))
+        self.parts.append((around, kind, own_rank))
         return len(self.parts) - 1
 
     def _pop(self, depth: int, end: int) -> None:
@@ -187,8 +191,9 @@ class Page:
         digest = xxhash.xxh3_64_intdigest
         return [digest(" ".join(self.html[a:b].split())) - 2**63 for a, b, _ in self.subtrees]
 
-    def _skipped(self, blocks: list) -> list[bool]:
-        """For each part whether its text is left out. Sizes are those of text
+    def _skipped(self, blocks: list) -> tuple[list[bool], int]:
+        """For each part whether its text is left out, and the highest rank of
+        a part with most of the text that is left (0 if there is none). Sizes are those of text
         outside of links, as menus can be longer than an article."""
         own = [0] * len(self.parts)
         for pieces, *_ in blocks:
@@ -208,12 +213,14 @@ class Page:
 
         size, holds = sizes([False] * len(own)), [False] * len(own)
         for part in range(len(own) - 1, 0, -1):
-            parent, kind = self.parts[part]
+            parent, kind, _ = self.parts[part]
             holds[parent] |= holds[part] or not kind and 2 * size[part] > size[0]
-        skipped = spread([kind == BESIDE and not held for (_, kind), held in zip(self.parts, holds)])
+        skipped = spread([kind == BESIDE and not held for (_, kind, _), held in zip(self.parts, holds)])
         size = sizes(skipped)
-        named = [kind == NAMED and not held and 2 * n <= size[0] for (_, kind), held, n in zip(self.parts, holds, size)]
-        return spread([a or b for a, b in zip(skipped, named)])
+        named = [kind == NAMED and not held and 2 * n <= size[0] for (_, kind, _), held, n in zip(self.parts, holds, size)]
+        skipped = spread([a or b for a, b in zip(skipped, named)])
+        size = sizes(skipped)
+        return skipped, max((rank for (_, _, rank), gone, n in zip(self.parts, skipped, size) if not gone and 2 * n > size[0]), default=0)
 
     def text(self, template: frozenset[int] | set[int] = frozenset()) -> str:
         """The article's blocks outside of subtrees whose hash is given."""
@@ -222,14 +229,15 @@ class Page:
             for (_, _, parent), found in zip(self.subtrees, self.hashes()):
                 gone.append(found in template or parent >= 0 and gone[parent])
         left = [block for block in self.blocks if not (gone and block[1] >= 0 and gone[block[1]])]
-        skipped = self._skipped(left)
+        skipped, least = self._skipped(left)
         blocks = []
-        for pieces, _, rank in left:
+        for pieces, _, rank, heading in left:
             text = " ".join(unescape("".join(t for t, part, _ in pieces if not skipped[part])).split())
             if text:
-                blocks.append((text, rank))
-        best = max((rank for _, rank in blocks), default=0)
-        return "\n\n".join(t for t, rank in blocks if rank == best)
+                blocks.append((text, rank, heading))
+        first = next((n for n, (_, rank, _) in enumerate(blocks) if rank >= least), 0)
+        lead = next((n for n, (_, rank, heading) in enumerate(blocks[:first]) if rank or heading), first)
+        return "\n\n".join(text for n, (text, rank, _) in enumerate(blocks) if rank >= least or lead <= n < first)
 
 
 def template_subtrees(pages: DataFrame, many: int = MANY_PAGES) -> DataFrame:
