@@ -290,6 +290,15 @@ def test_recurring_subtrees_go_and_copied_articles_stay(spark):
     assert (found[200], found[201], found[202]) == ("", "", "Read our magazine every day")
 
 
+def test_templates_recur_on_a_share_of_their_host(spark):
+    menu, quote = "<div><p>All our stories</p></div>", "<blockquote><p>To be or not to be</p></blockquote>"
+    rows = [(i, f"https://large.example/{i}", f"{menu}<article><p>story {i}{quote if i < 12 else ''}</article>") for i in range(200)]
+    rows += [(1000 + i, f"https://small.example/{i}", f"{menu}<div><p>story {i}</div>") for i in range(4)]
+    found = {r.page_id: r.text for r in html.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == f"story {i}" + "\n\nTo be or not to be" * (i < 12) for i in range(200))
+    assert all(found[1000 + i] == f"story {i}" for i in range(4))
+
+
 def test_nearest_codes_equal_a_full_scan(spark):
     random = np.random.RandomState(5)
     codes = [int(c) for c in random.randint(0, 2**62, 60)]

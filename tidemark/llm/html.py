@@ -2,9 +2,9 @@
 
 Menus, notices and boxes are the same on many pages of a site, while articles
 differ. Every element that holds others is hashed with all it contains, and
-the hashes are counted for each host. A subtree found on MANY_PAGES pages of
-its host or more is deleted wherever it occurs there. Pages with the same text
-count as one, so that copies of an article don't look like a template, and
+the hashes are counted for each host. A subtree found on a SHARE of its host's
+pages, and on LEAST_PAGES at least, is deleted wherever it occurs there. What a
+few articles of a large site quote stays. Pages with the same text count as one, so that copies of an article don't look like a template, and
 headings and paragraphs are never deleted for recurring.
 
 What changes from page to page but is no article text either (adverts, forms,
@@ -24,9 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.session import materialize
 from tidemark.tables import table_path
 
-MANY_PAGES = 10
+SHARE, LEAST_PAGES = 0.1, 3
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)([^>]*)>|<[!?][^>]*>",
@@ -240,30 +241,36 @@ class Page:
         return "\n\n".join(text for n, (text, rank, _) in enumerate(blocks) if rank >= least or lead <= n < first)
 
 
-def template_subtrees(pages: DataFrame, many: int = MANY_PAGES) -> DataFrame:
-    """For each page (``key``) the hashes of its subtrees that recur on many
-    pages of its ``host``. ``pages`` has ``key``, ``host`` and ``html``."""
+def template_subtrees(pages: DataFrame, share: float = SHARE) -> DataFrame:
+    """For each page (``key``) the hashes of its subtrees that recur on a
+    ``share`` of the pages of its ``host``. ``pages`` has ``key``, ``host`` and
+    ``html``. A null subtree stands for the page itself, so that one grouping
+    counts both."""
 
     def list_subtrees(batches):
         import xxhash
 
         for batch in batches:
-            rows = []
-            for key, host, html in zip(*(c.to_pylist() for c in batch.columns)):
+            contents, subtrees = [], []
+            for html in batch.column(2).to_pylist():
                 page = Page(html or "")
-                content = xxhash.xxh3_64_intdigest(page.text()) - 2**63
-                rows += [(key, host, found, content) for found in set(page.hashes())]
-            columns = list(zip(*rows)) or [[], [], [], []]
+                contents.append(xxhash.xxh3_64_intdigest(page.text()) - 2**63)
+                subtrees.append([None, *set(page.hashes())])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.int64(), pa.int64()))], ["key", "host", "subtree", "content"]
+                [batch.column(0), batch.column(1), pa.array(contents, pa.int64()), pa.array(subtrees, pa.list_(pa.int64()))],
+                ["key", "host", "content", "subtrees"],
             )
 
-    found = pages.select("key", "host", "html").mapInArrow(list_subtrees, "key long, host string, subtree long, content long")
-    spread = found.select("host", "subtree", "content").distinct().groupBy("host", "subtree").count().where(F.col("count") >= many)
+    # read three times below, so pages are parsed once for it
+    listed = materialize(pages.select("key", "host", "html").mapInArrow(list_subtrees, "key long, host string, content long, subtrees array<long>"))
+    found = listed.select("key", "host", "content", F.explode("subtrees").alias("subtree"))
+    spread = found.select("host", "subtree", "content").distinct().groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("times"))
+    hosts = spread.where("subtree is null").select("host", F.col("times").alias("pages"))
+    spread = spread.where(F.col("subtree").isNotNull() & (F.col("times") >= LEAST_PAGES)).join(hosts, "host").where(F.col("times") >= share * F.col("pages"))
     return found.join(spread, ["host", "subtree"], "left_semi").groupBy("key").agg(F.collect_set("subtree").alias("template"))
 
 
-def extract(df: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", many: int = MANY_PAGES) -> DataFrame:
+def extract(df: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", share: float = SHARE) -> DataFrame:
     """``id_col``, ``url_col`` and the main ``text`` of each page.
 
     Blocks are in page order with an empty line between them; white space in a
@@ -274,7 +281,7 @@ def extract(df: DataFrame, id_col: str = "page_id", url_col: str = "url", html_c
     key = F.xxhash64(url_col, html_col)
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     pages = df.select(F.col(id_col), F.col(url_col), F.col(html_col).alias("html"), key.alias("key"), host.alias("host"))
-    joined = pages.join(template_subtrees(pages, many), "key", "left").select(id_col, url_col, "html", "template")
+    joined = pages.join(template_subtrees(pages, share), "key", "left").select(id_col, url_col, "html", "template")
 
     def read(batches):
         for batch in batches:
