@@ -44,7 +44,7 @@ BLOCK_BYTES = 10 << 20
 REMEMBERED_WORDS = 1_500_000
 
 
-def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where words begin: at the start of each text and wherever white space
     follows something else. The tokenizer's own split never joins what such a
     cut parts, so pieces between cuts can be encoded alone. After characters
@@ -100,7 +100,7 @@ def _listed(texts: pa.Array, buckets: int):
 
     data, offsets = arrays.buffer(texts)
     name = xxhash.xxh3_128_hexdigest(data.tobytes() + offsets.tobytes())
-    starts = _cuts(data, offsets)
+    starts = word_starts(data, offsets)
     coded = arrays.strings(data, np.append(starts, len(data))).dictionary_encode()
     bucket = arrays.hashes(coded.dictionary) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
