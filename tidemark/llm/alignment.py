@@ -6,10 +6,10 @@ a token cut the text into groups. Counted over a corpus, the links tell which
 token of one vocabulary stands for a token of the other.
 
 Neither tokenizer joins a space that follows a letter or a sign to what comes
-before it. Texts are therefore cut there, and each distinct part of a block is
-aligned once. The tokenizers' own spans place the ends of tokens in plain ASCII,
-where a character is a byte. Elsewhere tokens may end inside a character, and
-their decoded bytes place them.
+before it. Texts are therefore cut there, and a part that a process has aligned
+is remembered. The tokenizers' own spans place the ends of tokens in plain
+ASCII, where a character is a byte. Elsewhere tokens may end inside a character,
+and their decoded bytes place them.
 
 One pass writes the aligned blocks. Each block lists its linked pairs of tokens
 with the number of its texts that hold them; the sums over all blocks are joined
@@ -20,12 +20,15 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tidemark.llm import arrays, bpe
 from tidemark.session import new_run_folder
@@ -33,14 +36,19 @@ from tidemark.tables import table_path
 
 #: Bytes of text in a block; a longer text is a block of its own.
 BLOCK_BYTES = 4 << 20
-#: Distinct parts of text that one task remembers before it starts afresh.
-REMEMBERED_PARTS = 300_000
+#: Distinct parts of text that go to the tokenizers at once.
+PARTS_AT_ONCE = 20_000
+#: Parts that a Python process remembers before it starts afresh.
+REMEMBERED_PARTS = 600_000
+#: What a block keeps of its texts and their distinct parts, as 32-bit numbers.
+NUMBERS = ("parts", "places", "a", "b", "n_groups", "n_links", "link", "group_ends")
 
 
 class _Aligner:
-    """Aligns distinct parts of text. Each begins with a space."""
+    """Aligns distinct parts of text, each of which begins with a space, and
+    remembers them."""
 
-    def __init__(self, tokenizer_json: str, pieces_a: list[bytes], model: bytes):
+    def __init__(self, tokenizer_json: str, bytes_a: list[bytes], model: bytes):
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
@@ -50,52 +58,85 @@ class _Aligner:
         self.a.no_truncation()
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=model)
-        self.bytes_a = pieces_a
-        self.bytes_b = [
+        bytes_b = [
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
             for i, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))
         ]
-        self.known: dict[bytes, tuple] = {}
-
-    def _tokens_b(self, text: str) -> tuple[list[int], list[int]]:
-        """Ids and ends. The model puts a space before a text by itself, but
-        not before an empty one."""
-        if text == " ":
-            return [self.b.piece_to_id("▁")], [1]
-        found = self.b.encode(text[1:], return_type="proto").pieces
-        return [p.id for p in found], [p.end + 1 for p in found]
-
-    def _align(self, part: bytes, text: str, encoded) -> tuple:
-        """Numbers of A and B tokens and of groups, the groups as text, and the
-        linked pairs; all empty if a tokenizer does not give the text back."""
-        a, (b, ends_b) = encoded.ids, self._tokens_b(text)
-        cut_a, cut_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        if b"".join(cut_a) != part or b"".join(cut_b) != part:
-            return 0, 0, 0, "", b""
-        if text.isascii():
-            ends_a = [end for _, end in encoded.offsets]
-        else:
-            ends_a, ends_b = (np.cumsum([len(t) for t in cut]).tolist() for cut in (cut_a, cut_b))
-        pairs, groups, i, j, from_a, from_b = [], [], 0, 0, 0, 0
-        while i < len(a):
-            pairs.append(a[i] << 32 | b[j])
-            end_a, end_b = ends_a[i], ends_b[j]
-            i, j = i + (end_a <= end_b), j + (end_b <= end_a)
-            if end_a == end_b:
-                groups.append(",".join(map(str, a[from_a:i])) + "|" + ",".join(map(str, b[from_b:j])))
-                from_a, from_b = i, j
-        return len(a), len(b), len(groups), ";".join(groups), np.array(pairs, np.int64).tobytes()
-
-    def __call__(self, parts: list[bytes]) -> list[tuple]:
-        if len(self.known) > REMEMBERED_PARTS:
-            self.known.clear()
-        fresh = [p for p in parts if p not in self.known]
-        for i in range(0, len(fresh), 5_000):
-            some = fresh[i : i + 5_000]
-            texts = [p.decode() for p in some]
-            for part, text, encoded in zip(some, texts, self.a.encode_batch(texts, add_special_tokens=False)):
-                self.known[part] = self._align(part, text, encoded)
-        return [self.known[p] for p in parts]
+        self.bytes_a, self.bytes_b = pa.array(bytes_a, pa.large_binary()), pa.array(bytes_b, pa.large_binary())
+        self.n_ids = max(len(bytes_a), len(bytes_b))
+        self.written = pa.array([f"{i}{end}".encode() for end in ",|;" for i in range(self.n_ids)], pa.large_binary())
+        self.known = self._align(pa.array([], pa.large_binary()))
+
+    def _tokens(self, texts: list[str]):
+        """Per tokenizer: ids, where its spans end, and tokens of each text."""
+        coded = self.a.encode_batch(texts, add_special_tokens=False)
+        ids, ends = ([x for e in coded for x in e.ids], [end for e in coded for _, end in e.offsets])
+        yield np.array(ids, np.int64), np.array(ends, np.int64), np.array([len(e.ids) for e in coded], np.int64)
+        # the model puts a space before a text by itself, but not before an empty one
+        space = [(self.b.piece_to_id("▁"), 0)]
+        coded = self.b.encode([t[1:] for t in texts], return_type="proto", num_threads=1) if texts else []
+        coded = [[(p.id, p.end) for p in c.pieces] or space for c in coded]
+        flat = np.array([x for c in coded for x in c], np.int64).reshape(-1, 2)
+        yield flat[:, 0], flat[:, 1] + 1, np.array([len(c) for c in coded], np.int64)
+
+    def _align(self, parts: pa.Array) -> pa.Table:
+        """For each part the numbers of A and B tokens and of groups, the
+        groups as text and the linked pairs; nothing if a tokenizer does not
+        give the part back."""
+        data, offsets = arrays.bytes_of(parts)
+        wide = np.concatenate([[0], np.cumsum(data > 127)])[offsets]
+        plain, sizes = wide[1:] == wide[:-1], np.diff(offsets)
+        whole, tokens = np.ones(len(parts), bool), []
+        for (ids, spans, counts), vocabulary in zip(self._tokens(parts.cast(pa.large_string()).to_pylist()), (self.bytes_a, self.bytes_b)):
+            pieces, marks = arrays.bytes_of(vocabulary.take(pa.array(ids)))
+            part, first = np.repeat(np.arange(len(parts)), counts), np.cumsum(counts) - counts
+            whole &= np.diff(marks[np.append(first, len(ids))]) == sizes
+            same = np.ones(len(parts), bool)
+            if whole.all():
+                same[np.searchsorted(offsets, np.flatnonzero(pieces != data), "right") - 1] = False
+            else:
+                begin = marks[first]
+                same = np.array([w and bytes(pieces[b : b + n]) == bytes(data[o : o + n]) for w, b, o, n in zip(whole, begin, offsets, sizes)], bool)
+            whole &= same
+            decoded = marks[1:] - marks[first][part]
+            tokens.append((ids, np.where(plain[part], spans, decoded) + offsets[:-1][part], part))
+        (a, ends_a, _), (b, ends_b, _) = tokens = [tuple(x[whole[part]] for x in (ids, ends, part)) for ids, ends, part in tokens]
+        # between two neighbouring ends lies what one token of A and one of B share
+        ends, both = _distinct(np.concatenate([ends_a, ends_b])), np.intersect1d(ends_a, ends_b, assume_unique=True)
+        pairs = a[np.searchsorted(ends_a, ends)] << 32 | b[np.searchsorted(ends_b, ends)]
+        held = lambda at: np.searchsorted(at, offsets, "right")
+        group_a, group_b = np.searchsorted(both, ends_a), np.searchsorted(both, ends_b)
+        last_a, last_b = np.isin(ends_a, both), np.isin(ends_b, both)
+        order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
+        codes = np.concatenate([a + last_a * self.n_ids, b + last_b * 2 * self.n_ids])[order]
+        text, marks = arrays.bytes_of(self.written.take(pa.array(codes)))
+        return pa.table({
+            "part": parts, "a": np.diff(held(ends_a)), "b": np.diff(held(ends_b)), "n_groups": np.diff(held(both)),
+            "groups": arrays.strings(text, marks[held(ends_a) + held(ends_b)]), "pairs": arrays.strings(pairs.view(np.uint8), 8 * held(ends)),
+        })
+
+    def __call__(self, parts: pa.Array) -> pa.Table:
+        found = pc.index_in(parts, self.known["part"].combine_chunks())
+        fresh = parts.filter(found.is_null())
+        tables = [self.known, *(self._align(fresh.slice(i, PARTS_AT_ONCE)) for i in range(0, len(fresh), PARTS_AT_ONCE))]
+        new = found.is_null().to_numpy(zero_copy_only=False)
+        place = np.where(new, len(self.known) + np.cumsum(new) - 1, pc.fill_null(found, 0).to_numpy())
+        known = pa.concat_tables(tables).combine_chunks()
+        block = known.take(pa.array(place)).combine_chunks()
+        self.known = known if len(known) <= REMEMBERED_PARTS else block
+        return block
+
+
+@lru_cache(1)
+def _aligner(tokenizer_json: str, model: bytes) -> _Aligner:
+    """One for each Python process, which tasks use one after the other."""
+    return _Aligner(tokenizer_json, bpe.pieces(tokenizer_json), model)
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted and each once."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
 
 
 def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -112,22 +153,24 @@ def _block(ids: pa.Array, texts: pa.Array, align: _Aligner) -> dict:
     starts = bpe.word_starts(data, offsets)
     starts = starts[data[starts] == 0x20]
     coded = arrays.strings(data, np.append(starts, len(data))).dictionary_encode()
-    a, b, groups, text, pairs = zip(*align(coded.dictionary.to_pylist())) if len(starts) else [()] * 5
-    places = coded.indices.to_numpy()
+    table, places = align(coded.dictionary), coded.indices.to_numpy()
     row = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
-    broken = np.unique(row[np.array(a, np.int64)[places] == 0])
-    whole = ~np.isin(row, broken)
+    numbers = {c: table[c].to_numpy().astype(np.int32) for c in ("a", "b", "n_groups")}
+    whole = ~np.isin(row, _distinct(row[numbers["a"][places] == 0]))
     places, row = places[whole], row[whole]
-    links = np.array([len(p) // 8 for p in pairs], np.int64)
-    listed, link = np.unique(np.frombuffer(b"".join(pairs), np.int64), return_inverse=True)
-    held = np.unique(row * max(len(links), 1) + places)  # each part of a text once
-    part = held % max(len(links), 1)
-    inside = link[_spread((np.cumsum(links) - links)[part], links[part])]
-    inside = np.unique(np.repeat(held // max(len(links), 1), links[part]) * max(len(listed), 1) + inside) % max(len(listed), 1)
-    return {
-        "ids": ids, "parts": np.bincount(row, minlength=len(texts)), "places": places,
-        "a": a, "b": b, "n_groups": groups, "groups": text, "n_links": links, "link": link,
-        "pairs": listed, "held_by": np.bincount(inside, minlength=len(listed)),
+    pairs, ends = arrays.bytes_of(table["pairs"].combine_chunks())
+    links = np.diff(ends) // 8
+    pairs = np.ascontiguousarray(pairs).view(np.int64)
+    listed = _distinct(pairs)
+    link = np.searchsorted(listed, pairs)
+    n, m = max(len(links), 1), max(len(listed), 1)
+    held = _distinct(row * n + places)  # each part of a text once
+    part = held % n
+    inside = _distinct(np.repeat(held // n, links[part]) * m + link[_spread(ends[part] // 8, links[part])]) % m
+    groups, ends = arrays.bytes_of(table["groups"].combine_chunks())
+    return numbers | {
+        "parts": np.bincount(row, minlength=len(texts)), "places": places, "n_links": links, "link": link,
+        "group_ends": ends, "groups": groups, "ids": ids, "pairs": listed, "held_by": np.bincount(inside, minlength=len(listed)),
     }
 
 
@@ -137,10 +180,10 @@ def _aligned(left: pa.Table, right: pa.Table, schema: pa.Schema) -> pa.Table:
     count, best = np.zeros(right.num_rows, np.int64), np.zeros(right.num_rows, np.int64)
     count[right["at"].to_numpy()], best[right["at"].to_numpy()] = right["count"].to_numpy(), right["best"].to_numpy()
     for k in range(left.num_rows):
-        block = {name: left[name][k].values for name in left.column_names if name != "block"}
-        places, parts, link, links = (block[c].to_numpy() for c in ("places", "parts", "link", "n_links"))
-        ends = np.concatenate([[0], np.cumsum(parts, dtype=np.int64)])
-        bounds = np.concatenate([[0], np.cumsum(links, dtype=np.int64)])
+        block = {c: np.frombuffer(left[c][k].as_buffer(), np.int32) for c in NUMBERS}
+        places, link = block["places"], block["link"]
+        ends = np.concatenate([[0], np.cumsum(block["parts"], dtype=np.int64)])
+        bounds = np.concatenate([[0], np.cumsum(block["n_links"], dtype=np.int64)])
 
         def total(of_part: np.ndarray) -> np.ndarray:
             return np.diff(np.concatenate([[0], np.cumsum(of_part[places], dtype=np.int64)])[ends])
@@ -148,9 +191,11 @@ def _aligned(left: pa.Table, right: pa.Table, schema: pa.Schema) -> pa.Table:
         def linked(values: np.ndarray) -> np.ndarray:
             return np.diff(np.concatenate([[0], np.cumsum(values[link], dtype=np.int64)])[bounds])
 
-        numbers = [total(block[c].to_numpy()) for c in ("a", "b", "n_groups", "n_links")] + [total(linked(best)), total(linked(count))]
-        texts = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), block["groups"].take(pa.array(places)))
-        rows.append(pa.Table.from_arrays([block["ids"], *map(pa.array, numbers), pc.binary_join(texts, ";")], schema=schema))
+        numbers = [total(block[c]) for c in ("a", "b", "n_groups", "n_links")] + [total(linked(best)), total(linked(count))]
+        groups = arrays.strings(np.frombuffer(left["groups"][k].as_buffer(), np.uint8), block["group_ends"])
+        data, marks = arrays.bytes_of(groups.take(pa.array(places)))
+        texts = pc.utf8_rtrim(arrays.strings(data, marks[ends]).cast(pa.large_string()), ";").cast(pa.string())
+        rows.append(pa.Table.from_arrays([left["ids"][k].values, *map(pa.array, numbers), texts], schema=schema))
     return pa.concat_tables(rows) if rows else schema.empty_table()
 
 
@@ -169,32 +214,23 @@ def align(df: DataFrame, tokenizer_json: str, piece_model: bytes, id_col: str =
     by byte, has zeros and no groups, and adds to no count. Repeated rows and
     ids count as they come; other columns are not read.
     """
-    from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
-
     spark = df.sparkSession
     docs = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = docs.schema["id"].dataType
-    shared = spark.sparkContext.broadcast((tokenizer_json, bpe.pieces(tokenizer_json), piece_model))
-    numbers = ["parts", "places", "a", "b", "n_groups", "n_links", "link", "held_by"]
-    schema = pa.schema([
-        ("block", pa.string()), ("ids", pa.list_(to_arrow_type(id_type))), ("groups", pa.list_(pa.string())), ("pairs", pa.list_(pa.int64())),
-        *((n, pa.list_(pa.int32())) for n in numbers),
-    ])
+    shared = spark.sparkContext.broadcast((tokenizer_json, piece_model))
+    kinds = f"block string, ids array<{id_type.simpleString()}>, pairs array<bigint>, held_by array<int>, groups binary, " + ", ".join(f"{c} binary" for c in NUMBERS)
+    schema = to_arrow_schema(StructType.fromDDL(kinds))
 
     def run(batches):
-        aligner = _Aligner(*shared.value)
+        aligner = _aligner(*shared.value)
         for batch in batches:
             for row, stop in arrays.slices(batch.column(1), BLOCK_BYTES):
                 found = _block(batch.column(0).slice(row, stop - row), batch.column(1).slice(row, stop - row), aligner)
-                found["block"] = uuid.uuid4().hex
-                columns = [
-                    pa.array([found[f.name]]) if f.name == "block"
-                    else pa.ListArray.from_arrays(pa.array([0, len(found[f.name])], pa.int32()), pa.array(found[f.name]).cast(f.type.value_type))
-                    for f in schema
-                ]
-                yield pa.RecordBatch.from_arrays(columns, schema=schema)
-
-    kinds = f"block string, ids array<{id_type.simpleString()}>, groups array<string>, pairs array<bigint>, " + ", ".join(f"{n} array<int>" for n in numbers)
+                found |= {c: [found[c].astype(np.int32).tobytes()] for c in NUMBERS} | {"block": [uuid.uuid4().hex], "groups": [found["groups"].tobytes()]}
+                for c in ("ids", "pairs", "held_by"):
+                    found[c] = pa.ListArray.from_arrays(pa.array([0, len(found[c])], pa.int32()), pa.array(found[c]).cast(schema.field(c).type.value_type))
+                yield pa.RecordBatch.from_pydict({name: found[name] for name in schema.names}, schema)
+
     folder = new_run_folder(spark, "alignment")
     docs.mapInArrow(run, kinds).write.parquet(folder)
     blocks, listed = (spark.read.schema(kinds).parquet(folder) for _ in range(2))
@@ -206,7 +242,7 @@ def align(df: DataFrame, tokenizer_json: str, piece_model: bytes, id_col: str =
     answers = asked.select("block", "at", "pairs").join(counts, "pairs").select("block", "at", "count", "best")
 
     out = f"id {id_type.simpleString()}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
-    out_schema = to_arrow_schema(spark.createDataFrame([], out).schema)
+    out_schema = to_arrow_schema(StructType.fromDDL(out))
     found = blocks.drop("pairs", "held_by").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(lambda left, right: _aligned(left, right, out_schema), out)
     return found.withColumnRenamed("id", id_col)
 

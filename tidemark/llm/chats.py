@@ -225,10 +225,11 @@ class PrefixTree:
         stream that hold the turns before it."""
         return self.texts.select(F.inline(self._segments()))
 
-    def conversations(self) -> DataFrame:
+    def conversations(self, *columns: Column) -> DataFrame:
         """Every conversation read back from the stream: its id and ``turns``,
         each with ``role``, ``text``, ``learned`` (the text of its tokens to
-        learn) and ``chars``, the length of the formatted turn."""
+        learn) and ``chars``, the length of the formatted turn. If ``columns``
+        are given, they replace ``turns``; equal conversations share them."""
         shared = self.layout.select("conv", F.explode(F.arrays_zip(F.slice("starts", F.lit(1), F.col("shared")).alias("start"), "lenders")).alias("s"))
         shared = shared.select("conv", F.col("s.start").alias("start"), F.col("s.lenders").alias("lender"))
         lent = self.texts.join(shared.select(F.col("lender").alias("conv")).distinct(), "conv", "left_semi").select(F.explode(self._segments()).alias("segment"))
@@ -236,9 +237,9 @@ class PrefixTree:
         lent = lent.groupBy("conv").agg(F.sort_array(F.collect_list("segment")).alias("lent"))
         whole = self.texts.join(lent, "conv", "left")
         ids = F.transform(F.concat(F.coalesce("lent", F.array().cast(f"array<{SEGMENT}>")), self._segments()), lambda s: F.struct(s["ids"].alias("ids"), s["loss_from"].alias("loss_from"), s["loss_to"].alias("loss_to")))
-        read = whole.select("conv", self._read()(ids).alias("turns"))
+        read = whole.select("conv", self._read()(ids).alias("turns")).select(F.col("conv").alias("owner"), *(columns or ["turns"]))
         copies = self.members.join(self.layout.select("path", F.col("conv").alias("owner")), "path").select("conv", "owner")
-        return copies.join(read.withColumnRenamed("conv", "owner"), "owner").select(F.col("conv.id").alias(self.conv_col), "turns")
+        return copies.join(read, "owner").select(F.col("conv.id").alias(self.conv_col), *read.columns[1:])
 
     def _read(self):
         ranks, kind = self.ranks, _arrow(f"t {TURN}").field(0).type
@@ -278,11 +279,10 @@ def digests(df: DataFrame) -> DataFrame:
     """Merge the conversations ``df`` and read them back: for each its number
     of turns, hashes of all its turns and of what is to be learned, and its
     formatted length."""
-    found = PrefixTree(df, default_ranks()).conversations()
     learned = F.array_join("turns.learned", "")
     spoken = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    return found.select(
-        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(spoken, 256).alias("turns_sha256"),
+    return PrefixTree(df, default_ranks()).conversations(
+        F.size("turns").cast("long").alias("n_turns"), F.sha2(spoken, 256).alias("turns_sha256"),
         F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
         F.aggregate("turns.chars", F.lit(0).cast("long"), lambda a, n: a + n).alias("formatted_chars"),
     )
