@@ -35,11 +35,11 @@ from tidemark.session import new_run_folder
 from tidemark.tables import table_path
 
 #: Bytes of text in a block; a longer text is a block of its own.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 #: Distinct parts of text that go to the tokenizers at once.
-PARTS_AT_ONCE = 20_000
+PARTS_AT_ONCE = 5_000
 #: Parts that a Python process remembers before it starts afresh.
-REMEMBERED_PARTS = 600_000
+REMEMBERED_PARTS = 300_000
 #: What a block keeps of its texts and their distinct parts, as 32-bit numbers.
 NUMBERS = ("parts", "places", "a", "b", "n_groups", "n_links", "link", "group_ends")
 
