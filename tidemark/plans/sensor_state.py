@@ -215,16 +215,19 @@ SELECT seq, 'alert' AS output, id, ts, vc FROM sensor_readings WHERE vc > 5
 """
 
 
+def routes(readings: DataFrame) -> DataFrame:
+    """Replace the setting ``value`` that applies to each reading by the
+    ``route`` it stands for."""
+    value = F.col("value")
+    route = F.when(value == "1", F.lit("logic_1")).when(value == "2", F.lit("logic_2")).otherwise(F.lit("default"))
+    return readings.withColumn("route", route).drop("value")
+
+
 def routed_by_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each reading by the control setting in force at its event time."""
     ctl = load(spark, data_dir, "control_values")
     r = J.control_asof(readings(spark, data_dir), ctl, "ts", "set_at", "change_id", "value", "setting")
-    route = (
-        F.when(F.col("setting") == "1", F.lit("logic_1"))
-        .when(F.col("setting") == "2", F.lit("logic_2"))
-        .otherwise(F.lit("default"))
-    )
-    return r.select("seq", "id", "ts", route.alias("route"))
+    return routes(r.select("seq", "id", "ts", F.col("setting").alias("value")))
 
 
 ROUTED_BY_CONTROL_SQL = """
