@@ -99,7 +99,7 @@ class _Timers(StatefulProcessor):
         self.pending = handle.getListState("pending", "fire_at long")
 
     def _fire(self, key, due: np.ndarray) -> pd.DataFrame:
-        return pd.DataFrame({"id": [key[0]] * len(due), "fire_at": pd.to_datetime(due, unit="us")})
+        return pd.DataFrame({"id": pd.Series([key[0]] * len(due), dtype=object), "fire_at": pd.to_datetime(due, unit="us")})
 
     def handleInputRows(self, key, rows, timerValues):
         deadlines = np.concatenate([pdf["fire_at"].to_numpy() for pdf in rows])
@@ -107,7 +107,8 @@ class _Timers(StatefulProcessor):
         for at in deadlines[~passed].tolist():
             self.pending.appendValue((at,))
             self.handle.registerTimer(-(-at // 1000))
-        yield self._fire(key, deadlines[passed])
+        if passed.any():
+            yield self._fire(key, deadlines[passed])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
         deadlines = np.array([at for (at,) in self.pending.get()] if self.pending.exists() else [], np.int64)
@@ -116,7 +117,8 @@ class _Timers(StatefulProcessor):
             self.pending.clear()
         else:
             self.pending.put([(at,) for at in deadlines[~passed].tolist()])
-        yield self._fire(key, deadlines[passed])
+        if passed.any():
+            yield self._fire(key, deadlines[passed])
 
     def close(self):
         pass

@@ -9,6 +9,7 @@ result.
 
 from __future__ import annotations
 
+import time
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,10 +52,26 @@ def start_peaks(readings: DataFrame, target: str, checkpoint: str, available_now
     return start(keyed.peaks(readings), batch_folder_sink(target), checkpoint, available_now)
 
 
-def start_arrival_timers(readings: DataFrame, target: str, checkpoint: str, available_now: bool = False, every: str = "1 second") -> StreamingQuery:
+def start_arrival_timers(readings: DataFrame, target: str, checkpoint: str, every: str = "1 second") -> StreamingQuery:
     """Timers 5 s after each reading (see
-    :func:`tidemark.streaming.keyed.arrival_timers`)."""
-    return start(keyed.arrival_timers(readings), batch_folder_sink(target), checkpoint, available_now, every)
+    :func:`tidemark.streaming.keyed.arrival_timers`), into a Parquet sink. The
+    clock is looked at ``every`` so often, and the job runs until it is stopped."""
+    w = keyed.arrival_timers(readings).writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
+    with _rocksdb(readings.sparkSession):
+        return w.trigger(processingTime=every).start()
+
+
+def finish_timers(query: StreamingQuery) -> None:
+    """Wait until a job with timers has read all that has arrived and no timer is
+    pending, then stop it."""
+    while query.isActive:
+        p = query.lastProgress
+        if p and not p["numInputRows"] and not sum(o["numRowsTotal"] for o in p["stateOperators"] if o["operatorName"].startswith("transformWithState")):
+            break
+        time.sleep(0.2)
+    if query.exception():
+        raise query.exception()
+    query.stop()
 
 
 # A table kept by changes ------------------------------------------------------
