@@ -329,3 +329,16 @@ def test_classifiers_on_held_out_labels(spark, odd, documents, labels, classifie
 ])
 def test_empty_tables_give_empty_results(odd, apply):
     assert apply(odd.limit(0)).collect() == []
+
+
+def test_a_story_with_several_addresses_stays(spark):
+    # made up: a small site where three pages carry one story under other titles
+    def page(n, story):
+        menu = "<div class=x><div>Home and more</div></div>"
+        comments = "<ol class=commentlist><li><div class=comment-body>First!</div></li></ol>"
+        return (n, f"http://a.example/{n}", f"<body>{menu}<div><h1>Title {n}</h1><div><div><p>{story}</p><p>And so on.</p></div></div></div>{comments}</body>")
+
+    rows = [page(n, f"Story number {n} is told here at some length." if n > 2 else "The same long story is told on three pages.") for n in range(20)]
+    found = {r.page_id: r.text for r in html.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[1] == "Title 1\n\nThe same long story is told on three pages.\n\nAnd so on." and found[9].startswith("Title 9\n\nStory number 9")
+    assert not any("Home" in t or "First" in t for t in found.values())

@@ -27,7 +27,9 @@ from pyspark.sql import functions as F
 from tidemark.session import materialize
 from tidemark.tables import table_path
 
-SHARE, LEAST_PAGES = 0.1, 3
+#: A subtree on this part of its host's pages, and on so many at least, is the
+#: site's template. Below COMMON it may also be a story with several addresses.
+SHARE, LEAST_PAGES, COMMON = 0.1, 3, 0.5
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)([^>]*)>|<[!?][^>]*>",
@@ -48,7 +50,7 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ROOTS = frozenset("html body main article".split())
 _ENDS_BEFORE = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th"}
 _ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar form".split())
-_COMMENTS = re.compile(r"comments?(?:-(?:area|list|section|wrapper))?|disqus(?:_thread)?|respond", re.I)
+_COMMENTS = re.compile(r"comments?(?:[-_]?(?:area|body|content|form|list|section|text|thread|wrapper))?|comment[-_]\d+|disqus(?:_thread)?|respond", re.I)
 _CLASSES = re.compile(
     r"ads?|advert\w*|sponsor\w*|promo\w*|ad[-_](?:banner|box|container|slot|unit|wrapper)|banner|cookies?|consent|cookie[-_](?:banner|bar|consent|notice)|"
     r"notice|sidebar|menu|nav|navbar|navigation|breadcrumbs?|share|sharing|(?:share|social)[-_](?:bar|buttons|icons|links)|social|related|"
@@ -223,12 +225,25 @@ class Page:
         size = sizes(skipped)
         return skipped, max((rank for (_, _, rank), gone, n in zip(self.parts, skipped, size) if not gone and 2 * n > size[0]), default=0)
 
-    def text(self, template: frozenset[int] | set[int] = frozenset()) -> str:
-        """The article's blocks outside of subtrees whose hash is given."""
+    def _own_text(self) -> list[int]:
+        """How much of the page's text outside links each subtree holds, apart
+        from what names mark as no part of the article; all of it comes last."""
+        size, (skipped, _) = [0] * (len(self.subtrees) + 1), self._skipped(self.blocks)
+        for pieces, subtree, *_ in self.blocks:
+            size[subtree] += sum(len(text.strip()) for text, part, linked in pieces if not linked and not skipped[part])
+        for n in range(len(self.subtrees) - 1, -1, -1):
+            size[self.subtrees[n][2]] += size[n]
+        return size
+
+    def text(self, template: frozenset[int] | set[int] = frozenset(), shared: frozenset[int] | set[int] = frozenset()) -> str:
+        """The article's blocks outside of subtrees whose hash is given. One in
+        ``shared`` stays, with all in it, if it holds most of the page's text."""
         gone: list[bool] = []
-        if template:
-            for (_, _, parent), found in zip(self.subtrees, self.hashes()):
-                gone.append(found in template or parent >= 0 and gone[parent])
+        if template or shared:
+            size, held = self._own_text() if shared else [], []
+            for n, ((_, _, parent), found) in enumerate(zip(self.subtrees, self.hashes())):
+                held.append(parent >= 0 and held[parent] or found in shared and 2 * size[n] > size[-1])
+                gone.append(parent >= 0 and gone[parent] or found in template or found in shared and not held[n])
         left = [block for block in self.blocks if not (gone and block[1] >= 0 and gone[block[1]])]
         skipped, least = self._skipped(left)
         blocks = []
@@ -243,7 +258,8 @@ class Page:
 
 def template_subtrees(pages: DataFrame, share: float = SHARE) -> DataFrame:
     """For each page (``key``) the hashes of its subtrees that recur on a
-    ``share`` of the pages of its ``host``. ``pages`` has ``key``, ``host`` and
+    ``share`` of the pages of its ``host``: those on at least COMMON of them in
+    ``template``, the others in ``shared``. ``pages`` has ``key``, ``host`` and
     ``html``. A null subtree stands for the page itself, so that one grouping
     counts both."""
 
@@ -267,7 +283,9 @@ def template_subtrees(pages: DataFrame, share: float = SHARE) -> DataFrame:
     spread = found.select("host", "subtree", "content").distinct().groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("times"))
     hosts = spread.where("subtree is null").select("host", F.col("times").alias("pages"))
     spread = spread.where(F.col("subtree").isNotNull() & (F.col("times") >= LEAST_PAGES)).join(hosts, "host").where(F.col("times") >= share * F.col("pages"))
-    return found.join(spread, ["host", "subtree"], "left_semi").groupBy("key").agg(F.collect_set("subtree").alias("template"))
+    spread = spread.select("host", "subtree", (F.col("times") >= COMMON * F.col("pages")).alias("common"))
+    return found.join(spread, ["host", "subtree"]).groupBy("key").agg(
+        F.collect_set(F.when(F.col("common"), F.col("subtree"))).alias("template"), F.collect_set(F.when(~F.col("common"), F.col("subtree"))).alias("shared"))
 
 
 def extract(df: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", share: float = SHARE) -> DataFrame:
@@ -281,12 +299,12 @@ def extract(df: DataFrame, id_col: str = "page_id", url_col: str = "url", html_c
     key = F.xxhash64(url_col, html_col)
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     pages = df.select(F.col(id_col), F.col(url_col), F.col(html_col).alias("html"), key.alias("key"), host.alias("host"))
-    joined = pages.join(template_subtrees(pages, share), "key", "left").select(id_col, url_col, "html", "template")
+    joined = pages.join(template_subtrees(pages, share), "key", "left").select(id_col, url_col, "html", "template", "shared")
 
     def read(batches):
         for batch in batches:
-            html, template = batch.column(2).to_pylist(), batch.column(3).to_pylist()
-            texts = [Page(h or "").text(frozenset(t or ())) for h, t in zip(html, template)]
+            rows = zip(*(batch.column(k).to_pylist() for k in (2, 3, 4)))
+            texts = [Page(h or "").text(frozenset(t or ()), frozenset(s or ())) for h, t, s in rows]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], [id_col, url_col, "text"])
 
     kinds = {f.name: f.dataType.simpleString() for f in pages.schema.fields}
