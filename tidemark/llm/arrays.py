@@ -79,11 +79,17 @@ def hashes(values: pa.Array) -> np.ndarray:
     if not len(values):
         return np.zeros(0, np.uint64)
     data, ends = bytes_of(values)
-    raw = data.astype(np.uint64) + np.uint64(1)
-    place = np.arange(len(raw)) - np.repeat(ends[:-1], np.diff(ends))
-    raw *= _MULTIPLIERS[place & 63] + (place >> 6).astype(np.uint64) * np.uint64(2)
-    total = np.concatenate([[np.uint64(0)], np.cumsum(raw, dtype=np.uint64)])
-    return scramble(total[ends[1:]] - total[ends[:-1]])
+    out, row = np.empty(len(values), np.uint64), 0
+    while row < len(values):  # about a megabyte at a time
+        stop = max(row + 1, int(np.searchsorted(ends, ends[row] + (1 << 20), "right")) - 1)
+        bounds = ends[row : stop + 1] - ends[row]
+        raw = data[ends[row] : ends[stop]].astype(np.uint64) + np.uint64(1)
+        place = np.arange(len(raw)) - np.repeat(bounds[:-1], np.diff(bounds))
+        raw *= _MULTIPLIERS[place & 63] + (place >> 6).astype(np.uint64) * np.uint64(2)
+        total = np.concatenate([[np.uint64(0)], np.cumsum(raw, dtype=np.uint64)])
+        out[row:stop] = total[bounds[1:]] - total[bounds[:-1]]
+        row = stop
+    return scramble(out)
 
 
 def scramble(x: np.ndarray) -> np.ndarray:

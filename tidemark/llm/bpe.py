@@ -39,7 +39,7 @@ from tidemark.llm import arrays
 from tidemark.tables import table_path
 
 #: Bytes of text in a block; a longer text is a block of its own.
-BLOCK_BYTES = 10 << 20
+BLOCK_BYTES = 7 << 20
 #: Distinct words whose ids one task remembers before it starts afresh.
 REMEMBERED_WORDS = 1_500_000
 
@@ -62,13 +62,17 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _pack(*parts: np.ndarray) -> bytes:
     """Number arrays as one compressed string; bytes of equal weight lie
     together, which compresses small numbers well."""
-    out = [np.array([len(parts), *(x for p in parts for x in (p.itemsize, len(p)))], np.int64).tobytes()]
-    out += [np.ascontiguousarray(p).view(np.uint8).reshape(-1, p.itemsize).T.tobytes() for p in parts]
-    return zstandard.ZstdCompressor(level=1).compress(b"".join(out))
+    head = np.array([len(parts), *(x for p in parts for x in (p.itemsize, len(p)))], np.int64)
+    packer = zstandard.ZstdCompressor(level=1).compressobj()
+    found = [packer.compress(head)]
+    for p in parts:
+        planes = np.ascontiguousarray(p).view(np.uint8).reshape(-1, p.itemsize)
+        found += [packer.compress(np.ascontiguousarray(planes[:, k])) for k in range(p.itemsize)]
+    return b"".join([*found, packer.flush()])
 
 
 def _unpack(blob: bytes) -> list[np.ndarray]:
-    raw = np.frombuffer(zstandard.ZstdDecompressor().decompress(blob), np.uint8)
+    raw = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(blob), np.uint8)
     n = int(raw[:8].view(np.int64)[0])
     head, at, out = raw[8 : 8 + 16 * n].view(np.int64), 8 + 16 * n, []
     for size, count in head.reshape(-1, 2).tolist():
@@ -89,6 +93,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Ar
             if held >= BLOCK_BYTES:
                 yield pa.concat_arrays(ids), pa.concat_arrays(texts)
                 ids, texts, held = [], [], 0
+                pa.default_memory_pool().release_unused()
     if ids:
         yield pa.concat_arrays(ids), pa.concat_arrays(texts)
 
@@ -99,7 +104,8 @@ def _listed(texts: pa.Array, buckets: int):
     import xxhash
 
     data, offsets = arrays.buffer(texts)
-    name = xxhash.xxh3_128_hexdigest(data.tobytes() + offsets.tobytes())
+    name = xxhash.xxh3_128(data)
+    name.update(np.ascontiguousarray(offsets))
     starts = word_starts(data, offsets)
     coded = arrays.strings(data, np.append(starts, len(data))).dictionary_encode()
     bucket = arrays.hashes(coded.dictionary) % np.uint64(buckets)
@@ -108,7 +114,7 @@ def _listed(texts: pa.Array, buckets: int):
     place[order] = np.arange(len(order), dtype=np.uint32)
     bounds = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
     positions = place[coded.indices.to_numpy()] if len(starts) else np.zeros(0, np.uint32)
-    return name, coded.dictionary.take(pa.array(order)), bounds, positions, np.diff(np.searchsorted(starts, offsets))
+    return name.hexdigest(), coded.dictionary.take(pa.array(order)), bounds, positions, np.diff(np.searchsorted(starts, offsets))
 
 
 def _joined(ids: np.ndarray, ends: np.ndarray, vocabulary: pa.Array) -> pa.Array:

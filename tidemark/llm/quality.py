@@ -53,7 +53,7 @@ def _differences(texts: pa.Array, dictionaries: tuple[bytes, bytes]) -> np.ndarr
         packers.append(zstandard.ZstdCompressor(level=LEVEL, dict_data=known, write_content_size=False))
     bad, good = packers
     out = np.zeros(len(texts))
-    for i, text in enumerate(texts.cast(pa.large_string()).cast(pa.large_binary())):
+    for i, text in enumerate(texts.cast(pa.large_binary())):
         raw = text.as_py() or b""
         total = sum(len(bad.compress(p)) - len(good.compress(p)) for p in _pieces(raw))
         out[i] = total / (len(raw) + 64)
@@ -92,19 +92,12 @@ def score(df: DataFrame, model, text_col: str = "text", out_col: str = "score")
     texts are scored like a text that tells nothing. A column named like
     ``out_col`` is replaced."""
     dictionaries, slope, intercept = model
-    df = df.drop(out_col)
-    at = df.columns.index(text_col)
 
-    def run(batches):
-        for batch in batches:
-            for row, stop in arrays.slices(batch.column(at), 64 << 20):
-                part = batch.slice(row, stop - row)
-                found = labelled.probability(_differences(part.column(at), dictionaries), slope, intercept)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found)], [*part.schema.names, out_col])
-
-    from pyspark.sql.types import DoubleType, StructType
+    @F.arrow_udf("double")
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.array(labelled.probability(_differences(texts, dictionaries), slope, intercept))
 
-    return df.mapInArrow(run, StructType([*df.schema.fields]).add(out_col, DoubleType()))
+    return df.drop(out_col).withColumn(out_col, run(F.col(text_col)))
 
 
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
