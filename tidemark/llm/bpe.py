@@ -41,7 +41,7 @@ from tidemark.tables import table_path
 #: Bytes of text in a block; a longer text is a block of its own.
 BLOCK_BYTES = 7 << 20
 #: Distinct words whose ids one task remembers before it starts afresh.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 400_000
 
 
 def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
