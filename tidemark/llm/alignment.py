@@ -180,7 +180,8 @@ def _aligned(left: pa.Table, right: pa.Table, schema: pa.Schema) -> pa.Table:
     count, best = np.zeros(right.num_rows, np.int64), np.zeros(right.num_rows, np.int64)
     count[right["at"].to_numpy()], best[right["at"].to_numpy()] = right["count"].to_numpy(), right["best"].to_numpy()
     for k in range(left.num_rows):
-        block = {c: np.frombuffer(left[c][k].as_buffer(), np.int32) for c in NUMBERS}
+        *found, text = bpe.unpack(left["packed"][k].as_py())
+        block = {c: values.astype(np.int64) for c, values in zip(NUMBERS, found)}
         places, link = block["places"], block["link"]
         ends = np.concatenate([[0], np.cumsum(block["parts"], dtype=np.int64)])
         bounds = np.concatenate([[0], np.cumsum(block["n_links"], dtype=np.int64)])
@@ -192,7 +193,7 @@ def _aligned(left: pa.Table, right: pa.Table, schema: pa.Schema) -> pa.Table:
             return np.diff(np.concatenate([[0], np.cumsum(values[link], dtype=np.int64)])[bounds])
 
         numbers = [total(block[c]) for c in ("a", "b", "n_groups", "n_links")] + [total(linked(best)), total(linked(count))]
-        groups = arrays.strings(np.frombuffer(left["groups"][k].as_buffer(), np.uint8), block["group_ends"])
+        groups = arrays.strings(text, block["group_ends"])
         data, marks = arrays.bytes_of(groups.take(pa.array(places)))
         texts = pc.utf8_rtrim(arrays.strings(data, marks[ends]).cast(pa.large_string()), ";").cast(pa.string())
         rows.append(pa.Table.from_arrays([left["ids"][k].values, *map(pa.array, numbers), texts], schema=schema))
@@ -218,7 +219,7 @@ def align(df: DataFrame, tokenizer_json: str, piece_model: bytes, id_col: str =
     docs = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = docs.schema["id"].dataType
     shared = spark.sparkContext.broadcast((tokenizer_json, piece_model))
-    kinds = f"block string, ids array<{id_type.simpleString()}>, pairs array<bigint>, held_by array<int>, groups binary, " + ", ".join(f"{c} binary" for c in NUMBERS)
+    kinds = f"block string, ids array<{id_type.simpleString()}>, pairs array<bigint>, held_by array<int>, packed binary"
     schema = to_arrow_schema(StructType.fromDDL(kinds))
 
     def run(batches):
@@ -226,7 +227,7 @@ def align(df: DataFrame, tokenizer_json: str, piece_model: bytes, id_col: str =
         for batch in batches:
             for row, stop in arrays.slices(batch.column(1), BLOCK_BYTES):
                 found = _block(batch.column(0).slice(row, stop - row), batch.column(1).slice(row, stop - row), aligner)
-                found |= {c: [found[c].astype(np.int32).tobytes()] for c in NUMBERS} | {"block": [uuid.uuid4().hex], "groups": [found["groups"].tobytes()]}
+                found |= {"block": [uuid.uuid4().hex], "packed": [bpe.pack(*(found[c].astype(np.int32) for c in NUMBERS), found["groups"])]}
                 for c in ("ids", "pairs", "held_by"):
                     found[c] = pa.ListArray.from_arrays(pa.array([0, len(found[c])], pa.int32()), pa.array(found[c]).cast(schema.field(c).type.value_type))
                 yield pa.RecordBatch.from_pydict({name: found[name] for name in schema.names}, schema)

@@ -59,7 +59,7 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins[:-1])
 
 
-def _pack(*parts: np.ndarray) -> bytes:
+def pack(*parts: np.ndarray) -> bytes:
     """Number arrays as one compressed string; bytes of equal weight lie
     together, which compresses small numbers well."""
     head = np.array([len(parts), *(x for p in parts for x in (p.itemsize, len(p)))], np.int64)
@@ -71,7 +71,8 @@ def _pack(*parts: np.ndarray) -> bytes:
     return b"".join([*found, packer.flush()])
 
 
-def _unpack(blob: bytes) -> list[np.ndarray]:
+def unpack(blob: bytes) -> list[np.ndarray]:
+    """The arrays again, as unsigned numbers of the same width."""
     raw = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(blob), np.uint8)
     n = int(raw[:8].view(np.int64)[0])
     head, at, out = raw[8 : 8 + 16 * n].view(np.int64), 8 + 16 * n, []
@@ -155,7 +156,7 @@ def round_trip(df: DataFrame, tokenizer_json: str | None = None, id_col: str = "
             for b in np.flatnonzero(np.diff(bounds)).tolist():
                 part = words.slice(bounds[b], bounds[b + 1] - bounds[b])
                 data, ends = arrays.bytes_of(part)
-                rows.append((name, b, _pack(np.diff(ends).astype(np.uint32), data)))
+                rows.append((name, b, pack(np.diff(ends).astype(np.uint32), data)))
             yield pa.RecordBatch.from_pydict(dict(zip(("block", "bucket", "words"), map(list, zip(*rows)))), word_schema) if rows else pa.RecordBatch.from_pylist([], word_schema)
 
     def encode_words(batches):
@@ -167,7 +168,7 @@ def round_trip(df: DataFrame, tokenizer_json: str | None = None, id_col: str = "
         tokenizer.no_truncation()
         for batch in batches:
             for name, bucket, blob in zip(*(c.to_pylist() for c in batch.columns)):
-                sizes, data = _unpack(blob)
+                sizes, data = unpack(blob)
                 words = arrays.strings(data, np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])).to_pylist()
                 if len(known) > REMEMBERED_WORDS:
                     known.clear()
@@ -177,7 +178,7 @@ def round_trip(df: DataFrame, tokenizer_json: str | None = None, id_col: str = "
                     for w, e in zip(part, tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
                         known[w] = np.array(e.ids, np.uint32).tobytes()
                 ids = [known[w] for w in words]
-                out = _pack(np.fromiter(map(len, ids), np.uint32, len(ids)) // 4, np.frombuffer(b"".join(ids), np.uint32))
+                out = pack(np.fromiter(map(len, ids), np.uint32, len(ids)) // 4, np.frombuffer(b"".join(ids), np.uint32))
                 yield pa.RecordBatch.from_pydict({"block": [name], "bucket": [bucket], "word_ids": [out]}, id_schema)
 
     def place_words(batches):
@@ -187,12 +188,12 @@ def round_trip(df: DataFrame, tokenizer_json: str | None = None, id_col: str = "
             with pa.ipc.new_stream(sink, pa.schema([("key", keys.type)])) as out:
                 out.write_batch(pa.RecordBatch.from_arrays([keys], ["key"]))
             yield pa.RecordBatch.from_pydict(
-                {"block": [name], "keys": [sink.getvalue().to_pybytes()], "places": [_pack(counts.astype(np.uint32), positions)]}, place_schema
+                {"block": [name], "keys": [sink.getvalue().to_pybytes()], "places": [pack(counts.astype(np.uint32), positions)]}, place_schema
             )
 
     def put_back(left: pa.Table, right: pa.Table) -> pa.Table:
         parts = {b: blob for b, blob in zip(right["bucket"].to_pylist(), right["word_ids"].to_pylist())}
-        parts = [_unpack(parts[b]) for b in sorted(parts)]
+        parts = [unpack(parts[b]) for b in sorted(parts)]
         sizes = np.concatenate([np.zeros(1, np.int64), *(p[0] for p in parts)])
         values = np.concatenate([np.zeros(0, np.uint32), *(p[1] for p in parts)]).astype(np.int32)
         ends = np.cumsum(sizes)
@@ -201,7 +202,7 @@ def round_trip(df: DataFrame, tokenizer_json: str | None = None, id_col: str = "
         out = []
         for blob, placed in zip(left["keys"].to_pylist(), left["places"].to_pylist()):
             keys = pa.ipc.open_stream(blob).read_all()["key"].combine_chunks()
-            counts, positions = _unpack(placed)
+            counts, positions = unpack(placed)
             if len(positions) and int(positions.max()) >= len(table):
                 raise ValueError("the documents changed between two reads; checkpoint them before encoding")
             first = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
