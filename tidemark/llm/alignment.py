@@ -39,7 +39,7 @@ BLOCK_BYTES = 2 << 20
 #: Distinct parts of text that go to the tokenizers at once.
 PARTS_AT_ONCE = 5_000
 #: Parts that a Python process remembers before it starts afresh.
-REMEMBERED_PARTS = 300_000
+REMEMBERED_PARTS = 400_000
 #: What a block keeps of its texts and their distinct parts, as 32-bit numbers.
 NUMBERS = ("parts", "places", "a", "b", "n_groups", "n_links", "link", "group_ends")
 
@@ -231,6 +231,8 @@ def align(df: DataFrame, tokenizer_json: str, piece_model: bytes, id_col: str =
                 for c in ("ids", "pairs", "held_by"):
                     found[c] = pa.ListArray.from_arrays(pa.array([0, len(found[c])], pa.int32()), pa.array(found[c]).cast(schema.field(c).type.value_type))
                 yield pa.RecordBatch.from_pydict({name: found[name] for name in schema.names}, schema)
+                del found
+                pa.default_memory_pool().release_unused()
 
     folder = new_run_folder(spark, "alignment")
     docs.mapInArrow(run, kinds).write.parquet(folder)
