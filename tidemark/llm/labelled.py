@@ -32,19 +32,22 @@ def sample(docs: DataFrame, labels: DataFrame, label_col: str, rows: int) -> tup
     return docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("text", "label", "part"), counts
 
 
-def fit_logistic(x: np.ndarray, label: np.ndarray, counts: dict[int, int]) -> tuple[float, float]:
-    """Slope and intercept turning ``x`` into the probability of label 1, with
-    each class weighted as often as it occurs among all labelled rows. With
-    one class only, the slope is zero."""
+def fit_logistic(x: np.ndarray, label: np.ndarray, counts: dict[int, int]) -> tuple[np.ndarray, float]:
+    """Slopes and intercept turning ``x`` into the probability of label 1, with
+    each class weighted as often as it occurs among all labelled rows. ``x``
+    has one number or one row of numbers for each label. With one class only,
+    the slopes are zero."""
+    x = x[:, None] if x.ndim == 1 else x
     n0, n1 = counts.get(0, 0), counts.get(1, 0)
     if not len(x) or label.min() == label.max():
-        return 0.0, float(np.log((n1 + 1) / (n0 + 1)))
+        return np.zeros(x.shape[1]), float(np.log((n1 + 1) / (n0 + 1)))
     weight = np.where(label == 1, n1 / (label == 1).sum(), n0 / (label == 0).sum())
     weight /= weight.mean()
-    scale = x.std() or 1.0
-    z = np.stack([(x - x.mean()) / scale, np.ones(len(x))], 1)
-    beta = np.zeros(2)
-    ridge = np.diag([0.01, 1e-6])
+    scale = x.std(0)
+    scale[scale == 0] = 1.0
+    z = np.column_stack([(x - x.mean(0)) / scale, np.ones(len(x))])
+    beta = np.zeros(z.shape[1])
+    ridge = np.diag([0.01] * x.shape[1] + [1e-6])
     for _ in range(50):  # Newton steps, halved while they don't improve
         loss = lambda b: (weight * np.logaddexp(0, np.where(label == 1, -1, 1) * (z @ b))).sum() + b @ ridge @ b / 2
         p = 1 / (1 + np.exp(-np.clip(z @ beta, -35, 35)))
@@ -55,8 +58,9 @@ def fit_logistic(x: np.ndarray, label: np.ndarray, counts: dict[int, int]) -> tu
         beta = beta - step
         if np.abs(step).max() < 1e-9:
             break
-    return float(beta[0] / scale), float(beta[1] - beta[0] * x.mean() / scale)
+    slopes = beta[:-1] / scale
+    return slopes, float(beta[-1] - slopes @ x.mean(0))
 
 
-def probability(x: np.ndarray, slope: float, intercept: float) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(slope * x + intercept, -35, 35)))
+def probability(x: np.ndarray, slopes: np.ndarray, intercept: float) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip((x[:, None] if x.ndim == 1 else x) @ slopes + intercept, -35, 35)))

@@ -1,15 +1,15 @@
-"""Toxicity from two Kneser-Ney language models.
+"""Toxicity from Kneser-Ney language models of toxic and of ordinary text.
 
-One model learns from text labelled toxic, the other from ordinary text. Both
-predict each byte of a word from up to five bytes before it, which also
-catches word forms that were never labelled. Counts of long contexts belong
-to a class. The shortest ones, which rare expressions fall back to, are shared
-and come from all documents.
+Each class has two models. One predicts words from the words before them and
+finds phrases (see ``phrases``). The other predicts each byte of a word from up
+to five bytes before it, which also catches word forms that were never
+labelled. Counts of long contexts belong to a class. The shortest ones, which
+rare expressions fall back to, are shared and come from all documents.
 
-A text is scored by the words that the toxic model predicts clearly better:
-the sum of their log-likelihood ratios divided by the text's length in words,
-turned into a probability by a logistic curve fitted on labelled rows that the
-models have not seen.
+A text has two pieces of evidence, both divided by its length in words: the
+log-likelihood ratio of all its words as phrases, and that of the words whose
+spelling the toxic model predicts clearly better. A logistic curve, fitted on
+labelled rows that the models have not seen, turns them into a probability.
 
 A context of bytes is a number, its last byte lowest: shifting it right gives
 the context before a byte, and masking it gives the shorter one to fall back
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import arrays, labelled
+from tidemark.llm import arrays, labelled, phrases
 from tidemark.tables import table_path
 
 #: Labelled rows of each class that the models are fitted on.
@@ -184,35 +184,49 @@ def _evidence(texts: pa.Array, tables) -> np.ndarray:
     return out
 
 
+def _both(texts: pa.Array, spelling, phrasing) -> np.ndarray:
+    return np.stack([_evidence(texts, spelling), phrases.evidence(texts, phrasing)], 1)
+
+
 def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", rows: int = SAMPLE_ROWS):
-    """Models of both classes with the slope and intercept of the score.
+    """Models of both classes with the slopes and intercept of the score.
 
     The curve is fitted on rows that models of the other rows score; the final
-    models then learn from all of them.
+    models then learn from all of them. Phrases are counted in equally many
+    rows of each class, since the same discount then means the same in both.
     """
-    chosen, counts = labelled.sample(docs, labels, label_col, rows)
+    chosen, sizes = labelled.sample(docs, labels, label_col, rows)
+    even, _ = labelled.sample(docs, labels, label_col, min(rows, sizes.get(0, 0), sizes.get(1, 0)))
+    counted = phrases.count_expressions(even.where("part = 0")), phrases.count_expressions(even)
+    vocabulary = phrases.last_words(*counted)
+    after = phrases.shared_counts(docs, vocabulary)
     shared, context = _shared_counts(docs), docs.sparkSession.sparkContext
-    part = context.broadcast(kneser_ney(*_class_counts(chosen.where("part = 0")), shared))
+
+    def models(rows, levels):
+        return context.broadcast((kneser_ney(*_class_counts(rows), shared), phrases.kneser_ney(levels, vocabulary, after)))
+
+    part = models(chosen.where("part = 0"), counted[0])
 
     def compare(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(_evidence(batch.column(0), part.value)), batch.column(1)], ["x", "label"])
+            found = _both(batch.column(0), *part.value)
+            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1]), batch.column(1)], ["spelling", "phrasing", "label"])
 
-    held = chosen.where("part = 1").select("text", "label").mapInArrow(compare, "x double, label int").toPandas()
-    held = held.sort_values(["x", "label"])
-    sent = context.broadcast(kneser_ney(*_class_counts(chosen), shared))
-    return sent, *labelled.fit_logistic(held["x"].to_numpy(), held["label"].to_numpy(), counts)
+    held = chosen.where("part = 1").select("text", "label").mapInArrow(compare, "spelling double, phrasing double, label int").toPandas()
+    held = held.sort_values(["spelling", "phrasing", "label"])
+    curve = labelled.fit_logistic(held[["spelling", "phrasing"]].to_numpy(), held["label"].to_numpy(), sizes)
+    return models(chosen, counted[1]), *curve
 
 
 def score(df: DataFrame, model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col`` and the probability ``score`` that the text is toxic, from 0
-    to 1, for each row. Null and empty texts have no toxic word."""
+    to 1, for each row. Null and empty texts have no evidence."""
     sent, slope, intercept = model
     docs = df.select(F.col(id_col), F.col(text_col).alias("_text"))
 
     def run(batches):
         for batch in batches:
-            found = labelled.probability(_evidence(batch.column(1), sent.value), slope, intercept)
+            found = labelled.probability(_both(batch.column(1), *sent.value), slope, intercept)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found)], [id_col, "score"])
 
     return docs.mapInArrow(run, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, score double")
