@@ -214,3 +214,12 @@ def test_window_firings_refire_for_accepted_late_rows(spark):
     df = spark.createDataFrame(rows, READING)
     got = sorted((r._start, r.firing, r.n, r.late_seq) for r in L.window_firings(df, ["id"], "ts", 5000, 2000, 2000).collect())
     assert got == [(0, 0, 1, None), (0, 1, 2, 3), (5000, 0, 2, None)]
+
+
+def test_first_later_row_takes_one_scan_and_no_join(spark):
+    rows = [("a", n, "AB"[n % 3 == 2]) for n in range(9)]
+    df = spark.createDataFrame(rows, "k string, seq long, kind string")
+    found = PT.first_after(df, ["k"], ["seq"], F.col("kind") == "A", F.col("kind") == "B")
+    assert sorted(r.seqs for r in found.collect()) == [[0, 2], [1, 2], [3, 5], [4, 5], [6, 8], [7, 8]]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("LogicalRDD") == 1

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import udfs
-from tidemark.plans import sensor_windows, shop
+from tidemark.plans import reports, sensor_windows, shop
 from tidemark.sinks import stores
-from tidemark.tables import load
+from tidemark.tables import SCHEMAS, load
 
 
 def test_a_repeated_load_changes_nothing(spark, sf0001, tmp_path):
@@ -91,3 +91,21 @@ def test_a_failed_task_leaves_no_rows(spark, tmp_path):
     assert not glob.glob(f"{folder}/.part-*") and not os.path.exists(f"{folder}/part-00001.jsonl")
     stores.write_with(levels, lambda: stores.FolderWriter(folder))
     assert sorted(r.vc for r in spark.read.json(folder).collect()) == list(range(8))
+
+
+def test_hours_beyond_timestamps_are_reported(spark, tmp_path):
+    # made up: one line whose time fits bigint but no timestamp
+    spark.createDataFrame([(1, "s", 7_200_000, 4, None)], SCHEMAS["sensor_readings"]).write.parquet(f"{tmp_path}/sensor_readings.parquet")
+    spark.createDataFrame([(1, "s,9000000000000000,5"), (2, "s,7201,6")], "seq long, line string").write.parquet(f"{tmp_path}/sensor_lines.parquet")
+    found = reports.hourly_sensor_report(spark, str(tmp_path)).selectExpr("unix_seconds(hour_start) AS hour", "n", "max_vc", "silence_ms")
+    assert {tuple(r) for r in found.collect()} == {(7200, 2, 6, 1000), (None, 1, 5, 0)}
+
+
+def test_a_load_reads_only_the_days_it_reaches(spark, tmp_path):
+    log = lambda seq, day: spark.createDataFrame([(seq, 1, 2, 3, "pv", day * 86_400)], SCHEMAS["behavior_log"])
+    table, quarantine = f"{tmp_path}/events", f"{tmp_path}/quarantine"
+    shop.load_clean_events(log(1, 20_000), table, quarantine)
+    for part in (tmp_path / "events" / "day=2024-10-04").glob("*.parquet"):
+        part.write_bytes(b"unreadable on purpose")
+    shop.load_clean_events(log(2, 20_001), table, quarantine)
+    assert spark.read.parquet(f"{table}/day=2024-10-05").count() == 1

@@ -103,14 +103,8 @@ def first_after(
 ) -> DataFrame:
     """A ``first`` row followed, not necessarily directly, by the first later
     ``then`` row. This is also "first, no ``then`` between, then any ``then``"."""
-    keys = list(keys)
-    o = S.plan(df, keys, order, rows_per_bucket)
-    d = df.withColumn("_tm_a", first).withColumn("_tm_b", then)
-    d = S.running(d, o, {"_tm_cb": ("count", F.when(F.col("_tm_b"), F.lit(1)))})
-    a = d.where("_tm_a").select(*keys, (F.col("_tm_cb") + 1).alias("_tm_cb"), F.col(id_col).alias("_tm_s1"))
-    b = d.where("_tm_b").select(*keys, "_tm_cb", F.col(id_col).alias("_tm_s2"))
-    m = S._join_back(a, b, keys + ["_tm_cb"], "inner")
-    return m.select(*keys, F.array("_tm_s1", "_tm_s2").cast("array<bigint>").alias("seqs"))
+    d = S.next_where(df.where(first | then), S.plan(df, keys, order, rows_per_bucket), "_tm_next", id_col, then)
+    return d.where(first & F.col("_tm_next").isNotNull()).select(*keys, F.array(id_col, "_tm_next").cast("array<bigint>").alias("seqs"))
 
 
 def pairs_within(

@@ -293,6 +293,32 @@ def running(
     ])
 
 
+def next_where(df: DataFrame, o: Ordering, name: str, value: str, cond: Column) -> DataFrame:
+    """Add the ``value`` of the key's first later row that meets ``cond``
+    (null if there is none).
+
+    The rows are scanned backwards once. Hot keys are scanned by bucket, and
+    a bucket without such a row looks at the first one of the buckets after it.
+    """
+    met = F.when(cond, F.col(value))
+
+    def scan(rows, part):
+        w = Window.partitionBy(*part).orderBy(*[F.desc(c) for c in o.order]).rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumn(name, F.last(met, ignorenulls=True).over(w))
+
+    cold, hot = split(df, o)
+    parts = [scan(cold, o.keys) if cold is not None else None]
+    if hot is not None:
+        part = [*o.keys, _BKT]
+        local = scan(with_bucket(hot, o), part)
+        firsts = local.groupBy(*part).agg(F.min_by(met, F.when(cond, F.struct(*o.order))).alias("_tm_first"))
+        later = Window.partitionBy(*o.keys).orderBy(F.desc(_BKT)).rowsBetween(Window.unboundedPreceding, -1)
+        after = firsts.select(*part, F.last("_tm_first", ignorenulls=True).over(later).alias("_tm_after"))
+        found = _join_back(local, after, part, broadcast=o.broadcast_prior)
+        parts.append(found.withColumn(name, F.coalesce(name, "_tm_after")).drop(_BKT, "_tm_after"))
+    return _union(parts)
+
+
 def number_rows(df: DataFrame, o: Ordering, name: str = "r") -> DataFrame:
     """Add the 1-based position of each row within its key in order ``o``."""
     if not o.bucketed:

@@ -22,6 +22,8 @@ CLICKS_A_DAY = 20
 CREDIT_MS = 24 * 3600 * 1000
 LATE_PAYMENT_S = 900
 HOUR_MS = 3_600_000
+#: Hours since the epoch whose start fits a timestamp's 64-bit microseconds.
+LAST_HOUR = (2**63 - 1) // 1000 // HOUR_MS
 GLITCHES = [9999, -1]
 
 
@@ -108,7 +110,8 @@ FROM o LEFT JOIN r ON r.order_id = o.order_id
 
 def hourly_sensor_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level, glitches and longest silence of each sensor and hour over the
-    typed and the text feed, each reading counted once."""
+    typed and the text feed, each reading counted once. Hours too far away for
+    a timestamp keep their rows, with a null ``hour_start``."""
     hour = F.floor(F.col("ts") / HOUR_MS).alias("hour")
     feeds = merged_readings(spark, data_dir).where("ts is not null").select("id", hour, "ts", "vc")
     ordering = S.plan(feeds, ["id", "hour"], ["ts"])
@@ -119,7 +122,7 @@ def hourly_sensor_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.count_if(glitch).alias("glitches"), F.min(level).alias("min_vc"), F.max(level).alias("max_vc"),
         F.avg(level).alias("avg_vc"), F.coalesce(F.max(F.col("ts") - F.col("before")), F.lit(0)).cast("long").alias("silence_ms"),
     )
-    start = F.timestamp_millis(F.col("hour") * HOUR_MS)
+    start = F.when(F.abs("hour") <= LAST_HOUR, F.timestamp_millis(F.try_multiply("hour", F.lit(HOUR_MS))))
     return report.select("id", start.alias("hour_start"), "n", "glitches", "min_vc", "max_vc", "avg_vc", "silence_ms")
 
 

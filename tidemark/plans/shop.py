@@ -43,9 +43,13 @@ def load_clean_events(log: DataFrame, table: str, quarantine: str) -> DataFrame:
     events = log.where(known).withColumn("behavior", cleaned).groupBy(*EVENT).agg(F.min("seq").alias("seq"))
     events = events.withColumn("day", utc_day("ts")).select("seq", *EVENT, "day")
 
+    # only the days that this load reaches are read again
+    days = log.where(known).agg(F.min(utc_day("ts")).alias("first"), F.max(utc_day("ts")).alias("last")).first()
+
     def add(rows: DataFrame, path: str, same: list[str], *parts: str) -> DataFrame:
         rows.limit(0).write.mode("append").partitionBy(*parts).parquet(path)  # so that there is a table to read
         old = spark.read.schema(rows.schema).parquet(path)
+        old = old.where(F.col("day").between(F.lit(days["first"]), F.lit(days["last"]))) if "day" in parts else old
         equal = [rows[c].eqNullSafe(old[c]) if c in ("category_id", "behavior") else rows[c] == old[c] for c in same]
         rows.join(old, equal, "left_anti").write.mode("append").partitionBy(*parts).parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
