@@ -342,3 +342,11 @@ def test_a_story_with_several_addresses_stays(spark):
     found = {r.page_id: r.text for r in html.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[1] == "Title 1\n\nThe same long story is told on three pages.\n\nAnd so on." and found[9].startswith("Title 9\n\nStory number 9")
     assert not any("Home" in t or "First" in t for t in found.values())
+
+
+def test_text_written_without_spaces_is_kept(spark):
+    # made up: 40 different sentences, one word each, and as many long ASCII strings
+    sentences = " ".join("今天天气很好我们一起去公园散步然后回家吃晚饭并且看书" + chr(0x4E00 + n) + "。" for n in range(40))
+    strings = " ".join("abcdefghijklmnopqrstuvwxyz" + str(n) for n in range(40))
+    found = rules.assess(spark.createDataFrame([(1, sentences), (2, strings)], "doc_id long, text string"))
+    assert {r.doc_id: r.kept for r in found.collect()} == {1: True, 2: False}

@@ -124,11 +124,13 @@ def shouting(texts: pa.Array) -> np.ndarray:
 
 
 def odd_word_length(texts: pa.Array) -> np.ndarray:
-    """Words of fewer than 2 or more than 20 characters on average."""
+    """Words of fewer than 2 or more than 20 characters on average. Characters
+    of three bytes or more, as in scripts written without spaces, don't make a
+    word too long."""
     data, offsets = arrays.buffer(texts)
     _, _, first = arrays.word_spans(data, offsets)
     chars, words = _per_text(~arrays.SPACE[data] & ((data & 0xC0) != 0x80), offsets), np.diff(first)
-    return (chars < 2 * words) | (chars > 20 * words)
+    return (chars < 2 * words) | (chars - _per_text(data >= 0xE0, offsets) > 20 * words)
 
 
 def repeated_lines(texts: pa.Array) -> np.ndarray:
@@ -148,20 +150,15 @@ RULES: dict[str, Callable[[pa.Array], np.ndarray]] = {
 
 
 def cheapest_first(df: DataFrame, text_col: str = "text", rules=RULES, sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Rule names by rejections per second on a sample of ``df``."""
-
-    def profile(batches):
-        seconds, rejected = dict.fromkeys(rules, 1e-9), dict.fromkeys(rules, 0)
-        for batch in batches:
-            for name, rule in rules.items():
-                began = time.perf_counter()
-                rejected[name] += int(rule(batch.column(0)).sum())
-                seconds[name] += time.perf_counter() - began
-        yield pa.RecordBatch.from_pydict({"name": list(rules), "rate": [rejected[n] / seconds[n] for n in rules]})
-
-    sample = df.select(text_col).limit(sample_rows)
-    rates = {r["name"]: r["rate"] for r in sample.coalesce(1).mapInArrow(profile, "name string, rate double").collect()}
-    return sorted(rules, key=lambda name: -rates.get(name, 0.0))
+    """Rule names by rejections per second on a sample of ``df``: the first
+    rows that Spark finds, so that no more partitions are read than needed."""
+    texts = pa.array([row[0] for row in df.select(text_col).head(sample_rows)], pa.string())
+    rates = {}
+    for name, rule in rules.items():
+        began = time.perf_counter()
+        rejected = int(rule(texts).sum())
+        rates[name] = rejected / (time.perf_counter() - began + 1e-9)
+    return sorted(rules, key=lambda name: -rates[name])
 
 
 def cascade(texts: pa.Array, order: list[str], alive: np.ndarray, rules=RULES) -> np.ndarray:
