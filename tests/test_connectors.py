@@ -14,6 +14,7 @@ from tidemark.sinks import stores
 from tidemark.sources import custom
 from tidemark.sources import files as SF
 from tidemark.streaming import jobs
+from tidemark.streaming.operators import with_arrival_time
 from tidemark.tables import load, schema_of, table_path
 
 
@@ -159,3 +160,12 @@ def test_word_count_stream_survives_restart(spark, sf0001, tmp_path):
 def test_line_copy_stream(spark, sf0001):
     got = jobs.line_topic_copy_stream(spark, sf0001)
     assert _rows(got) == _rows(ingest.line_topic_copy(spark, sf0001))
+
+
+def test_text_files_as_lines_with_their_arrival(spark, tmp_path):
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines" / "a.txt").write_text("first line\n\n  third é\n", encoding="utf-8")
+    lines = SF.text_lines(spark, str(tmp_path / "lines"))
+    assert sorted(r.value for r in lines.collect()) == ["", "  third é", "first line"]
+    found = with_arrival_time(lines).collect()
+    assert len(found) == 3 and len({r.pt for r in found}) == 1 and found[0].pt is not None

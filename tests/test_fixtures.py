@@ -223,3 +223,10 @@ def test_first_later_row_takes_one_scan_and_no_join(spark):
     assert sorted(r.seqs for r in found.collect()) == [[0, 2], [1, 2], [3, 5], [4, 5], [6, 8], [7, 8]]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan and plan.count("LogicalRDD") == 1
+
+
+def test_changelog_retracts_what_it_added(spark, rpb):
+    df = spark.createDataFrame([("a", n, v) for n, v in enumerate([None, 5, None, 2])], "k string, seq long, v int")
+    found = A.changelog(df, ["k"], ["seq"], "v", rows_per_bucket=rpb).select("seq", "is_add", "total").collect()
+    totals = [0, 5, 5, 7]
+    assert sorted(tuple(r) for r in found) == sorted([(n, True, t) for n, t in enumerate(totals)] + [(n + 1, False, t) for n, t in enumerate(totals[:-1])])

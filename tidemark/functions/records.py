@@ -1,4 +1,4 @@
-"""Record encodings: JSON and CSV values of typed rows, and time conversions."""
+"""Record encodings: JSON values of typed rows."""
 
 from __future__ import annotations
 
@@ -20,19 +20,6 @@ def parse_json(value: Column | str, schema: str) -> Column:
     return F.from_json(col, schema)
 
 
-def csv_of(*cols: str | Column) -> Column:
-    """A comma-separated line of the given columns (null as an empty field)."""
-    return F.to_csv(F.struct(*cols))
-
-
-def epoch_millis_to_ts(col: Column | str) -> Column:
-    return F.timestamp_millis(F.col(col) if isinstance(col, str) else col)
-
-
-def epoch_seconds_to_ts(col: Column | str) -> Column:
-    return F.timestamp_seconds(F.col(col) if isinstance(col, str) else col)
-
-
 def floor_to(col: Column | str, size: int) -> Column:
     """Epoch-aligned start of the ``size``-wide window holding ``col``."""
     c = F.col(col) if isinstance(col, str) else col

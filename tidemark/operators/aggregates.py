@@ -87,10 +87,10 @@ def changelog(
 
     Every row emits a retraction of the key's previous total (``is_add``
     false), unless it is the key's first row, followed by the addition of the
-    new total (``is_add`` true).
+    new total (``is_add`` true). A null value adds nothing.
     """
     o = S.plan(df, keys, order, rows_per_bucket)
-    v = F.col(value).cast("long")
+    v = F.coalesce(F.col(value).cast("long"), F.lit(0))
     r = S.running(df, o, {"_tm_s": ("sum", v), "_tm_n": ("count", F.lit(1))})
     retract = F.struct(F.lit(False).alias("is_add"), (F.col("_tm_s") - v).alias(name))
     add = F.struct(F.lit(True).alias("is_add"), F.col("_tm_s").alias(name))

@@ -27,8 +27,3 @@ def round_robin(df: DataFrame, n: int, part: str = "part") -> DataFrame:
     """Deal rows out in turn so parts are nearly equal (Spark sorts before
     dealing, which keeps the assignment stable on retry)."""
     return df.repartition(n).withColumn(part, F.spark_partition_id())
-
-
-def narrow(df: DataFrame, n: int, part: str = "part") -> DataFrame:
-    """Merge to at most ``n`` partitions without a shuffle (``coalesce``)."""
-    return df.coalesce(n).withColumn(part, F.spark_partition_id())

@@ -217,8 +217,7 @@ REPLAYED_READINGS_SQL = "SELECT seq, id, ts, vc, pt FROM sensor_readings"
 
 
 class PlusOne(U.TaskLifecycle):
-    """Per-task map that adds 1 to the level; opening and closing are counted
-    into the output so each task's lifecycle is visible."""
+    """Per-task map that adds 1 to the level and opens once for each task."""
 
     def open(self, partition_id: int, attempt: int) -> None:
         self.opened = partition_id
