@@ -155,6 +155,14 @@ def test_pattern_sequence(spark, rpb):
     assert _matches(PT.next_row(df, k, o, a, b, within=1001, rows_per_bucket=rpb)) == [(2, 3), (4, 5)]
 
 
+def test_open_ended_loops_of_one_busy_key_are_shared_by_tasks(spark):
+    rows = spark.range(100_000).select(F.col("id").alias("seq"), F.lit("s").alias("id"), (F.col("id") * 1000).alias("ts"))
+    found = PT.times_or_more(rows, ["id"], ["ts", "seq"], F.lit(True), 2, 5000)
+    tasks = found.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("n"), F.sum(F.size("seqs")).alias("ids")).collect()
+    assert sum(t.n for t in tasks) == 4 * 100_000 - 10 and sum(t.ids for t in tasks) == 14 * 100_000 - 40
+    assert max(t.n for t in tasks) < 300_000
+
+
 def test_greedy_rejects_short_loop_when_next_is_loop_row(spark):
     # A rows at 2, 4, 6, 8 s; the fourth has level 30 and is itself A
     rows = [(1, "s", 2000, 1), (2, "s", 4000, 2), (3, "s", 6000, 3), (4, "s", 8000, 30)]

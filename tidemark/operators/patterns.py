@@ -24,6 +24,11 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import sequencing as S
 
+#: Open-ended loops return many matches for each row, so keys are split from
+#: this many rows on.
+LOOP_ROWS = 20_000
+
+
 def single(df: DataFrame, keys: Seq[str], cond: Column, id_col: str = "seq") -> DataFrame:
     """One step: every row meeting ``cond`` is a match of one row."""
     return df.where(cond).select(*keys, F.array(F.col(id_col).cast("long")).alias("seqs"))
@@ -66,14 +71,15 @@ def times_or_more(
     """``n`` or more rows meeting ``cond``, other rows allowed between, whose
     last time minus first is less than ``within``: every extension is a match."""
     a = df.where(cond)
-    o = S.plan(a, keys, order, rows_per_bucket)
+    o = S.plan(a, keys, order, min(S._rows_per_bucket(df, rows_per_bucket), LOOP_ROWS))
     a = S.number_rows(a, o, "_tm_k")
     rec = F.struct(F.col("_tm_k").alias("k"), F.col(id_col).cast("long").alias("s"))
     d = S.range_frame(a, o, 0, within - 1, {"_tm_win": ("collect", rec)})
-    ahead = F.array_sort(F.filter("_tm_win", lambda x: x["k"] >= F.col("_tm_k")))
-    d = d.withColumn("_tm_ids", F.transform(ahead, lambda x: x["s"]))
-    return d.select(*keys, F.explode(F.transform(F.sequence(F.lit(n), F.greatest(F.size("_tm_ids"), F.lit(n))),
-                                                 lambda m: F.slice("_tm_ids", 1, m))).alias("seqs")).where(F.size("seqs") >= n)
+    ahead = F.sort_array(F.filter("_tm_win", lambda x: x["k"] >= F.col("_tm_k")))
+    d = d.select(*keys, ahead["s"].alias("_tm_ids"))
+    sizes = F.when(F.size("_tm_ids") >= n, F.sequence(F.lit(n), F.size("_tm_ids")))
+    d = d.select(*keys, "_tm_ids", F.explode(sizes).alias("_tm_size"))
+    return d.select(*keys, F.slice("_tm_ids", F.lit(1), F.col("_tm_size")).alias("seqs"))
 
 
 def until(

@@ -388,7 +388,8 @@ def range_frame(
 
     Rows of hot keys copy the few rows near a bucket edge into the
     neighbouring buckets that need them (a halo), so each bucket is scanned
-    on its own.
+    on its own. Gathered arrays can outgrow the rows by far, so buckets that
+    make some are dealt over as many tasks as there are buckets.
     """
     t = o.order[0]
     aggs = {n: (k, F.col(c) if isinstance(c, str) else c) for n, (k, c) in aggs.items()}
@@ -407,6 +408,8 @@ def range_frame(
         d = _bucketize(d, F.col(t) - upper, o.splits, "_tm_lo")
         d = _bucketize(d, F.col(t) - lower, o.splits, "_tm_hi")
         d = d.withColumn(_BKT, F.explode(F.sequence("_tm_lo", "_tm_hi")))
+        if any(k == "collect" for k, _ in aggs.values()):
+            d = d.repartition(len(o.splits) + 1, *o.keys, _BKT)
         w = spec(list(o.keys) + [_BKT])
         res = d.select("*", *[_window_agg(k, c).over(w).alias(n) for n, (k, c) in aggs.items()])
         parts.append(res.where(F.col(_BKT) == F.col("_tm_home")).drop(_BKT, "_tm_home", "_tm_lo", "_tm_hi"))
