@@ -109,3 +109,23 @@ def test_timers_fire_once_across_a_restart(spark, tmp_path):
     live.finish_timers(start([(4, "a", 0, 1, past)]))
     delay = datetime.timedelta(seconds=5)
     assert sorted((r.id, r.fire_at) for r in spark.read.parquet(out).collect()) == [("a", past + delay), ("b", soon + delay)]
+
+
+def test_timers_of_new_readings_after_a_repeated_batch(spark, tmp_path):
+    past, out = datetime.datetime(2026, 3, 2, 12), str(tmp_path / "out")
+
+    def run(rows):
+        spark.createDataFrame(rows, schema_of("sensor_readings")).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        stream = spark.readStream.schema(schema_of("sensor_readings")).parquet(str(tmp_path / "in"))
+        live.finish_timers(live.start_arrival_timers(stream, out, str(tmp_path / "c")))
+
+    def batches(log):
+        return [int(f.name) for f in (tmp_path / "c" / log).iterdir() if f.name.isdigit()]
+
+    run([(1, "a", 0, 1, past)])
+    # as if the job had been stopped before its last batch, an empty one, was done
+    if max(batches("commits")) == max(batches("offsets")):
+        (tmp_path / "c" / "commits" / str(max(batches("commits")))).unlink()
+    run([(2, "b", 0, 1, past), (3, "a", 0, 1, past)])
+    fired = past + datetime.timedelta(seconds=5)
+    assert sorted((r.id, r.fire_at) for r in spark.read.parquet(out).collect()) == [("a", fired), ("b", fired)]

@@ -96,41 +96,48 @@ class _Timers(StatefulProcessor):
 
     def init(self, handle):
         self.handle = handle
-        self.pending = handle.getListState("pending", "fire_at long")
-
-    def _fire(self, key, due: np.ndarray) -> pd.DataFrame:
-        return pd.DataFrame({"id": pd.Series([key[0]] * len(due), dtype=object), "fire_at": pd.to_datetime(due, unit="us")})
+        self.pending = handle.getListState("pending", "id string, fire_at long")
 
     def handleInputRows(self, key, rows, timerValues):
-        deadlines = np.concatenate([pdf["fire_at"].to_numpy() for pdf in rows])
-        passed = deadlines <= timerValues.getCurrentProcessingTimeInMs() * 1000
-        for at in deadlines[~passed].tolist():
-            self.pending.appendValue((at,))
-            self.handle.registerTimer(-(-at // 1000))
-        if passed.any():
-            yield self._fire(key, deadlines[passed])
+        now = timerValues.getCurrentProcessingTimeInMs() * 1000
+        for pdf in rows:
+            pdf = pdf[["id", "fire_at"]]
+            passed = pdf["fire_at"] <= now
+            if not passed.all():
+                coming = pdf[~passed]
+                self.pending.appendList(list(coming.itertuples(index=False, name=None)))
+                for at in np.unique(-(-coming["fire_at"].to_numpy() // 1000)).tolist():
+                    self.handle.registerTimer(at)
+            if passed.any():
+                yield pdf[passed]
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        deadlines = np.array([at for (at,) in self.pending.get()] if self.pending.exists() else [], np.int64)
-        passed = deadlines <= expiredTimerInfo.getExpiryTimeInMs() * 1000
-        if passed.all():
-            self.pending.clear()
+        until = expiredTimerInfo.getExpiryTimeInMs() * 1000
+        pending = list(self.pending.get()) if self.pending.exists() else []
+        due, later = [t for t in pending if t[1] <= until], [t for t in pending if t[1] > until]
+        if later:
+            self.pending.put(later)
         else:
-            self.pending.put([(at,) for at in deadlines[~passed].tolist()])
-        if passed.any():
-            yield self._fire(key, deadlines[passed])
+            self.pending.clear()
+        if due:
+            yield pd.DataFrame(due, columns=["id", "fire_at"])
 
     def close(self):
         pass
 
 
-def arrival_timers(readings: DataFrame, delay_us: int = 5_000_000) -> DataFrame:
+def arrival_timers(readings: DataFrame, delay_us: int = 5_000_000, groups: int = 1024) -> DataFrame:
     """A processing-time timer ``delay_us`` after the arrival ``pt`` of each
     reading: one row when it fires, with its deadline.
 
     Equal deadlines of a sensor are one timer, also if one is set again after it
     fired: deadlines are remembered in the state of ``dropDuplicates``. A deadline
     that has passed fires at once, others when the clock reaches them, whether or
-    not more readings come."""
+    not more readings come.
+
+    Timers are dealt over ``groups`` keys by a hash of sensor and deadline, so
+    neither many sensors nor a busy one make a batch slow."""
     deadlines = readings.select("id", (F.unix_micros("pt") + delay_us).alias("fire_at")).dropDuplicates(["id", "fire_at"])
-    return deadlines.groupBy("id").transformWithStateInPandas(_Timers(), "id string, fire_at timestamp", "Append", "ProcessingTime")
+    dealt = deadlines.withColumn("part", F.pmod(F.xxhash64("id", "fire_at"), F.lit(groups)))
+    fired = dealt.groupBy("part").transformWithStateInPandas(_Timers(), "id string, fire_at long", "Append", "ProcessingTime")
+    return fired.select("id", F.timestamp_micros("fire_at").alias("fire_at"))
