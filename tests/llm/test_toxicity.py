@@ -84,3 +84,13 @@ def test_empty_tables_give_a_neutral_score(spark):
     model = toxicity.fit(none, none)
     assert toxicity.score(none, model).collect() == []
     assert [r.score for r in toxicity.score(spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string"), model).collect()] == [0.5, 0.5]
+
+
+def test_word_pairs_are_stored_in_few_bytes():
+    rng = random.Random(5)
+    texts = pa.array([" ".join(f"w{int(rng.paretovariate(0.7)) % 5000}" for _ in range(500)) for _ in range(400)])
+    vocabulary = np.unique(phrases._words(texts)[0])
+    pairs = {pair for text in texts.to_pylist() for pair in zip(["", *text.split()], text.split())}
+    found = phrases.packed_pairs(texts, vocabulary, 7)
+    assert sum(len(phrases.unpack(blob)[2]) for _, blob in found) == len(pairs)
+    assert sum(len(blob) for _, blob in found) < 4 * len(pairs)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import arrays
+from tidemark.llm.bpe import pack, unpack
 from tidemark.session import materialize
 
 #: Words of the longest expressions.
@@ -29,11 +30,15 @@ LONGEST = 3
 #: Occurrences that each expression gives up to shorter ones.
 DISCOUNT = 4
 SLICE_BYTES = 4 << 20
+#: Text whose word pairs are listed together; more of it repeats more pairs.
+PAIR_BYTES = 8 << 20
 
 _SMALL = np.arange(256, dtype=np.uint8)
 _SMALL[65:91] += 32
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _CLASSES = "toxic", "plain"
+#: A pair of words is one number; its lowest bits are the second word's place.
+_BITS, _NUMBER = np.uint64(28), np.uint64((1 << 28) - 1)
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -108,24 +113,52 @@ def count_expressions(chosen: DataFrame) -> list[tuple]:
     return levels[::-1]
 
 
+def packed_pairs(texts: pa.Array, vocabulary: np.ndarray, buckets: int) -> list[tuple[int, bytes]]:
+    """The distinct pairs of a word of the sorted ``vocabulary`` and the word
+    before it, dealt over buckets by the word before. Each of these is stored
+    once, as 36 bits of its hash, followed by the numbers of its words."""
+    words, first = _words(texts)
+    at = _find(vocabulary, words)
+    pair = np.unique((_before(words, first, 1) >> np.uint64(28) << _BITS | at.astype(np.uint64))[at >= 0])
+    bucket = (pair >> _BITS) % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    pair, bounds = pair[order], np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+    out = []
+    for b in np.flatnonzero(np.diff(bounds)).tolist():
+        part = pair[bounds[b] : bounds[b + 1]]
+        before, times = np.unique(part >> _BITS, return_counts=True)
+        out.append((b, pack(before, times.astype(np.uint32), (part & _NUMBER).astype(np.uint32))))
+    return out
+
+
 def shared_counts(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     """After how many different words each word of the sorted ``vocabulary``
     occurs in any document."""
-    sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    spark = docs.sparkSession
+    sent, buckets = spark.sparkContext.broadcast(vocabulary), int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def seen(batches):
         for batch in batches:
-            for row, stop in arrays.slices(batch.column(0), SLICE_BYTES):
-                words, first = _words(batch.column(0).slice(row, stop - row))
-                at = _find(sent.value, words)
-                # a word's number, above 36 bits of the hash of the word before it
-                pair = at << 36 | (_before(words, first, 1) >> np.uint64(28)).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.unique(pair[at >= 0]))], ["pair"])
+            for row, stop in arrays.slices(batch.column(0), PAIR_BYTES):
+                found = packed_pairs(batch.column(0).slice(row, stop - row), sent.value, buckets)
+                yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in found], pa.int32()), pa.array([p for _, p in found], pa.binary())], ["bucket", "pairs"])
 
-    pairs = docs.select("text").mapInArrow(seen, "pair long").distinct()
-    found = pairs.groupBy(F.shiftright("pair", 36).alias("word")).count().toArrow()
+    def count(batches):
+        known, fresh, size = np.zeros(0, np.uint64), [], 0
+        for batch in batches:
+            for blob in batch.column(1):
+                before, times, words = unpack(blob.as_py())
+                fresh.append(np.repeat(before, times) << _BITS | words)
+                size += len(words)
+                if size > max(len(known), 1 << 20):
+                    known, fresh, size = np.unique(np.concatenate([known, *fresh])), [], 0
+        word, times = np.unique(np.unique(np.concatenate([known, *fresh])) & _NUMBER, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(word.astype(np.int64)), pa.array(times.astype(np.int64))], ["word", "times"])
+
+    pairs = docs.select("text").mapInArrow(seen, "bucket int, pairs binary").repartition(buckets, "bucket")
+    found = pairs.mapInArrow(count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times")).toArrow()
     counts = np.zeros(len(vocabulary))
-    counts[found["word"].to_numpy()] = found["count"].to_numpy()
+    counts[found["word"].to_numpy()] = found["times"].to_numpy()
     return counts
 
 
