@@ -350,3 +350,18 @@ def test_text_written_without_spaces_is_kept(spark):
     strings = " ".join("abcdefghijklmnopqrstuvwxyz" + str(n) for n in range(40))
     found = rules.assess(spark.createDataFrame([(1, sentences), (2, strings)], "doc_id long, text string"))
     assert {r.doc_id: r.kept for r in found.collect()} == {1: True, 2: False}
+
+
+def test_hashing_many_words_takes_little_memory():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from tidemark.llm import arrays
+
+    words = pa.array([b"word%d" % n for n in range(200_000)], pa.large_binary())
+    tracemalloc.start()
+    arrays.hashes(words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20_000_000

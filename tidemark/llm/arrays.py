@@ -80,8 +80,8 @@ def hashes(values: pa.Array) -> np.ndarray:
         return np.zeros(0, np.uint64)
     data, ends = bytes_of(values)
     out, row = np.empty(len(values), np.uint64), 0
-    while row < len(values):  # about a megabyte at a time
-        stop = max(row + 1, int(np.searchsorted(ends, ends[row] + (1 << 20), "right")) - 1)
+    while row < len(values):  # 128 kB at a time: each byte takes eight in several arrays
+        stop = max(row + 1, int(np.searchsorted(ends, ends[row] + (1 << 17), "right")) - 1)
         bounds = ends[row : stop + 1] - ends[row]
         raw = data[ends[row] : ends[stop]].astype(np.uint64) + np.uint64(1)
         place = np.arange(len(raw)) - np.repeat(bounds[:-1], np.diff(bounds))

@@ -49,13 +49,16 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     follows something else. The tokenizer's own split never joins what such a
     cut parts, so pieces between cuts can be encoded alone. After characters
     that may be white space beyond ASCII no cut is made."""
+    begins = np.zeros(len(data) + 1, bool)
     space = arrays.SPACE[data]
-    at = np.flatnonzero(space[1:] & ~space[:-1]) + 1
+    np.greater(space[1:], space[:-1], out=begins[1:-1])
+    del space
+    at = np.flatnonzero(begins[1:-1] & (data[:-1] >= 0x80)) + 1  # few, unlike all words
     one, two, three = (data[np.maximum(at - k, 0)] for k in (1, 2, 3))
     wide = (two == 0xC2) & ((one == 0x85) | (one == 0xA0))
     wide |= (three >= 0xE1) & (three <= 0xE3) & ((two == 0x80) | (two == 0x81) | (two == 0x9A))
-    begins = np.zeros(len(data) + 1, bool)
-    begins[at[~wide]] = begins[offsets[:-1]] = True
+    begins[at[wide]] = False
+    begins[offsets[:-1]] = True
     return np.flatnonzero(begins[:-1])
 
 
@@ -92,8 +95,10 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Ar
             texts.append(batch.column(1).slice(row, stop - row).cast(pa.large_string()))
             held += int(pc.sum(pc.binary_length(texts[-1])).as_py() or 0)
             if held >= BLOCK_BYTES:
-                yield pa.concat_arrays(ids), pa.concat_arrays(texts)
+                block = pa.concat_arrays(ids), pa.concat_arrays(texts)
                 ids, texts, held = [], [], 0
+                yield block
+                del block
                 pa.default_memory_pool().release_unused()
     if ids:
         yield pa.concat_arrays(ids), pa.concat_arrays(texts)
