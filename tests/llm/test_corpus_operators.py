@@ -1,6 +1,7 @@
 """Corpus operators against brute-force versions, round trips and held-out
 labels, on small made-up rows and on the sample tables."""
 
+import os
 import re
 from collections import Counter
 
@@ -9,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, hamming, html, lines, mixing, quality, rules, sharding, simhash, toxicity
+from tidemark.llm import arrays, bpe, hamming, html, lines, mixing, quality, rules, sharding, simhash, toxicity
 from tidemark.tables import table_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -365,3 +366,16 @@ def test_hashing_many_words_takes_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 20_000_000
+
+
+def test_free_memory_goes_back_to_the_system():
+    def held():
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    blocks = [np.ones(12_000) for _ in range(1_000)]  # 96 MB in pieces that stay with the process when freed
+    last = blocks.pop()
+    del blocks
+    before = held()
+    arrays.release_memory()
+    assert before - held() > 50e6 and last[0] == 1

@@ -8,6 +8,7 @@ characters 9 to 13; everything else belongs to a word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,15 @@ SPACE[[32, 9, 10, 11, 12, 13]] = True
 _MULTIPLIERS = np.random.RandomState(7).randint(1, 2**62, 64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def release_memory() -> None:
+    """Return free memory of this process to the system, Arrow's as well as
+    that of Python and NumPy, which would keep what the largest block took."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim:
+        trim(0)
+
+
 def slices(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:
     """Row ranges holding about ``max_bytes`` of text each, one row at least."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))

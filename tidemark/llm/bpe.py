@@ -99,9 +99,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Ar
                 ids, texts, held = [], [], 0
                 yield block
                 del block
-                pa.default_memory_pool().release_unused()
+                arrays.release_memory()
     if ids:
         yield pa.concat_arrays(ids), pa.concat_arrays(texts)
+        del ids, texts
+        arrays.release_memory()
 
 
 def _listed(texts: pa.Array, buckets: int):
@@ -185,6 +187,8 @@ def round_trip(df: DataFrame, tokenizer_json: str | None = None, id_col: str = "
                 ids = [known[w] for w in words]
                 out = pack(np.fromiter(map(len, ids), np.uint32, len(ids)) // 4, np.frombuffer(b"".join(ids), np.uint32))
                 yield pa.RecordBatch.from_pydict({"block": [name], "bucket": [bucket], "word_ids": [out]}, id_schema)
+        del tokenizer, known
+        arrays.release_memory()
 
     def place_words(batches):
         for keys, texts in _blocks(batches):
@@ -197,6 +201,11 @@ def round_trip(df: DataFrame, tokenizer_json: str | None = None, id_col: str = "
             )
 
     def put_back(left: pa.Table, right: pa.Table) -> pa.Table:
+        found = put_ids_back(left, right)
+        arrays.release_memory()
+        return found
+
+    def put_ids_back(left: pa.Table, right: pa.Table) -> pa.Table:
         parts = {b: blob for b, blob in zip(right["bucket"].to_pylist(), right["word_ids"].to_pylist())}
         parts = [unpack(parts[b]) for b in sorted(parts)]
         sizes = np.concatenate([np.zeros(1, np.int64), *(p[0] for p in parts)])
