@@ -58,7 +58,7 @@ def test_phrase_evidence_equals_plain_counting(spark):
     tables = phrases.kneser_ney(levels, vocabulary, phrases.shared_counts(docs, vocabulary))
     texts = [t for t, _ in rows[:30]] + others[:20] + [None, "", "new words only", "a b new c d"]
     score = counted_by_hand(rows, [t for t, _ in rows] + others)
-    assert phrases.evidence(pa.array(texts), tables) == pytest.approx([score(t) for t in texts], abs=1e-9)
+    assert phrases.evidence(*phrases.split(pa.array(texts)), tables) == pytest.approx([score(t) for t in texts], abs=1e-9)
 
 
 def test_a_phrase_of_ordinary_words_is_learned(spark):
@@ -94,3 +94,13 @@ def test_word_pairs_are_stored_in_few_bytes():
     found = phrases.packed_pairs(texts, vocabulary, 7)
     assert sum(len(phrases.unpack(blob)[2]) for _, blob in found) == len(pairs)
     assert sum(len(blob) for _, blob in found) < 4 * len(pairs)
+
+
+def test_counts_of_neighbours_take_one_row_for_each_bucket(spark):
+    # made up: many words, each of which follows words of every bucket
+    rng = random.Random(7)
+    texts = [" ".join(f"w{rng.randrange(300)}" for _ in range(400)) for _ in range(50)]
+    docs, vocabulary = spark.createDataFrame([(t,) for t in texts], "text string"), np.unique(phrases._words(pa.array(texts))[0])
+    assert phrases.partial_counts(docs, vocabulary).count() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = {pair for text in texts for pair in zip(["", *text.split()], text.split())}
+    assert phrases.shared_counts(docs, vocabulary).sum() == len(pairs)

@@ -37,16 +37,25 @@ _SMALL = np.arange(256, dtype=np.uint8)
 _SMALL[65:91] += 32
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _CLASSES = "toxic", "plain"
+#: Words of the vocabulary whose counts lie in one row.
+PART_WORDS = 1 << 16
 #: A pair of words is one number; its lowest bits are the second word's place.
 _BITS, _NUMBER = np.uint64(28), np.uint64((1 << 28) - 1)
 
 
-def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each word in small letters, and the first word of each text."""
+def split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Distinct words in small letters, the word at each position, and the
+    first position of each text."""
     data, offsets = arrays.buffer(texts)
     starts, ends, first = arrays.word_spans(data, offsets)
     coded = arrays.words(_SMALL[data], starts, ends).dictionary_encode()
-    return arrays.hashes(coded.dictionary)[coded.indices.to_numpy()], first
+    return coded.dictionary, coded.indices.to_numpy(), first
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word in small letters, and the first word of each text."""
+    words, at, first = split(texts)
+    return arrays.hashes(words)[at], first
 
 
 def _before(words: np.ndarray, first: np.ndarray, steps: int) -> np.ndarray:
@@ -67,11 +76,25 @@ def _keys(columns: list[np.ndarray], rows: int) -> np.ndarray:
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Index of each wanted key in the sorted ``keys``, or -1."""
+    """Index of each wanted hash in the sorted ``keys``, or -1. Only those
+    whose highest bits some key shares are searched for."""
+    out = np.full(len(wanted), -1)
     if not len(keys):
-        return np.full(len(wanted), -1)
+        return out
+    bits = min(len(keys).bit_length() + 3, 24)
+    shift, shared = np.uint64(64 - bits), np.zeros(1 << bits, bool)
+    shared[keys >> shift] = True
+    some = np.flatnonzero(shared[wanted >> shift])
+    wanted = wanted[some]
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
+    out[some] = np.where(keys[at] == wanted, at, -1)
+    return out
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted and each once."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
 
 
 def _collected(df: DataFrame, names: list[str], values: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
@@ -117,9 +140,10 @@ def packed_pairs(texts: pa.Array, vocabulary: np.ndarray, buckets: int) -> list[
     """The distinct pairs of a word of the sorted ``vocabulary`` and the word
     before it, dealt over buckets by the word before. Each of these is stored
     once, as 36 bits of its hash, followed by the numbers of its words."""
-    words, first = _words(texts)
-    at = _find(vocabulary, words)
-    pair = np.unique((_before(words, first, 1) >> np.uint64(28) << _BITS | at.astype(np.uint64))[at >= 0])
+    listed, place, first = split(texts)
+    hashes = arrays.hashes(listed)
+    at = _find(vocabulary, hashes)[place]
+    pair = _distinct((_before(hashes[place], first, 1) >> np.uint64(28) << _BITS | at.astype(np.uint64))[at >= 0])
     bucket = (pair >> _BITS) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
     pair, bounds = pair[order], np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
@@ -131,9 +155,10 @@ def packed_pairs(texts: pa.Array, vocabulary: np.ndarray, buckets: int) -> list[
     return out
 
 
-def shared_counts(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """After how many different words each word of the sorted ``vocabulary``
-    occurs in any document."""
+def partial_counts(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+    """After how many different words of a bucket each word of the sorted
+    ``vocabulary`` occurs. A row has the packed ``times`` of PART_WORDS words,
+    so their number does not grow with the vocabulary times the buckets."""
     spark = docs.sparkSession
     sent, buckets = spark.sparkContext.broadcast(vocabulary), int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -151,14 +176,31 @@ def shared_counts(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
                 fresh.append(np.repeat(before, times) << _BITS | words)
                 size += len(words)
                 if size > max(len(known), 1 << 20):
-                    known, fresh, size = np.unique(np.concatenate([known, *fresh])), [], 0
-        word, times = np.unique(np.unique(np.concatenate([known, *fresh])) & _NUMBER, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(word.astype(np.int64)), pa.array(times.astype(np.int64))], ["word", "times"])
+                    known, fresh, size = _distinct(np.concatenate([known, *fresh])), [], 0
+        known = _distinct(np.concatenate([known, *fresh]))
+        if len(known):
+            times = np.bincount((known & _NUMBER).astype(np.int64), minlength=len(sent.value))
+            rows = [pack(times[i : i + PART_WORDS]) for i in range(0, len(times), PART_WORDS)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(rows)), pa.int32()), pa.array(rows, pa.binary())], ["part", "times"])
 
     pairs = docs.select("text").mapInArrow(seen, "bucket int, pairs binary").repartition(buckets, "bucket")
-    found = pairs.mapInArrow(count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times")).toArrow()
+    return pairs.mapInArrow(count, "part int, times binary")
+
+
+def shared_counts(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
+    """After how many different words each word of the sorted ``vocabulary``
+    occurs in any document."""
+
+    def add(batches):
+        total = {}
+        for batch in batches:
+            for part, times in zip(batch.column(0).to_pylist(), batch.column(1)):
+                total[part] = total.get(part, 0) + unpack(times.as_py())[0]
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([pack(t) for t in total.values()], pa.binary())], ["part", "times"])
+
     counts = np.zeros(len(vocabulary))
-    counts[found["word"].to_numpy()] = found["times"].to_numpy()
+    for part, times in partial_counts(docs, vocabulary).repartition("part").mapInArrow(add, "part int, times binary").collect():
+        counts[part * PART_WORDS : (part + 1) * PART_WORDS] = unpack(times)[0]
     return counts
 
 
@@ -167,16 +209,16 @@ def last_words(*models: list[tuple]) -> np.ndarray:
     return np.unique(np.concatenate([columns[-1] for levels in models for columns, *_ in levels]))
 
 
-def _likely(columns: list[np.ndarray], base: np.ndarray, tables: list[tuple]) -> np.ndarray:
-    """Probability of each expression's last word in both classes."""
-    out = np.stack([base, base], 1)
-    for length, (known, likely, contexts, rest) in enumerate(tables[: len(columns)], 1):
+def _likely(columns: list[np.ndarray], out: np.ndarray, tables: list[tuple], shortest: int = 1) -> np.ndarray:
+    """Probability of each expression's last word in both classes, where
+    ``out`` is what expressions below the ``shortest`` length give."""
+    for length in range(shortest, min(len(columns), len(tables)) + 1):
+        known, likely, contexts, rest = tables[length - 1]
         part = columns[len(columns) - length :]
-        at, context = _find(known, _keys(part, len(base))), _find(contexts, _keys(part[:-1], len(base)))
-        if len(contexts):
-            out = out * np.where((context >= 0)[:, None], rest[context], 1.0)
-        if len(known):
-            out = np.where((at >= 0)[:, None], likely[at], out)
+        for keys, held in ((contexts, part[:-1]), (known, part)):
+            at = _find(keys, _keys(held, len(out)))
+            some = np.flatnonzero(at >= 0)
+            out[some] = likely[at[some]] if keys is known else out[some] * rest[at[some]]
     return out
 
 
@@ -195,7 +237,7 @@ def kneser_ney(levels: list[tuple], vocabulary: np.ndarray, shared: np.ndarray)
         contexts, total, left = contexts[order], sums[order, :2], sums[order, 2:]
         rest = np.where(total > 0, left / np.maximum(total, 1), 1.0)
         at = _find(contexts, _keys(columns[:-1], len(counts)))
-        shorter = _likely(columns[1:], base[_find(vocabulary, columns[-1])], tables) if len(counts) else np.zeros((0, 2))
+        shorter = _likely(columns[1:], np.repeat(base[_find(vocabulary, columns[-1]), None], 2, 1), tables) if len(counts) else np.zeros((0, 2))
         likely = np.maximum(counts - DISCOUNT, 0) / np.maximum(total[at], 1) + rest[at] * shorter if len(counts) else shorter
         known = _keys(columns, len(counts))
         order = np.argsort(known)
@@ -203,15 +245,13 @@ def kneser_ney(levels: list[tuple], vocabulary: np.ndarray, shared: np.ndarray)
     return tables
 
 
-def evidence(texts: pa.Array, tables: list[tuple]) -> np.ndarray:
-    """Log-likelihood ratio of the two models for each whole text, divided by
-    its number of words. A word that neither class knows has the same shared
-    probability in both, which cancels."""
-    out = np.zeros(len(texts))
-    for row, stop in arrays.slices(texts, SLICE_BYTES):
-        words, first = _words(texts.slice(row, stop - row))
-        columns = [_before(words, first, n) for n in range(LONGEST - 1, 0, -1)] + [words]
-        likely = _likely(columns, np.ones(len(words)), tables)
-        total = np.concatenate([[0.0], np.cumsum(np.log(likely[:, 0] / likely[:, 1]))])[first]
-        out[row:stop] = np.diff(total) / np.maximum(np.diff(first), 1)
-    return out
+def evidence(words: pa.Array, at: np.ndarray, first: np.ndarray, tables: list[tuple]) -> np.ndarray:
+    """Log-likelihood ratio of the two models for each whole text that was
+    ``split``, divided by its number of words. A word that neither class knows
+    has the same shared probability in both, which cancels."""
+    listed = arrays.hashes(words)
+    alone, words = _likely([listed], np.ones((len(listed), 2)), tables), listed[at]
+    columns = [_before(words, first, n) for n in range(LONGEST - 1, 0, -1)] + [words]
+    likely = _likely(columns, alone[at], tables, 2)
+    total = np.concatenate([[0.0], np.cumsum(np.log(likely[:, 0] / likely[:, 1]))])[first]
+    return np.diff(total) / np.maximum(np.diff(first), 1)

@@ -39,15 +39,6 @@ _SMALL = np.arange(256, dtype=np.uint8)
 _SMALL[65:91] += 32
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Distinct words in small letters, the word at each position, and the
-    first position of each text."""
-    data, offsets = arrays.buffer(texts)
-    starts, ends, first = arrays.word_spans(data, offsets)
-    coded = arrays.words(_SMALL[data], starts, ends).dictionary_encode()
-    return coded.dictionary, coded.indices.to_numpy(), first
-
-
 def _contexts(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each byte of each word and the end of the word: the word's number,
     and the byte with the LONGEST - 1 before it. The mark 1 stands before a
@@ -81,7 +72,7 @@ def _class_counts(chosen: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def count(batches):
         for batch in batches:
             for row, stop in arrays.slices(batch.column(0), SLICE_BYTES):
-                words, at, first = _words(batch.column(0).slice(row, stop - row))
+                words, at, first = phrases.split(batch.column(0).slice(row, stop - row))
                 toxic = np.repeat(batch.column(1).slice(row, stop - row).to_numpy(), np.diff(first)) == 1
                 times = np.stack([np.bincount(at[toxic == c], minlength=len(words)) for c in (True, False)], 1)
                 word, code = _contexts(words)
@@ -170,22 +161,24 @@ def kneser_ney(code: np.ndarray, counts: np.ndarray, shared: tuple[np.ndarray, n
     return tables
 
 
-def _evidence(texts: pa.Array, tables) -> np.ndarray:
+def _evidence(words: pa.Array, at: np.ndarray, first: np.ndarray, tables) -> np.ndarray:
     """Log-likelihood ratio of clearly toxic words for each word of a text."""
-    out = np.zeros(len(texts))
-    for row, stop in arrays.slices(texts, SLICE_BYTES):
-        words, at, first = _words(texts.slice(row, stop - row))
-        word, code = _contexts(words)
-        likely = _lookup(tables, code, LONGEST)
-        ratio = np.bincount(word, np.log(likely[:, 0] / likely[:, 1]), len(words))
-        ratio = np.where(ratio > CLEAR, np.minimum(ratio, MOST), 0.0)
-        total = np.concatenate([[0.0], np.cumsum(ratio[at])])[first]
-        out[row:stop] = np.diff(total) / np.maximum(np.diff(first), 1)
-    return out
+    word, code = _contexts(words)
+    code, place = np.unique(code, return_inverse=True)
+    likely = _lookup(tables, code, LONGEST)
+    ratio = np.bincount(word, np.log(likely[:, 0] / likely[:, 1])[place], len(words))
+    ratio = np.where(ratio > CLEAR, np.minimum(ratio, MOST), 0.0)
+    total = np.concatenate([[0.0], np.cumsum(ratio[at])])[first]
+    return np.diff(total) / np.maximum(np.diff(first), 1)
 
 
 def _both(texts: pa.Array, spelling, phrasing) -> np.ndarray:
-    return np.stack([_evidence(texts, spelling), phrases.evidence(texts, phrasing)], 1)
+    """Both pieces of evidence for each text, whose words are split once."""
+    out = np.zeros((len(texts), 2))
+    for row, stop in arrays.slices(texts, SLICE_BYTES):
+        found = phrases.split(texts.slice(row, stop - row))
+        out[row:stop, 0], out[row:stop, 1] = _evidence(*found, spelling), phrases.evidence(*found, phrasing)
+    return out
 
 
 def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", rows: int = SAMPLE_ROWS):
