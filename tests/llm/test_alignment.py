@@ -75,3 +75,10 @@ def test_documents(spark, sf001, model):
     found = {r.doc_id: tuple(r)[1:] for r in alignment.aligned_documents(spark, sf001).collect()}
     expected = {i: (*r[:-1], hashlib.sha256(r[-1].encode()).hexdigest() if r[-1] else "") for i, r in zip(texts, byte_by_byte(list(texts.values()), model))}
     assert found == expected
+
+
+def test_tokenizers_are_asked_for_ids_alone(model):
+    # an object for each token and its span took more time than the tokenizers
+    aligner = alignment._Aligner(bpe.default_tokenizer(), bpe.pieces(bpe.default_tokenizer()), model)
+    for ids in aligner._tokens([" tokenizers", " é", " "]):
+        assert len(ids) == 3 and all(type(i) is int for part in ids for i in part)

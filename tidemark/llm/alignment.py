@@ -7,9 +7,8 @@ token of one vocabulary stands for a token of the other.
 
 Neither tokenizer joins a space that follows a letter or a sign to what comes
 before it. Texts are therefore cut there, and a part that a process has aligned
-is remembered. The tokenizers' own spans place the ends of tokens in plain
-ASCII, where a character is a byte. Elsewhere tokens may end inside a character,
-and their decoded bytes place them.
+is remembered. The bytes that tokens stand for place their ends, also inside a
+character.
 
 One pass writes the aligned blocks. Each block lists its linked pairs of tokens
 with the number of its texts that hold them; the sums over all blocks are joined
@@ -21,6 +20,7 @@ from __future__ import annotations
 import os
 import uuid
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -68,26 +68,21 @@ class _Aligner:
         self.known = self._align(pa.array([], pa.large_binary()))
 
     def _tokens(self, texts: list[str]):
-        """Per tokenizer: ids, where its spans end, and tokens of each text."""
-        coded = self.a.encode_batch(texts, add_special_tokens=False)
-        ids, ends = ([x for e in coded for x in e.ids], [end for e in coded for _, end in e.offsets])
-        yield np.array(ids, np.int64), np.array(ends, np.int64), np.array([len(e.ids) for e in coded], np.int64)
+        """Per tokenizer: the ids of each text."""
+        yield [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)]
         # the model puts a space before a text by itself, but not before an empty one
-        space = [(self.b.piece_to_id("▁"), 0)]
-        coded = self.b.encode([t[1:] for t in texts], return_type="proto", num_threads=1) if texts else []
-        coded = [[(p.id, p.end) for p in c.pieces] or space for c in coded]
-        flat = np.array([x for c in coded for x in c], np.int64).reshape(-1, 2)
-        yield flat[:, 0], flat[:, 1] + 1, np.array([len(c) for c in coded], np.int64)
+        space = [self.b.piece_to_id("▁")]
+        yield [ids or space for ids in self.b.encode([t[1:] for t in texts], num_threads=1)] if texts else []
 
     def _align(self, parts: pa.Array) -> pa.Table:
         """For each part the numbers of A and B tokens and of groups, the
         groups as text and the linked pairs; nothing if a tokenizer does not
         give the part back."""
         data, offsets = arrays.bytes_of(parts)
-        wide = np.concatenate([[0], np.cumsum(data > 127)])[offsets]
-        plain, sizes = wide[1:] == wide[:-1], np.diff(offsets)
-        whole, tokens = np.ones(len(parts), bool), []
-        for (ids, spans, counts), vocabulary in zip(self._tokens(parts.cast(pa.large_string()).to_pylist()), (self.bytes_a, self.bytes_b)):
+        sizes, whole, tokens = np.diff(offsets), np.ones(len(parts), bool), []
+        for coded, vocabulary in zip(self._tokens(parts.cast(pa.large_string()).to_pylist()), (self.bytes_a, self.bytes_b)):
+            counts = np.fromiter(map(len, coded), np.int64, len(coded))
+            ids = np.fromiter(chain.from_iterable(coded), np.int64, counts.sum())
             pieces, marks = arrays.bytes_of(vocabulary.take(pa.array(ids)))
             part, first = np.repeat(np.arange(len(parts)), counts), np.cumsum(counts) - counts
             whole &= np.diff(marks[np.append(first, len(ids))]) == sizes
@@ -98,8 +93,7 @@ class _Aligner:
                 begin = marks[first]
                 same = np.array([w and bytes(pieces[b : b + n]) == bytes(data[o : o + n]) for w, b, o, n in zip(whole, begin, offsets, sizes)], bool)
             whole &= same
-            decoded = marks[1:] - marks[first][part]
-            tokens.append((ids, np.where(plain[part], spans, decoded) + offsets[:-1][part], part))
+            tokens.append((ids, marks[1:] - marks[first][part] + offsets[:-1][part], part))
         (a, ends_a, _), (b, ends_b, _) = tokens = [tuple(x[whole[part]] for x in (ids, ends, part)) for ids, ends, part in tokens]
         # between two neighbouring ends lies what one token of A and one of B share
         ends, both = _distinct(np.concatenate([ends_a, ends_b])), np.intersect1d(ends_a, ends_b, assume_unique=True)
@@ -232,7 +226,7 @@ def align(df: DataFrame, tokenizer_json: str, piece_model: bytes, id_col: str =
                     found[c] = pa.ListArray.from_arrays(pa.array([0, len(found[c])], pa.int32()), pa.array(found[c]).cast(schema.field(c).type.value_type))
                 yield pa.RecordBatch.from_pydict({name: found[name] for name in schema.names}, schema)
                 del found
-                pa.default_memory_pool().release_unused()
+                arrays.release_memory()
 
     folder = new_run_folder(spark, "alignment")
     docs.mapInArrow(run, kinds).write.parquet(folder)
